@@ -22,11 +22,7 @@ from albaran.functions import columns as C
 from albaran.operators import marts as M
 from albaran.operators import ranking
 
-IS_SALE = M.IS_SALE
-IS_RETURN = M.IS_RETURN
-KNOWN_CUSTOMER = M.KNOWN_CUSTOMER
-SHIPPED = M.SHIPPED
-REVENUE = M.REVENUE
+from albaran.operators.marts import is_return, is_sale, known_customer, revenue, shipped
 
 #: Column of a stored line fact holding the month partition, when present.
 MONTH_PARTITION = "mes_particion"
@@ -108,15 +104,15 @@ def window_lines(fact: DataFrame, view_filters: DataFrame, countries: DataFrame)
 def live_kpis(lines: DataFrame, view_filters: DataFrame) -> DataFrame:
     """Headline indicators per selection; a selection without lines gets a row
     of zeros."""
-    base = lines.where(SHIPPED & F.col("precio_valido"))
+    base = lines.where(shipped() & F.col("precio_valido"))
     agg = base.groupBy("filter_id").agg(
-        F.sum(F.when(IS_SALE, F.col("importe"))).alias("_fact"),
-        F.sum(F.when(IS_SALE, F.col("cantidad"))).alias("_units"),
-        F.count_distinct(F.when(IS_SALE, F.col("factura"))).alias("_inv"),
-        F.count_distinct(F.when(KNOWN_CUSTOMER, F.col("cliente_id"))).alias("_cust"),
+        F.sum(F.when(is_sale(), F.col("importe"))).alias("_fact"),
+        F.sum(F.when(is_sale(), F.col("cantidad"))).alias("_units"),
+        F.count_distinct(F.when(is_sale(), F.col("factura"))).alias("_inv"),
+        F.count_distinct(F.when(known_customer(), F.col("cliente_id"))).alias("_cust"),
         F.count_distinct("sku").alias("_skus"),
         F.count_distinct("pais").alias("_countries"),
-        F.abs(F.sum(F.when(IS_RETURN, F.col("importe")))).alias("_ret"),
+        F.abs(F.sum(F.when(is_return(), F.col("importe")))).alias("_ret"),
     )
     all_filters = view_filters.select("filter_id").join(agg, "filter_id", "left")
     fact = F.coalesce(F.col("_fact"), F.lit(0)).cast(C.MONEY)
@@ -140,12 +136,12 @@ def live_monthly_series(lines: DataFrame, view_filters: DataFrame) -> DataFrame:
     """Monthly sales, returns, invoices and customers per selection, with a
     three-row moving average and a flag for months the window covers only in
     part."""
-    base = lines.where(SHIPPED & F.col("precio_valido"))
+    base = lines.where(shipped() & F.col("precio_valido"))
     monthly = base.groupBy("filter_id", C.month_start(F.col("fecha")).alias("mes")).agg(
-        F.coalesce(F.sum(F.when(IS_SALE, F.col("importe"))), F.lit(0)).cast(C.MONEY).alias("facturacion"),
-        F.coalesce(F.abs(F.sum(F.when(IS_RETURN, F.col("importe")))), F.lit(0)).cast(C.MONEY).alias("devoluciones"),
-        F.count_distinct(F.when(IS_SALE, F.col("factura"))).alias("facturas"),
-        F.count_distinct(F.when(KNOWN_CUSTOMER, F.col("cliente_id"))).alias("clientes"),
+        F.coalesce(F.sum(F.when(is_sale(), F.col("importe"))), F.lit(0)).cast(C.MONEY).alias("facturacion"),
+        F.coalesce(F.abs(F.sum(F.when(is_return(), F.col("importe")))), F.lit(0)).cast(C.MONEY).alias("devoluciones"),
+        F.count_distinct(F.when(is_sale(), F.col("factura"))).alias("facturas"),
+        F.count_distinct(F.when(known_customer(), F.col("cliente_id"))).alias("clientes"),
     )
     w = W.partitionBy("filter_id").orderBy("mes").rowsBetween(-2, 0)
     windows = view_filters.select("filter_id", "desde", "hasta")
@@ -170,7 +166,7 @@ def live_region_mix(lines: DataFrame, countries: DataFrame) -> DataFrame:
     """Monthly revenue by region per selection."""
     regions = countries.select("pais", "region")
     return (
-        lines.where(REVENUE)
+        lines.where(revenue())
         .join(regions, "pais", "left")
         .groupBy("filter_id", C.month_start(F.col("fecha")).alias("mes"), "region")
         .agg(F.sum("importe").cast(C.MONEY).alias("facturacion"))
@@ -181,7 +177,7 @@ def live_hourly_pattern(lines: DataFrame) -> DataFrame:
     """Revenue by day of week and hour per selection."""
     dow = C.day_of_week(F.col("fecha"))
     return (
-        lines.where(REVENUE)
+        lines.where(revenue())
         .groupBy("filter_id", dow.alias("dia_semana"), "hora")
         .agg(F.sum("importe").cast(C.MONEY).alias("facturacion"))
         .select("filter_id", "dia_semana", C.day_name(F.col("dia_semana")).alias("nombre_dia"), "hora", "facturacion")
@@ -191,7 +187,7 @@ def live_hourly_pattern(lines: DataFrame) -> DataFrame:
 def live_rfm(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """RFM scores and segments with recency and quintiles relative to each
     selection's own window and customers."""
-    sales = lines.where(REVENUE & KNOWN_CUSTOMER)
+    sales = lines.where(revenue() & known_customer())
     scored = M.rfm_scores(M.customer_activity(sales, ["filter_id"]), ["filter_id"])
     return scored.join(customers.select("cliente_id", "pais"), "cliente_id", "left").select(
         "filter_id",
@@ -211,7 +207,7 @@ def live_rfm(lines: DataFrame, customers: DataFrame) -> DataFrame:
 def live_cohorts(lines: DataFrame) -> DataFrame:
     """Retention cohorts per selection, cohorts starting at the first purchase
     inside the window."""
-    sales = lines.where(REVENUE & KNOWN_CUSTOMER)
+    sales = lines.where(revenue() & known_customer())
     c = M.cohort_counts(sales, ["filter_id"])
     return c.select(
         "filter_id",

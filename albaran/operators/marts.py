@@ -15,11 +15,26 @@ from pyspark.sql import functions as F
 from albaran.functions import columns as C
 from albaran.operators import ranking
 
-IS_SALE = F.col("naturaleza") == "venta"
-IS_RETURN = F.col("naturaleza") == "devolucion"
-KNOWN_CUSTOMER = F.col("cliente_id") != -1
-SHIPPED = F.col("tipo_linea").isin("producto", "envio")
-REVENUE = F.col("computa_ingreso") & IS_SALE
+def is_sale():
+    return F.col("naturaleza") == "venta"
+
+
+def is_return():
+    return F.col("naturaleza") == "devolucion"
+
+
+def known_customer():
+    return F.col("cliente_id") != -1
+
+
+def shipped():
+    """Product and shipping lines (the lines that carry revenue)."""
+    return F.col("tipo_linea").isin("producto", "envio")
+
+
+def revenue():
+    """Revenue lines: computa_ingreso sale lines."""
+    return F.col("computa_ingreso") & is_sale()
 
 
 def _sum_money(cond, col: str = "importe"):
@@ -33,16 +48,16 @@ def _abs_money(cond, col: str = "importe"):
 def kpis_mart(fact: DataFrame) -> DataFrame:
     """Headline indicators of the whole history, in one pass over the fact."""
     agg = fact.agg(
-        _sum_money(REVENUE).alias("facturacion"),
-        F.sum(F.when(REVENUE, F.col("cantidad"))).alias("unidades"),
-        F.count_distinct(F.when(REVENUE, F.col("factura"))).alias("facturas"),
-        F.count_distinct(F.when(REVENUE & KNOWN_CUSTOMER, F.col("cliente_id"))).alias("clientes"),
-        F.count_distinct(F.when(REVENUE, F.col("sku"))).alias("skus"),
-        F.count_distinct(F.when(REVENUE, F.col("pais"))).alias("paises"),
-        F.min(F.when(REVENUE, F.col("fecha"))).alias("desde"),
-        F.max(F.when(REVENUE, F.col("fecha"))).alias("hasta"),
-        _abs_money(IS_RETURN & SHIPPED).alias("importe_devuelto"),
-        F.count_distinct(F.when(IS_RETURN & SHIPPED, F.col("factura"))).alias("notas_credito"),
+        _sum_money(revenue()).alias("facturacion"),
+        F.sum(F.when(revenue(), F.col("cantidad"))).alias("unidades"),
+        F.count_distinct(F.when(revenue(), F.col("factura"))).alias("facturas"),
+        F.count_distinct(F.when(revenue() & known_customer(), F.col("cliente_id"))).alias("clientes"),
+        F.count_distinct(F.when(revenue(), F.col("sku"))).alias("skus"),
+        F.count_distinct(F.when(revenue(), F.col("pais"))).alias("paises"),
+        F.min(F.when(revenue(), F.col("fecha"))).alias("desde"),
+        F.max(F.when(revenue(), F.col("fecha"))).alias("hasta"),
+        _abs_money(is_return() & shipped()).alias("importe_devuelto"),
+        F.count_distinct(F.when(is_return() & shipped(), F.col("factura"))).alias("notas_credito"),
     )
     return agg.select(
         "facturacion", "unidades", "facturas", "clientes", "skus", "paises", "desde", "hasta",
@@ -62,13 +77,13 @@ def monthly_sales_mart(fact: DataFrame) -> DataFrame:
     The fact is reduced to one row per month first; the positional comparisons
     then run over that small table (one row per month of history).
     """
-    base = fact.where(SHIPPED & F.col("precio_valido") & F.col("fecha").isNotNull())
+    base = fact.where(shipped() & F.col("precio_valido") & F.col("fecha").isNotNull())
     monthly = base.groupBy(C.month_start(F.col("fecha")).alias("inicio_mes")).agg(
-        _sum_money(IS_SALE).alias("facturacion"),
-        _abs_money(IS_RETURN).alias("devoluciones"),
-        F.count_distinct(F.when(IS_SALE, F.col("factura"))).alias("facturas"),
-        F.count_distinct(F.when(KNOWN_CUSTOMER, F.col("cliente_id"))).alias("clientes"),
-        F.sum(F.when(IS_SALE, F.col("cantidad"))).alias("unidades"),
+        _sum_money(is_sale()).alias("facturacion"),
+        _abs_money(is_return()).alias("devoluciones"),
+        F.count_distinct(F.when(is_sale(), F.col("factura"))).alias("facturas"),
+        F.count_distinct(F.when(known_customer(), F.col("cliente_id"))).alias("clientes"),
+        F.sum(F.when(is_sale(), F.col("cantidad"))).alias("unidades"),
     )
     w = W.orderBy("inicio_mes")
     prev = F.lag("facturacion", 1).over(w)
@@ -94,7 +109,7 @@ def monthly_sales_mart(fact: DataFrame) -> DataFrame:
 def daily_sales_mart(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Sales of every calendar day, zero on days without sales.  The fact is
     aggregated by day before meeting the calendar."""
-    daily = fact.where(REVENUE).groupBy("fecha").agg(
+    daily = fact.where(revenue()).groupBy("fecha").agg(
         F.sum("importe").alias("_fact"),
         F.count_distinct("factura").alias("_inv"),
     )
@@ -114,7 +129,7 @@ def hourly_pattern_mart(fact: DataFrame) -> DataFrame:
     """Revenue and invoices by day of week (0 = Sunday) and hour."""
     dow = C.day_of_week(F.col("fecha"))
     return (
-        fact.where(REVENUE & F.col("fecha").isNotNull())
+        fact.where(revenue() & F.col("fecha").isNotNull())
         .groupBy(dow.alias("dia_semana"), "hora")
         .agg(
             F.sum("importe").cast(C.MONEY).alias("facturacion"),
@@ -292,17 +307,17 @@ def product_sales(lines: DataFrame, group: list[str] | None = None, zero_fill: b
     units, invoices, customers and returned amount; products with sales only."""
     group = list(group or [])
     base = lines.where((F.col("tipo_linea") == "producto") & F.col("precio_valido"))
-    sales_sum = F.sum(F.when(IS_SALE, F.col("importe")))
-    units = F.sum(F.when(IS_SALE, F.col("cantidad")))
+    sales_sum = F.sum(F.when(is_sale(), F.col("importe")))
+    units = F.sum(F.when(is_sale(), F.col("cantidad")))
     if zero_fill:
         sales_sum = F.coalesce(sales_sum, F.lit(0))
         units = F.coalesce(units, F.lit(0))
     agg = base.groupBy(*group, "sku").agg(
         sales_sum.cast(C.MONEY).alias("facturacion"),
         units.cast("bigint").alias("unidades"),
-        F.count_distinct(F.when(IS_SALE, F.col("factura"))).alias("facturas"),
-        F.count_distinct(F.when(KNOWN_CUSTOMER, F.col("cliente_id"))).alias("clientes"),
-        F.coalesce(F.abs(F.sum(F.when(IS_RETURN, F.col("importe")))), F.lit(0)).cast(C.MONEY).alias("devuelto"),
+        F.count_distinct(F.when(is_sale(), F.col("factura"))).alias("facturas"),
+        F.count_distinct(F.when(known_customer(), F.col("cliente_id"))).alias("clientes"),
+        F.coalesce(F.abs(F.sum(F.when(is_return(), F.col("importe")))), F.lit(0)).cast(C.MONEY).alias("devuelto"),
     )
     return agg.where(F.col("facturacion") > 0)
 
@@ -343,13 +358,13 @@ def product_abc_mart(fact: DataFrame, products: DataFrame) -> DataFrame:
 def market_sales(lines: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Per country (and group) over shipped lines with a valid price."""
     group = list(group or [])
-    base = lines.where(SHIPPED & F.col("precio_valido"))
+    base = lines.where(shipped() & F.col("precio_valido"))
     return base.groupBy(*group, "pais").agg(
-        F.sum(F.when(IS_SALE, F.col("importe"))).cast(C.MONEY).alias("facturacion"),
-        F.count_distinct(F.when(IS_SALE, F.col("factura"))).alias("facturas"),
-        F.count_distinct(F.when(KNOWN_CUSTOMER, F.col("cliente_id"))).alias("clientes"),
-        F.sum(F.when(IS_SALE, F.col("cantidad"))).alias("unidades"),
-        F.coalesce(F.abs(F.sum(F.when(IS_RETURN, F.col("importe")))), F.lit(0)).cast(C.MONEY).alias("devuelto"),
+        F.sum(F.when(is_sale(), F.col("importe"))).cast(C.MONEY).alias("facturacion"),
+        F.count_distinct(F.when(is_sale(), F.col("factura"))).alias("facturas"),
+        F.count_distinct(F.when(known_customer(), F.col("cliente_id"))).alias("clientes"),
+        F.sum(F.when(is_sale(), F.col("cantidad"))).alias("unidades"),
+        F.coalesce(F.abs(F.sum(F.when(is_return(), F.col("importe")))), F.lit(0)).cast(C.MONEY).alias("devuelto"),
     ).where(F.col("facturacion") > 0)
 
 
@@ -376,7 +391,7 @@ def country_summary_mart(country_sales: DataFrame) -> DataFrame:
 
 def monthly_returns_mart(fact: DataFrame) -> DataFrame:
     """Returned amount, units and credit notes per month (any price)."""
-    base = fact.where(IS_RETURN & SHIPPED & F.col("fecha").isNotNull())
+    base = fact.where(is_return() & shipped() & F.col("fecha").isNotNull())
     return base.groupBy(C.month_start(F.col("fecha")).alias("inicio_mes")).agg(
         F.abs(F.sum("importe")).cast(C.MONEY).alias("importe_devuelto"),
         F.abs(F.sum("cantidad")).alias("unidades_devueltas"),

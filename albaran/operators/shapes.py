@@ -290,10 +290,10 @@ def product_ranking_labels(top: DataFrame) -> DataFrame:
 
 def monthly_revenue_thousands(fact: DataFrame) -> DataFrame:
     """Monthly revenue in thousands with a three-month moving average."""
-    from albaran.operators.marts import REVENUE
+    from albaran.operators.marts import revenue
 
     monthly = (
-        fact.where(REVENUE & F.col("fecha").isNotNull())
+        fact.where(revenue() & F.col("fecha").isNotNull())
         .groupBy(C.year_month(F.col("fecha")).alias("mes"))
         .agg(F.count_distinct("factura").alias("facturas"), F.sum("importe").alias("_sum"))
     )
@@ -377,14 +377,14 @@ def top_basket_pairs(basket: DataFrame, k: int = 25) -> DataFrame:
 
 def region_markets(fact: DataFrame, countries: DataFrame) -> DataFrame:
     """Sales, countries, customers and return rate per region."""
-    from albaran.operators.marts import IS_RETURN, IS_SALE, KNOWN_CUSTOMER, SHIPPED
+    from albaran.operators.marts import is_return, is_sale, known_customer, shipped
 
-    base = fact.where(SHIPPED & F.col("precio_valido")).join(countries.select("pais", "region"), "pais", "left")
+    base = fact.where(shipped() & F.col("precio_valido")).join(countries.select("pais", "region"), "pais", "left")
     agg = base.groupBy("region").agg(
         F.count_distinct("pais").alias("paises"),
-        F.sum(F.when(IS_SALE, F.col("importe"))).alias("_sales"),
-        F.count_distinct(F.when(KNOWN_CUSTOMER, F.col("cliente_id"))).alias("clientes"),
-        F.abs(F.sum(F.when(IS_RETURN, F.col("importe")))).alias("_ret"),
+        F.sum(F.when(is_sale(), F.col("importe"))).alias("_sales"),
+        F.count_distinct(F.when(known_customer(), F.col("cliente_id"))).alias("clientes"),
+        F.abs(F.sum(F.when(is_return(), F.col("importe")))).alias("_ret"),
     )
     return agg.select(
         "region",

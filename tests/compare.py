@@ -1,0 +1,65 @@
+"""Comparison of a Spark result with rows from DuckDB: same row multiset,
+numbers equal within a relative 1e-9 or an absolute 0.0101 (one cent, the
+difference two engines may show when rounding a half cent)."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+
+import duckdb
+
+TABLES = ["invoice_lines", "sheets", "country_regions", "incoming_lines", "view_filters"]
+
+
+def duckdb_rows(folder: str, sql: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple(
+        (0, "") if v is None
+        else (1, f"{float(v):020.2f}") if isinstance(v, (int, float)) and not isinstance(v, bool)
+        else (2, str(v))
+        for v in row
+    )
+
+
+def _close(a, b) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, bool) or isinstance(b, bool):
+        return a == b
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        if math.isnan(float(a)) or math.isnan(float(b)):
+            return math.isnan(float(a)) and math.isnan(float(b))
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=0.0101)
+    return a == b
+
+
+def assert_same_rows(spark_df, folder: str, sql: str, ignore: tuple[str, ...] = ()):
+    cols, expected = duckdb_rows(folder, sql)
+    spark_cols = spark_df.columns
+    assert spark_cols == cols, f"columns differ: {spark_cols} vs {cols}"
+    keep = [i for i, c in enumerate(cols) if c not in ignore]
+    got = sorted((tuple(_norm(r[i]) for i in keep) for r in spark_df.collect()), key=_key)
+    exp = sorted((tuple(_norm(r[i]) for i in keep) for r in expected), key=_key)
+    assert len(got) == len(exp), f"row counts differ: {len(got)} vs {len(exp)}"
+    bad = [(g, e) for g, e in zip(got, exp) if not all(_close(x, y) for x, y in zip(g, e))]
+    assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"

@@ -1,0 +1,23 @@
+"""Every query with a SQL statement of its result is run on Spark and on
+DuckDB over the same tables and compared row by row."""
+
+from __future__ import annotations
+
+import pytest
+
+from albaran.operators import sql_reference
+from albaran.plans import jobs, runs
+
+from .compare import assert_same_rows
+
+STATEMENTS = sql_reference.all_queries()
+
+
+def _job(name):
+    return getattr(jobs, name, None) or getattr(runs, name)
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_query_matches_sql(spark, data_root, name):
+    folder = f"{data_root}/sf0.01"
+    assert_same_rows(_job(name)(spark, folder), folder, STATEMENTS[name])
