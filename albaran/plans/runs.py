@@ -88,7 +88,7 @@ def append_incoming(spark: SparkSession, incoming: DataFrame, root: str, run_id:
 def validate_incoming_lines(spark: SparkSession, folder: str) -> DataFrame:
     inputs = load_inputs(spark, folder)
     root = scratch_path(spark, "warehouse")
-    WH.build_warehouse(inputs, root)
+    WH.build_warehouse(inputs, root, checks=False)
     return append_incoming(spark, inputs.incoming_lines, root, run_id="1")
 
 
@@ -155,5 +155,5 @@ def refresh_dashboard(spark: SparkSession, root: str, view_filters: DataFrame, o
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     inputs = load_inputs(spark, folder)
     root = scratch_path(spark, "warehouse")
-    WH.build_warehouse(inputs, root)
+    WH.build_warehouse(inputs, root, checks=False)
     return refresh_dashboard(spark, root, inputs.view_filters, scratch_path(spark, "dashboard"))

@@ -126,11 +126,18 @@ def fact_columns(fact: DataFrame) -> DataFrame:
     return fact.drop(MONTH_PARTITION)
 
 
-def build_warehouse(inputs: Inputs, root: str, basket_top_k: int = 150, basket_min_juntas: int = 30) -> DataFrame:
+def build_warehouse(
+    inputs: Inputs,
+    root: str,
+    basket_top_k: int = 150,
+    basket_min_juntas: int = 30,
+    checks: bool = True,
+) -> DataFrame:
     """Build every table under ``root`` and run the build checks.
 
     Returns one row per written table (capa, tabla, filas).  Raises
-    ``BuildCheckError`` naming every failed check.
+    ``BuildCheckError`` naming every failed check; ``checks=False`` skips them
+    (for jobs that only need the dimensions, such as validating offered rows).
     """
     spark = inputs.invoice_lines.sparkSession
     raw = inputs.invoice_lines
@@ -180,8 +187,8 @@ def build_warehouse(inputs: Inputs, root: str, basket_top_k: int = 150, basket_m
     w("monthly_returns_mart", M.monthly_returns_mart(fact))
     w("top_returns_mart", M.top_returns_mart(marts["product_abc_mart"]))
 
-    checks = Q.build_checks(fact, products, customers, calendar, inputs.sheets, raw)
-    Q.raise_on_failures(checks)
+    if checks:
+        Q.raise_on_failures(Q.build_checks(fact, products, customers, calendar, inputs.sheets, raw))
     return table_report(spark, root)
 
 
