@@ -43,7 +43,7 @@ def sheet_boundaries(sheets: DataFrame) -> DataFrame:
     )
 
 
-def _boundary_rows(sheets: DataFrame) -> list[tuple[str, object]] | None:
+def literal_boundaries(sheets: DataFrame) -> list[tuple[str, object]] | None:
     """The (sheet, boundary) pairs when the catalogue is small enough to be
     written into the predicate, else None."""
     rows = sheet_boundaries(sheets).select("source_sheet", "frontera").limit(MAX_LITERAL_SHEETS + 1).collect()
@@ -70,7 +70,7 @@ def overlap_trim(raw: DataFrame, sheets: DataFrame) -> DataFrame:
     With a normal catalogue (a few yearly sheets) the rule becomes one literal
     predicate that Spark pushes into the Parquet scan; no join, no shuffle.
     """
-    boundaries = _boundary_rows(sheets)
+    boundaries = literal_boundaries(sheets)
     if boundaries is not None:
         return raw.where(overlap_keep_condition(F.col("source_sheet"), F.col("InvoiceDate"), boundaries))
     return _overlap_trim_by_join(raw, sheets)
