@@ -1 +1 @@
-"""functions"""
+"""Column expressions shared across the library."""

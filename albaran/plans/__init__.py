@@ -1 +1,2 @@
-"""plans"""
+"""Jobs: lazy layers, runnable (spark, folder) jobs, warehouse build and
+publication."""

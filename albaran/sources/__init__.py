@@ -1 +1 @@
-"""sources"""
+"""Input tables with fixed schemas."""
