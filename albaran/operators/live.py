@@ -60,9 +60,10 @@ def filter_countries(view_filters: DataFrame, countries: DataFrame) -> DataFrame
 
 
 def selection_months(view_filters: DataFrame, resolved: DataFrame) -> DataFrame:
-    """One row per (selection, month covered, country or null for all)."""
+    """One row per (selection, month it covers) with its window and country
+    restriction; a few rows per saved selection."""
     windows = view_filters.select("filter_id", "desde", "hasta").join(resolved, "filter_id", "inner")
-    months = windows.select(
+    return windows.select(
         "filter_id",
         "desde",
         "hasta",
@@ -75,11 +76,6 @@ def selection_months(view_filters: DataFrame, resolved: DataFrame) -> DataFrame:
             ).otherwise(F.array().cast("array<date>"))
         ).alias("_mes"),
     )
-    everywhere = months.where("todos").select("filter_id", "desde", "hasta", "_mes", F.lit(None).cast("string").alias("_pais"))
-    chosen = months.where(~F.col("todos")).select(
-        "filter_id", "desde", "hasta", "_mes", F.explode("paises").alias("_pais")
-    )
-    return everywhere.unionByName(chosen)
 
 
 def window_lines(fact: DataFrame, view_filters: DataFrame, countries: DataFrame) -> DataFrame:
@@ -87,18 +83,22 @@ def window_lines(fact: DataFrame, view_filters: DataFrame, countries: DataFrame)
 
     A line belongs to a selection when ``desde <= fecha <= hasta`` and, unless
     the selection covers all countries, its country is one of the chosen ones.
+    The fact is scanned once and joined on its month with the (selection,
+    month) rows; the window and the country list are checked on the matched
+    pairs.
     """
     resolved = filter_countries(view_filters, countries)
     keys = selection_months(view_filters, resolved)
     month = F.col(MONTH_PARTITION) if MONTH_PARTITION in fact.columns else C.month_start(F.col("fecha"))
     lines = fact.withColumn("_mes", month)
-    everywhere = keys.where(F.col("_pais").isNull()).drop("_pais")
-    chosen = keys.where(F.col("_pais").isNotNull()).withColumnRenamed("_pais", "pais")
-    in_window = F.col("fecha").between(F.col("desde"), F.col("hasta"))
-    all_countries = lines.join(everywhere, "_mes", "inner").where(in_window)
-    some_countries = lines.join(chosen, ["_mes", "pais"], "inner").where(in_window)
-    out_cols = ["filter_id", *[c for c in fact.columns if c != MONTH_PARTITION]]
-    return all_countries.select(*out_cols).unionByName(some_countries.select(*out_cols))
+    matched = lines.join(
+        keys,
+        (lines["_mes"] == keys["_mes"])
+        & lines["fecha"].between(keys["desde"], keys["hasta"])
+        & (keys["todos"] | F.array_contains(keys["paises"], lines["pais"])),
+        "inner",
+    )
+    return matched.select(keys["filter_id"], *[lines[c] for c in fact.columns if c != MONTH_PARTITION])
 
 
 def live_kpis(lines: DataFrame, view_filters: DataFrame) -> DataFrame:

@@ -64,6 +64,17 @@ def overlap_keep_condition(sheet: Column, ts: Column, boundaries: list[tuple[str
     return F.coalesce(reduce(lambda a, b: a & b, terms), F.lit(False))
 
 
+def overlap_keep_filter(sheet: Column, ts: Column, boundaries: list[tuple[str, object]]) -> Column:
+    """The same rule as a filter predicate: ``sheet <> S OR ts < boundary(S)``
+    for every sheet S.  A filter drops rows whose predicate is unknown, which
+    is exactly the three-valued rule, and the plain comparisons can be pushed
+    into the Parquet scan (no ``coalesce`` around them)."""
+    terms = [(sheet != F.lit(name)) | (ts < F.lit(boundary).cast("timestamp_ntz")) for name, boundary in boundaries]
+    if not terms:
+        return F.lit(True)
+    return reduce(lambda a, b: a & b, terms)
+
+
 def overlap_trim(raw: DataFrame, sheets: DataFrame) -> DataFrame:
     """Drop the older sheet's copy of the days that the next sheet also covers.
 
@@ -72,7 +83,7 @@ def overlap_trim(raw: DataFrame, sheets: DataFrame) -> DataFrame:
     """
     boundaries = literal_boundaries(sheets)
     if boundaries is not None:
-        return raw.where(overlap_keep_condition(F.col("source_sheet"), F.col("InvoiceDate"), boundaries))
+        return raw.where(overlap_keep_filter(F.col("source_sheet"), F.col("InvoiceDate"), boundaries))
     return _overlap_trim_by_join(raw, sheets)
 
 
