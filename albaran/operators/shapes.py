@@ -212,15 +212,20 @@ def cohort_month_pivot(cohorts: DataFrame, months: int = 12) -> DataFrame:
 
 
 def pareto_milestone(rfm: DataFrame) -> DataFrame:
-    """Revenue share held by the top 20 % of customers, per selection."""
+    """Revenue share held by the top 20 % of customers, per selection.
+
+    Spend is never negative (sale lines at a valid price), so the running share
+    is non-decreasing and its largest value within the top 20 % is the share
+    of all places with ``100 * place <= 20 * n``: a filtered sum over the
+    distributed ranking, no running sum needed.
+    """
     ranked = ranking.rank_rows(
         rfm.select("filter_id", "cliente_id", "monetario"),
         order=[("monetario", True), ("cliente_id", False)],
         group=["filter_id"],
-        measure="monetario",
     )
     within = ranked.where(F.col("posicion") * 100 <= F.col("n") * 20)
-    best = within.groupBy("filter_id").agg(F.max("acumulado").alias("_acum"))
+    best = within.groupBy("filter_id").agg(F.sum("monetario").alias("_acum"))
     sizes = rfm.groupBy("filter_id").agg(F.count(F.lit(1)).alias("clientes"), F.sum("monetario").alias("_total"))
     return sizes.join(best, "filter_id", "left").select(
         "filter_id",
@@ -307,22 +312,23 @@ def monthly_revenue_thousands(fact: DataFrame) -> DataFrame:
 
 
 def customer_deciles(sales: DataFrame) -> DataFrame:
-    """Revenue concentration per tenth of customers (by spend, descending)."""
+    """Revenue concentration per tenth of customers (by spend, descending).
+
+    Customers are numbered by the distributed ranking; the cumulative shares
+    are then taken over the ten decile rows.
+    """
     spend = sales.groupBy("cliente_id").agg(F.sum("importe").alias("gasto"))
-    ranked = ranking.rank_rows(spend, order=[("gasto", True), ("cliente_id", False)], measure="gasto")
+    ranked = ranking.rank_rows(spend, order=[("gasto", True), ("cliente_id", False)])
     deciles = ranked.withColumn("decil", ranking.tile(F.col("posicion"), F.col("n"), 10))
-    per = deciles.groupBy("decil").agg(
-        F.count(F.lit(1)).alias("clientes"),
-        F.sum("gasto").alias("_g"),
-        F.max("acumulado").alias("_acum"),
-        F.first("total").alias("_total"),
-    )
+    per = deciles.groupBy("decil").agg(F.count(F.lit(1)).alias("clientes"), F.sum("gasto").alias("_g"))
+    upto = W.orderBy("decil").rowsBetween(W.unboundedPreceding, 0)
+    everything = W.partitionBy()
     return per.select(
         "decil",
         "clientes",
         C.exact_ratio(F.col("_g"), F.lit(1000), 0).alias("miles_gbp"),
-        C.exact_ratio(F.col("_g"), F.col("_total"), 1, factor=100).alias("cuota_pct"),
-        C.exact_ratio(F.col("_acum"), F.col("_total"), 1, factor=100).alias("cuota_acumulada_pct"),
+        C.exact_ratio(F.col("_g"), F.sum("_g").over(everything), 1, factor=100).alias("cuota_pct"),
+        C.exact_ratio(F.sum("_g").over(upto), F.sum("_g").over(everything), 1, factor=100).alias("cuota_acumulada_pct"),
     )
 
 

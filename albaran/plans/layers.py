@@ -19,10 +19,17 @@ from albaran.sources.tables import Inputs
 
 
 class Layers:
-    """Staging, dimensions and facts derived from the raw inputs."""
+    """Staging, dimensions and facts derived from the raw inputs.
 
-    def __init__(self, inputs: Inputs):
+    The distinct lines feed every later table (names, staging, dimensions,
+    facts), so by default they are computed once and checkpointed to the
+    session's shared checkpoint folder; every consumer then reads the stored
+    copy instead of repeating the scan, overlap filter and dedupe shuffle.
+    """
+
+    def __init__(self, inputs: Inputs, materialize: bool = True):
         self.inputs = inputs
+        self.materialize = materialize
 
     @property
     def spark(self):
@@ -34,7 +41,8 @@ class Layers:
 
     @cached_property
     def deduped(self) -> DataFrame:
-        return S.exact_dedupe(self.trimmed)
+        lines = S.exact_dedupe(self.trimmed)
+        return lines.checkpoint(eager=True) if self.materialize else lines
 
     @cached_property
     def canonical(self) -> DataFrame:
