@@ -1,24 +1,36 @@
 """Market basket: co-occurrence of frequent products in the same invoice.
 
 Pairs are counted without listing them per invoice.  The ``top_k`` most
-frequent products get an index 0..k-1, and every invoice gets a bit mask of the
-frequent products it holds (``bit_or`` per invoice, k bits in 64-bit words).
-Each (invoice, frequent product i) row then adds the invoice's bits to the
-counts of product i: ``juntas(i, j)`` is the sum over those rows of bit j.  That
-is one grouped aggregation with k sums, partially combined in every task, so
-the shuffle carries at most k rows of k counts per task, nothing runs outside
-the JVM, and no step emits the pairs of an invoice as rows.
+frequent products get an index 0..k-1; the invoices are hash-partitioned and
+each task turns its invoices into a 0/1 matrix X (invoices x k) and adds up
+``X^T X``, the k x k matrix of co-occurrence counts, in chunks.  Spark then sums
+the per-task matrices by (i, j).  The work per invoice is a dense product of at
+most k columns, the shuffle carries at most k x k counts per task, and no step
+emits all pairs of an invoice as rows.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from albaran.functions import columns as C
+from albaran.session import shuffle_partitions
 
-WORD_BITS = 64
+#: Invoices turned into one dense block at a time inside a task.
+CHUNK_INVOICES = 65536
+
+_PAIR_SCHEMA = T.StructType(
+    [
+        T.StructField("i", T.IntegerType()),
+        T.StructField("j", T.IntegerType()),
+        T.StructField("juntas", T.LongType()),
+    ]
+)
 
 
 def baskets(fact: DataFrame) -> DataFrame:
@@ -32,43 +44,47 @@ def baskets(fact: DataFrame) -> DataFrame:
     )
 
 
-def cooccurrence_counts(members: DataFrame, k: int) -> DataFrame:
-    """(i, j, juntas) for i < j from (factura, idx) rows, idx in 0..k-1.
-
-    One bit mask per invoice, then per frequent product the sum of each bit
-    over the invoices holding it.
-    """
-    words = (k + WORD_BITS - 1) // WORD_BITS
-    bit = F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(idx % {WORD_BITS} AS INT))")
-    per_invoice = members.groupBy("factura").agg(
-        F.collect_set("idx").alias("idxs"),
-        *[
-            F.bit_or(F.when(F.floor(F.col("idx") / WORD_BITS) == w, bit).otherwise(F.lit(0).cast("bigint"))).alias(f"w{w}")
-            for w in range(words)
-        ],
-    )
-    rows = per_invoice.select(
-        F.explode("idxs").alias("i"),
-        F.array(*[F.struct(F.lit(w).alias("w"), F.col(f"w{w}").alias("bits")) for w in range(words)]).alias("ws"),
-    ).select("i", F.explode("ws").alias("word"))
-    # One aggregation keyed by (product, word) with 64 bit counts: few enough
-    # fields for generated code, and a single pass over the rows.
-    sums = rows.groupBy("i", F.col("word.w").alias("w")).agg(
-        *[
-            F.sum(F.shiftright(F.col("word.bits"), b).bitwiseAND(F.lit(1).cast("bigint"))).alias(f"c{b}")
-            for b in range(WORD_BITS)
-        ]
-    )
-    cells = sums.select(
-        "i",
-        "w",
-        F.explode(F.array(*[F.struct(F.lit(b).alias("b"), F.col(f"c{b}").alias("juntas")) for b in range(WORD_BITS)])).alias("cell"),
-    ).select(
-        F.col("i").cast("int").alias("i"),
-        (F.col("w") * WORD_BITS + F.col("cell.b")).cast("int").alias("j"),
-        F.col("cell.juntas").alias("juntas"),
-    )
-    return cells.where((F.col("i") < F.col("j")) & (F.col("j") < k))
+def _cooccurrence_counts(k: int):
+    def per_partition(batches):
+        acc = np.zeros((k, k), dtype=np.int64)
+        pending = []
+        pending_rows = 0
+
+        def flush(frames):
+            nonlocal acc
+            if not frames:
+                return
+            pdf = pd.concat(frames, ignore_index=True)
+            codes, _ = pd.factorize(pdf["factura"], sort=False)
+            n = int(codes.max()) + 1 if len(codes) else 0
+            if n == 0:
+                return
+            x = np.zeros((n, k), dtype=np.float32)
+            x[codes, pdf["idx"].to_numpy(dtype=np.int64)] = 1.0
+            acc += np.rint(x.T @ x).astype(np.int64)
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pending.append(pdf)
+            pending_rows += len(pdf)
+            if pending_rows >= CHUNK_INVOICES:
+                # Invoices are contiguous after the local sort, so a chunk may
+                # only end where an invoice ends.
+                merged = pd.concat(pending, ignore_index=True)
+                last = merged["factura"].iloc[-1]
+                tail_mask = merged["factura"] == last
+                flush([merged[~tail_mask]])
+                pending = [merged[tail_mask]]
+                pending_rows = int(tail_mask.sum())
+        flush(pending)
+        ii, jj = np.nonzero(np.triu(acc, 1))
+        if len(ii):
+            yield pd.DataFrame(
+                {"i": ii.astype(np.int32), "j": jj.astype(np.int32), "juntas": acc[ii, jj].astype(np.int64)}
+            )
+
+    return per_partition
 
 
 def market_basket(
@@ -76,6 +92,7 @@ def market_basket(
 ) -> DataFrame:
     """Pairs of frequent products (sku_a < sku_b) bought together in at least
     ``min_juntas`` invoices, with support, confidence and lift."""
+    spark = fact.sparkSession
     b = baskets(fact)
     n_baskets = b.agg(F.count_distinct("factura").alias("n_cestas"))
     appearances = b.groupBy("sku").agg(F.count(F.lit(1)).alias("apariciones"))
@@ -87,9 +104,18 @@ def market_basket(
     )
     frequent = frequent.select("sku", "apariciones", F.col("idx").cast("int").alias("idx"))
 
-    # top_k rows at most: broadcast.
-    members = b.join(F.broadcast(frequent.select("sku", "idx")), "sku", "inner").select("factura", "idx")
-    pair_counts = cooccurrence_counts(members, top_k).where(F.col("juntas") >= min_juntas)
+    members = (
+        b.join(F.broadcast(frequent.select("sku", "idx")), "sku", "inner")
+        .select("factura", "idx")
+        .repartition(shuffle_partitions(spark), "factura")
+        .sortWithinPartitions("factura")
+    )
+    pair_counts = (
+        members.mapInPandas(_cooccurrence_counts(top_k), _PAIR_SCHEMA)
+        .groupBy("i", "j")
+        .agg(F.sum("juntas").alias("juntas"))
+        .where(F.col("juntas") >= min_juntas)
+    )
     fa = frequent.select(F.col("idx").alias("i"), F.col("sku").alias("sku_a"), F.col("apariciones").alias("ap_a"))
     fb = frequent.select(F.col("idx").alias("j"), F.col("sku").alias("sku_b"), F.col("apariciones").alias("ap_b"))
     names_a = products.select(F.col("sku").alias("sku_a"), F.col("descripcion").alias("producto_a"))
