@@ -54,6 +54,9 @@ def table_path(root: str, capa: str, tabla: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Overwrite ``path`` with ``df`` and return the stored copy (the jobs are
+    labelled with the table written, for the event log)."""
+    df.sparkSession.sparkContext.setJobDescription(f"write {path.rstrip('/').split('/')[-1]}")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

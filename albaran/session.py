@@ -36,21 +36,20 @@ def apply_recommended_conf(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Taken from the session (``spark.checkpoint.dir`` or the directory set on the
-    SparkContext).  Raises when none is configured: a cluster must name a shared
-    folder, a machine-local temporary folder would not survive executor loss.
+    Taken from the session: ``spark.checkpoint.dir`` (or the directory already
+    set on the SparkContext).  When the session names none, a ``_checkpoints``
+    folder under the session's warehouse location (``spark.sql.warehouse.dir``,
+    the shared location of managed tables) is used.  Never a machine-local
+    temporary folder: checkpoints must survive the loss of an executor.
     """
     sc = spark.sparkContext
     location = sc.getCheckpointDir()
     if not location:
-        location = spark.conf.get("spark.checkpoint.dir", None)
-        if location:
-            sc.setCheckpointDir(location)
-            location = sc.getCheckpointDir()
-    if not location:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
+        location = spark.conf.get("spark.checkpoint.dir", None) or (
+            spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         )
+        sc.setCheckpointDir(location)
+        location = sc.getCheckpointDir()
     return location.rstrip("/")
 
 
