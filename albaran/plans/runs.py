@@ -107,47 +107,70 @@ REFRESH_SCHEMA = T.StructType(
 )
 
 
-def refresh_dashboard(spark: SparkSession, root: str, view_filters: DataFrame, out: str) -> DataFrame:
+def refresh_dashboard(
+    spark: SparkSession, root: str, view_filters: DataFrame, out: str, threads: int = 4
+) -> DataFrame:
     """Recompute every dashboard view for every saved selection from a built
     warehouse and store each under ``out/<view>``.
 
-    The window lines (every line of every selection) are stored once, and each
-    view is written and read back before the views derived from it use it.
+    The window lines (every line of every selection) are stored once; the
+    views computed from them are written as concurrent jobs, then the tables
+    derived from those views, each reading the stored view.
     """
     layers = WH.read_layers(spark, root)
-    lines = LV.window_lines(layers.line_fact, view_filters, layers.countries)
-    lines = WH.write_table(lines, f"{out}/_window_lines")
-    stored: dict[str, DataFrame] = {}
-
-    def put(name: str, df: DataFrame) -> DataFrame:
-        stored[name] = WH.write_table(df, f"{out}/{name}")
-        return stored[name]
-
-    put("live_kpis", LV.live_kpis(lines, view_filters))
-    put("live_monthly_series", LV.live_monthly_series(lines, view_filters))
-    put("live_region_mix", LV.live_region_mix(lines, layers.countries))
-    put("live_hourly_pattern", LV.live_hourly_pattern(lines))
-    put("live_rfm", LV.live_rfm(lines, layers.customers))
-    put("live_cohorts", LV.live_cohorts(lines))
-    put("live_products_abc", LV.live_products_abc(lines, layers.products))
-    put("live_markets", LV.live_markets(lines, layers.countries))
-    put("live_segment_summary", H.live_segment_summary(stored["live_rfm"]))
-    put("champions_share", H.champions_share(stored["live_segment_summary"], view_filters))
-    put("customer_spend_stats", H.customer_spend_stats(stored["live_rfm"]))
-    put("abc_class_summary", H.abc_class_summary(stored["live_products_abc"]))
-    put("abc_headline", H.abc_headline(stored["live_products_abc"]))
-    put("top_products", H.top_products(stored["live_products_abc"]))
-    put("problem_products", H.problem_products(stored["live_products_abc"]))
-    put("home_vs_export", H.home_vs_export(stored["live_markets"]))
-    put("top_export_markets", H.top_export_markets(stored["live_markets"]))
-    put("region_month_pivot", H.region_month_pivot(stored["live_region_mix"]))
-    put("weekday_hour_pivot", H.weekday_hour_pivot(stored["live_hourly_pattern"]))
-    put("cohort_month_pivot", H.cohort_month_pivot(stored["live_cohorts"]))
-    put("pareto_milestone", H.pareto_milestone(stored["live_rfm"]))
-    put("monthly_return_rate", H.monthly_return_rate(stored["live_monthly_series"]))
-    put("rfm_scatter_points", H.rfm_scatter_points(stored["live_rfm"]))
-    put("peak_month", H.peak_month(stored["live_monthly_series"]))
-    put("product_ranking_labels", H.product_ranking_labels(stored["top_products"]))
+    lines = WH.write_table(LV.window_lines(layers.line_fact, view_filters, layers.countries), f"{out}/_window_lines")
+
+    def task(name, build):
+        return f"{out}/{name}", build, None
+
+    base = WH.write_tables(
+        {
+            "live_kpis": task("live_kpis", lambda: LV.live_kpis(lines, view_filters)),
+            "live_monthly_series": task("live_monthly_series", lambda: LV.live_monthly_series(lines, view_filters)),
+            "live_region_mix": task("live_region_mix", lambda: LV.live_region_mix(lines, layers.countries)),
+            "live_hourly_pattern": task("live_hourly_pattern", lambda: LV.live_hourly_pattern(lines)),
+            "live_rfm": task("live_rfm", lambda: LV.live_rfm(lines, layers.customers)),
+            "live_cohorts": task("live_cohorts", lambda: LV.live_cohorts(lines)),
+            "live_products_abc": task("live_products_abc", lambda: LV.live_products_abc(lines, layers.products)),
+            "live_markets": task("live_markets", lambda: LV.live_markets(lines, layers.countries)),
+        },
+        threads,
+    )
+    derived = WH.write_tables(
+        {
+            "live_segment_summary": task("live_segment_summary", lambda: H.live_segment_summary(base["live_rfm"])),
+            "customer_spend_stats": task("customer_spend_stats", lambda: H.customer_spend_stats(base["live_rfm"])),
+            "abc_class_summary": task("abc_class_summary", lambda: H.abc_class_summary(base["live_products_abc"])),
+            "abc_headline": task("abc_headline", lambda: H.abc_headline(base["live_products_abc"])),
+            "top_products": task("top_products", lambda: H.top_products(base["live_products_abc"])),
+            "problem_products": task("problem_products", lambda: H.problem_products(base["live_products_abc"])),
+            "home_vs_export": task("home_vs_export", lambda: H.home_vs_export(base["live_markets"])),
+            "top_export_markets": task("top_export_markets", lambda: H.top_export_markets(base["live_markets"])),
+            "region_month_pivot": task("region_month_pivot", lambda: H.region_month_pivot(base["live_region_mix"])),
+            "weekday_hour_pivot": task(
+                "weekday_hour_pivot", lambda: H.weekday_hour_pivot(base["live_hourly_pattern"])
+            ),
+            "cohort_month_pivot": task("cohort_month_pivot", lambda: H.cohort_month_pivot(base["live_cohorts"])),
+            "pareto_milestone": task("pareto_milestone", lambda: H.pareto_milestone(base["live_rfm"])),
+            "monthly_return_rate": task(
+                "monthly_return_rate", lambda: H.monthly_return_rate(base["live_monthly_series"])
+            ),
+            "rfm_scatter_points": task("rfm_scatter_points", lambda: H.rfm_scatter_points(base["live_rfm"])),
+            "peak_month": task("peak_month", lambda: H.peak_month(base["live_monthly_series"])),
+        },
+        threads,
+    )
+    WH.write_tables(
+        {
+            "champions_share": task(
+                "champions_share", lambda: H.champions_share(derived["live_segment_summary"], view_filters)
+            ),
+            "product_ranking_labels": task(
+                "product_ranking_labels", lambda: H.product_ranking_labels(derived["top_products"])
+            ),
+        },
+        threads,
+    )
     report = [(name, spark.read.parquet(f"{out}/{name}").count()) for name in DASHBOARD_VIEWS]
     return spark.createDataFrame(report, REFRESH_SCHEMA)
 

@@ -14,6 +14,8 @@ stops the build and names every failure.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -129,15 +131,38 @@ def fact_columns(fact: DataFrame) -> DataFrame:
     return fact.drop(MONTH_PARTITION)
 
 
+def write_tables(tasks: dict[str, tuple[str, Callable[[], DataFrame], list[str] | None]], threads: int) -> dict[str, DataFrame]:
+    """Write independent tables as concurrent Spark jobs.
+
+    ``tasks`` maps a name to (path, function building the DataFrame, partition
+    columns).  Each table is built and written in its own thread, so small jobs
+    overlap instead of queueing; the first failure is raised once every started
+    write has finished.  Returns the stored copies by name.
+    """
+    def run(item):
+        name, (path, build, partition_by) = item
+        return name, write_table(build(), path, partition_by)
+
+    if threads <= 1 or len(tasks) == 1:
+        return dict(run(item) for item in tasks.items())
+    with ThreadPoolExecutor(max_workers=min(threads, len(tasks))) as pool:
+        futures = [pool.submit(run, item) for item in tasks.items()]
+        wait(futures)
+    return dict(f.result() for f in futures)
+
+
 def build_warehouse(
     inputs: Inputs,
     root: str,
     basket_top_k: int = 150,
     basket_min_juntas: int = 30,
     checks: bool = True,
+    threads: int = 4,
 ) -> DataFrame:
     """Build every table under ``root`` and run the build checks.
 
+    Tables are written in dependency order; tables of the same wave (the
+    dimensions, then the marts) are written as concurrent jobs (``threads``).
     Returns one row per written table (capa, tabla, filas).  Raises
     ``BuildCheckError`` naming every failed check; ``checks=False`` skips them
     (for jobs that only need the dimensions, such as validating offered rows).
@@ -154,41 +179,66 @@ def build_warehouse(
         S.attach_description(S.labelled_lines(deduped), canonical), table_path(root, "stg", "staging_lines")
     )
 
-    calendar = write_table(star.calendar_dimension(staging), table_path(root, "core", "calendar_dimension"))
-    customers = write_table(star.customer_dimension(staging), table_path(root, "core", "customer_dimension"))
-    products = write_table(star.product_dimension(staging), table_path(root, "core", "product_dimension"))
-    countries = write_table(
-        star.country_dimension(staging, inputs.country_regions), table_path(root, "core", "country_dimension")
-    )
-    fact_stored = write_table(
-        star.line_fact(staging).withColumn(MONTH_PARTITION, C.month_start(F.col("fecha"))),
-        table_path(root, "core", "line_fact"),
-        partition_by=[MONTH_PARTITION],
+    core = lambda name: table_path(root, "core", name)
+    dims = write_tables(
+        {
+            "calendar": (core("calendar_dimension"), lambda: star.calendar_dimension(staging), None),
+            "customers": (core("customer_dimension"), lambda: star.customer_dimension(staging), None),
+            "products": (core("product_dimension"), lambda: star.product_dimension(staging), None),
+            "countries": (
+                core("country_dimension"),
+                lambda: star.country_dimension(staging, inputs.country_regions),
+                None,
+            ),
+            "fact": (
+                core("line_fact"),
+                lambda: star.line_fact(staging).withColumn(MONTH_PARTITION, C.month_start(F.col("fecha"))),
+                [MONTH_PARTITION],
+            ),
+        },
+        threads,
     )
-    fact = fact_columns(fact_stored)
-    invoices = write_table(star.invoice_header_fact(fact), table_path(root, "core", "invoice_header_fact"))
+    calendar, customers, products, countries = (dims[k] for k in ("calendar", "customers", "products", "countries"))
+    fact = fact_columns(dims["fact"])
     sales = star.identified_sales(fact)
 
-    marts: dict[str, DataFrame] = {}
-
-    def w(name: str, df: DataFrame) -> None:
-        marts[name] = write_table(df, table_path(root, "mart", name))
-
-    w("kpis_mart", M.kpis_mart(fact))
-    w("cleaning_trace", Q.cleaning_trace(raw, trimmed, fact))
-    w("monthly_sales_mart", M.monthly_sales_mart(fact))
-    w("daily_sales_mart", M.daily_sales_mart(fact, calendar))
-    w("hourly_pattern_mart", M.hourly_pattern_mart(fact))
-    w("rfm_mart", M.rfm_mart(sales, customers))
-    w("segment_summary_mart", M.segment_summary_mart(marts["rfm_mart"]))
-    w("customer_pareto_mart", M.customer_pareto_mart(marts["rfm_mart"]))
-    w("cohort_retention_mart", M.cohort_retention_mart(sales))
-    w("product_abc_mart", M.product_abc_mart(fact, products))
-    w("market_basket_mart", B.market_basket(fact, products, basket_top_k, basket_min_juntas))
-    w("country_sales_mart", M.country_sales_mart(fact, countries))
-    w("country_summary_mart", M.country_summary_mart(marts["country_sales_mart"]))
-    w("monthly_returns_mart", M.monthly_returns_mart(fact))
-    w("top_returns_mart", M.top_returns_mart(marts["product_abc_mart"]))
+    mart = lambda name: table_path(root, "mart", name)
+    first = write_tables(
+        {
+            "invoice_header_fact": (core("invoice_header_fact"), lambda: star.invoice_header_fact(fact), None),
+            "kpis_mart": (mart("kpis_mart"), lambda: M.kpis_mart(fact), None),
+            "cleaning_trace": (mart("cleaning_trace"), lambda: Q.cleaning_trace(raw, trimmed, fact), None),
+            "monthly_sales_mart": (mart("monthly_sales_mart"), lambda: M.monthly_sales_mart(fact), None),
+            "daily_sales_mart": (mart("daily_sales_mart"), lambda: M.daily_sales_mart(fact, calendar), None),
+            "hourly_pattern_mart": (mart("hourly_pattern_mart"), lambda: M.hourly_pattern_mart(fact), None),
+            "rfm_mart": (mart("rfm_mart"), lambda: M.rfm_mart(sales, customers), None),
+            "cohort_retention_mart": (mart("cohort_retention_mart"), lambda: M.cohort_retention_mart(sales), None),
+            "product_abc_mart": (mart("product_abc_mart"), lambda: M.product_abc_mart(fact, products), None),
+            "market_basket_mart": (
+                mart("market_basket_mart"),
+                lambda: B.market_basket(fact, products, basket_top_k, basket_min_juntas),
+                None,
+            ),
+            "country_sales_mart": (mart("country_sales_mart"), lambda: M.country_sales_mart(fact, countries), None),
+            "monthly_returns_mart": (mart("monthly_returns_mart"), lambda: M.monthly_returns_mart(fact), None),
+        },
+        threads,
+    )
+    write_tables(
+        {
+            "segment_summary_mart": (
+                mart("segment_summary_mart"), lambda: M.segment_summary_mart(first["rfm_mart"]), None,
+            ),
+            "customer_pareto_mart": (
+                mart("customer_pareto_mart"), lambda: M.customer_pareto_mart(first["rfm_mart"]), None,
+            ),
+            "country_summary_mart": (
+                mart("country_summary_mart"), lambda: M.country_summary_mart(first["country_sales_mart"]), None,
+            ),
+            "top_returns_mart": (mart("top_returns_mart"), lambda: M.top_returns_mart(first["product_abc_mart"]), None),
+        },
+        threads,
+    )
 
     if checks:
         Q.raise_on_failures(Q.build_checks(fact, products, customers, calendar, inputs.sheets, raw))
