@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import pytest
 
-from albaran.operators import sql_reference
+from albaran.operators import result_sql
 from albaran.plans import jobs, runs
 
 from .compare import assert_same_rows
 
-STATEMENTS = sql_reference.all_queries()
+STATEMENTS = result_sql.all_queries()
 
 
 def _job(name):
