@@ -13,6 +13,8 @@ replayed, so a retry never doubles anything):
 
 * ``lines/batch=<id>``: the new distinct lines, labelled (without the name);
 * ``name_counts/batch=<id>``: counts of candidate product names in them;
+* ``invoice_pairs/inicio_mes=<m>/batch=<id>``: the (month, invoice) sale pairs
+  of this batch, so later batches count an invoice only once;
 * ``monthly/batch=<id>``: the monthly revenue snapshot after this batch
   (previous snapshot plus this batch's increments).
 
@@ -138,10 +140,21 @@ def _process_batch(root: str):
         )
         _write_batch(counts, root, "name_counts", batch_id)
 
-        earlier_pairs = _earlier(_read_or_none(spark, f"{root}/invoice_pairs"), batch_id)
         labelled = S.labelled_lines(lines)
-        increment = _monthly_increment(labelled, earlier_pairs)
         fact = star.line_fact(labelled)
+        # Invoice pairs are stored by month, so only the months this batch
+        # touches (a handful: lines arrive roughly in date order) are read.
+        months = [
+            r["m"]
+            for r in fact.where(F.col("fecha").isNotNull())
+            .select(C.month_start(F.col("fecha")).alias("m"))
+            .distinct()
+            .collect()
+        ]
+        earlier_pairs = _earlier(_read_or_none(spark, f"{root}/invoice_pairs"), batch_id)
+        if earlier_pairs is not None:
+            earlier_pairs = earlier_pairs.where(F.col("inicio_mes").isin(months))
+        increment = _monthly_increment(labelled, earlier_pairs)
         pairs = (
             fact.where(
                 F.col("tipo_linea").isin("producto", "envio")
@@ -152,7 +165,11 @@ def _process_batch(root: str):
             .select(C.month_start(F.col("fecha")).alias("inicio_mes"), "factura")
             .distinct()
         )
-        _write_batch(pairs, root, "invoice_pairs", batch_id)
+        # Overwrites only the (month, batch) folders written here, so a replayed
+        # batch replaces its own pairs and nothing else.
+        pairs.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("inicio_mes", BATCH).parquet(f"{root}/invoice_pairs")
 
         snapshots = _earlier(_read_or_none(spark, f"{root}/monthly"), batch_id)
         previous = None
