@@ -114,3 +114,33 @@ def test_dashboard_refresh(spark, built, data_root, tmp_root):
     assert report["live_kpis"] == filters.count()
     assert report["champions_share"] == filters.count()
     assert not math.isnan(float(report["live_rfm"]))
+
+
+def test_read_published_accepts_only_table_names(spark, tmp_root):
+    with pytest.raises(ValueError):
+        PB.read_published(spark, f"{tmp_root}/serving", "../stg/staging_lines")
+
+
+def test_sheet_batches_are_tagged_and_names_normalised(spark, tmp_root):
+    import datetime as dt
+
+    # two made-up sheet exports, one with blanks in its column names
+    first = spark.createDataFrame(
+        [("1", "A", "MUG", 1, dt.datetime(2022, 1, 1), 1.0, 5.0, "France")],
+        "Invoice string, StockCode string, Description string, Quantity bigint, InvoiceDate timestamp_ntz, "
+        "Price double, `Customer ID` double, Country string",
+    ).withColumnRenamed("Invoice", " Invoice ")
+    second = spark.createDataFrame(
+        [("2", "B", None, 2, dt.datetime(2023, 1, 1), 2.0, None, "Spain")],
+        "Invoice string, StockCode string, Description string, Quantity int, InvoiceDate timestamp_ntz, "
+        "Price double, Customer_ID double, Country string",
+    )
+    first.write.mode("overwrite").parquet(f"{tmp_root}/sheet_a")
+    second.write.mode("overwrite").parquet(f"{tmp_root}/sheet_b")
+    from albaran.sources.tables import RAW_SCHEMA, read_sheet_batches
+
+    raw = read_sheet_batches(spark, {"Year A": f"{tmp_root}/sheet_a", "Year B": f"{tmp_root}/sheet_b"})
+    assert [(f.name, f.dataType) for f in raw.schema] == [(f.name, f.dataType) for f in RAW_SCHEMA]
+    rows = {r["Invoice"]: r for r in raw.collect()}
+    assert rows["1"]["Customer_ID"] == 5.0 and rows["1"]["source_sheet"] == "Year A"
+    assert rows["2"]["Quantity"] == 2 and rows["2"]["source_sheet"] == "Year B"
