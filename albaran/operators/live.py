@@ -52,7 +52,7 @@ def filter_countries(view_filters: DataFrame, countries: DataFrame) -> DataFrame
         "filter_id",
         (~_nonempty(F.col("paises")) & ~_nonempty(F.col("regiones"))).alias("todos"),
         F.array_sort(
-            F.when(_nonempty(F.col("paises")), F.array_distinct("paises"))
+            F.when(_nonempty(F.col("paises")), F.array_distinct(F.array_compact("paises")))
             .when(_nonempty(F.col("regiones")), F.coalesce(F.col("_region_countries"), empty))
             .otherwise(empty)
         ).alias("paises"),

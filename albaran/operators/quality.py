@@ -44,7 +44,8 @@ def build_checks(
 ) -> DataFrame:
     """One row per invariant: chequeo, esperado (0), obtenido, ok."""
     spark = fact.sparkSession
-    span = sheets.agg(F.min("first_day").alias("_d0"), F.max("last_day").alias("_d1"))
+    # from the first sheet's first day to the last sheet's last day
+    span = sheets.agg(F.min("first_day").alias("_d0"), F.max_by("last_day", "first_day").alias("_d1"))
     line_counts = fact.crossJoin(F.broadcast(span)).agg(
         F.count_if((F.col("fecha") < F.col("_d0")) | (F.col("fecha") > F.col("_d1"))).alias("fuera_de_rango"),
         F.count_if(F.col("importe").isNull()).alias("importes_nulos"),

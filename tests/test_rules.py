@@ -116,9 +116,12 @@ def test_line_type_and_nature(spark):
 
 
 def test_amount_rounds_half_away_from_zero(spark):
-    df = spark.createDataFrame([(3, 0.335), (-3, 0.335), (1, 0.005), (7, 0.001), (80000, 1.25)], "q bigint, p double")
+    rows = [(3, 0.335), (-3, 0.335), (1, 0.005), (7, 0.001), (80000, 1.25), (1, 1.005), (1, 2.675), (-1, 1.005)]
+    df = spark.createDataFrame(rows, "q bigint, p double")
     got = [r["a"] for r in df.select(C.line_amount(F.col("q"), F.col("p")).alias("a")).collect()]
-    assert got == [Decimal("1.01"), Decimal("-1.01"), Decimal("0.01"), Decimal("0.01"), Decimal("100000.00")]
+    # 1.005 and 2.675 are stored as doubles slightly below the half cent; the
+    # price is taken as written, so they round up.
+    assert got == [Decimal(x) for x in ("1.01", "-1.01", "0.01", "0.01", "100000.00", "1.01", "2.68", "-1.01")]
 
 
 def test_canonical_description(spark):
