@@ -163,13 +163,22 @@ def live_monthly_series(lines: DataFrame, view_filters: DataFrame) -> DataFrame:
 
 
 def live_region_mix(lines: DataFrame, countries: DataFrame) -> DataFrame:
-    """Monthly revenue by region per selection."""
+    """Monthly revenue by region per selection.
+
+    Lines are summed per (selection, month, country) first, so the region
+    lookup joins a few rows per country instead of every line (the home market
+    alone holds most lines).
+    """
     regions = countries.select("pais", "region")
-    return (
+    per_country = (
         lines.where(revenue())
-        .join(regions, "pais", "left")
-        .groupBy("filter_id", C.month_start(F.col("fecha")).alias("mes"), "region")
-        .agg(F.sum("importe").cast(C.MONEY).alias("facturacion"))
+        .groupBy("filter_id", C.month_start(F.col("fecha")).alias("mes"), "pais")
+        .agg(F.sum("importe").alias("_s"))
+    )
+    return (
+        per_country.join(regions, "pais", "left")
+        .groupBy("filter_id", "mes", "region")
+        .agg(F.sum("_s").cast(C.MONEY).alias("facturacion"))
     )
 
 

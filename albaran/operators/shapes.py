@@ -382,15 +382,27 @@ def top_basket_pairs(basket: DataFrame, k: int = 25) -> DataFrame:
 
 
 def region_markets(fact: DataFrame, countries: DataFrame) -> DataFrame:
-    """Sales, countries, customers and return rate per region."""
-    from albaran.operators.marts import is_return, is_sale, known_customer, shipped
+    """Sales, countries, customers and return rate per region.
 
-    base = fact.where(shipped() & F.col("precio_valido")).join(countries.select("pais", "region"), "pais", "left")
+    Lines are first reduced to one row per (country, customer) with partial
+    sums, so the region lookup never joins individual lines.
+    """
+    from albaran.operators.marts import is_return, is_sale, shipped
+
+    per_customer = (
+        fact.where(shipped() & F.col("precio_valido"))
+        .groupBy("pais", "cliente_id")
+        .agg(
+            F.sum(F.when(is_sale(), F.col("importe"))).alias("_s"),
+            F.sum(F.when(is_return(), F.col("importe"))).alias("_r"),
+        )
+    )
+    base = per_customer.join(countries.select("pais", "region"), "pais", "left")
     agg = base.groupBy("region").agg(
         F.count_distinct("pais").alias("paises"),
-        F.sum(F.when(is_sale(), F.col("importe"))).alias("_sales"),
-        F.count_distinct(F.when(known_customer(), F.col("cliente_id"))).alias("clientes"),
-        F.abs(F.sum(F.when(is_return(), F.col("importe")))).alias("_ret"),
+        F.sum("_s").alias("_sales"),
+        F.count_distinct(F.when(F.col("cliente_id") != -1, F.col("cliente_id"))).alias("clientes"),
+        F.abs(F.sum("_r")).alias("_ret"),
     )
     return agg.select(
         "region",

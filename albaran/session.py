@@ -61,3 +61,25 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of partitions the session uses for shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def sizing_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Partition sizing for a cluster with ``cores`` task slots reading
+    ``input_bytes`` of raw lines.
+
+    Scan splits of ``target_partition_bytes`` keep each task's input well
+    inside executor memory; the initial shuffle partition count matches the
+    number of scan splits (at least three waves of the cluster, at most 64k so
+    shuffle bookkeeping stays bounded), and adaptive execution coalesces small
+    partitions and splits skewed ones at runtime.  For 100 TB on 1,000
+    executors of 8 cores this gives 256 MB splits and 64k shuffle partitions.
+    """
+    splits = max(1, -(-input_bytes // target_partition_bytes))
+    shuffle = min(max(3 * cores, splits), 65536)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024**2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024**2),
+    }
