@@ -144,3 +144,20 @@ def test_sheet_batches_are_tagged_and_names_normalised(spark, tmp_root):
     rows = {r["Invoice"]: r for r in raw.collect()}
     assert rows["1"]["Customer_ID"] == 5.0 and rows["1"]["source_sheet"] == "Year A"
     assert rows["2"]["Quantity"] == 2 and rows["2"]["source_sheet"] == "Year B"
+
+
+def test_dashboard_session_matches_direct_views(spark, built):
+    from albaran.operators import live as LV
+    from albaran.plans.dashboard import Dashboard
+
+    folder, root, _ = built
+    filters = load_inputs(spark, folder).view_filters
+    layers = WH.read_layers(spark, root)
+    direct = LV.window_lines(layers.line_fact, filters, layers.countries)
+    board = Dashboard(spark, root, filters).open()
+    try:
+        assert sorted(board.kpis().collect()) == sorted(LV.live_kpis(direct, filters).collect())
+        assert sorted(board.markets().collect()) == sorted(LV.live_markets(direct, layers.countries).collect())
+        assert board.rfm.count() == LV.live_rfm(direct, layers.customers).count()
+    finally:
+        board.close()
