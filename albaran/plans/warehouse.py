@@ -202,6 +202,17 @@ def build_warehouse(
     fact = fact_columns(dims["fact"])
     sales = star.identified_sales(fact)
 
+    # The build checks only read the stored fact and dimensions: they run
+    # alongside the mart writes and are looked at once every table is written.
+    checker = ThreadPoolExecutor(max_workers=1)
+    failed_checks = (
+        checker.submit(
+            lambda: Q.build_checks(fact, products, customers, calendar, inputs.sheets, raw).where("NOT ok").collect()
+        )
+        if checks
+        else None
+    )
+
     mart = lambda name: table_path(root, "mart", name)
     first = write_tables(
         {
@@ -240,9 +251,12 @@ def build_warehouse(
         threads,
     )
 
-    if checks:
-        Q.raise_on_failures(Q.build_checks(fact, products, customers, calendar, inputs.sheets, raw))
-    return table_report(spark, root)
+    if failed_checks is not None:
+        failed = failed_checks.result()
+        checker.shutdown()
+        if failed:
+            raise Q.BuildCheckError([(r["chequeo"], r["esperado"], r["obtenido"]) for r in failed])
+    return table_report(spark, root, threads)
 
 
 REPORT_SCHEMA = T.StructType(
@@ -254,11 +268,15 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def table_report(spark: SparkSession, root: str) -> DataFrame:
+def table_report(spark: SparkSession, root: str, threads: int = 4) -> DataFrame:
     """Row count of every table of a built warehouse (one count per table,
-    answered from Parquet metadata)."""
-    rows = []
-    for capa, tables in LAYERS:
-        for tabla in tables:
-            rows.append((capa, tabla, spark.read.parquet(table_path(root, capa, tabla)).count()))
+    answered from Parquet metadata; the counts run as concurrent jobs)."""
+    names = [(capa, tabla) for capa, tables in LAYERS for tabla in tables]
+
+    def count(name):
+        capa, tabla = name
+        return capa, tabla, spark.read.parquet(table_path(root, capa, tabla)).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        rows = list(pool.map(count, names))
     return spark.createDataFrame(rows, REPORT_SCHEMA)

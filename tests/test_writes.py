@@ -161,3 +161,43 @@ def test_dashboard_session_matches_direct_views(spark, built):
         assert board.rfm.count() == LV.live_rfm(direct, layers.customers).count()
     finally:
         board.close()
+
+
+def test_failed_check_stops_the_build(spark, tmp_root):
+    import datetime as dt
+
+    from albaran.operators.quality import BuildCheckError
+    from albaran.sources.tables import (
+        COUNTRY_REGIONS_SCHEMA,
+        INCOMING_SCHEMA,
+        RAW_SCHEMA,
+        SHEETS_SCHEMA,
+        VIEW_FILTERS_SCHEMA,
+        Inputs,
+    )
+
+    # made-up lines: one undated line in the newest sheet survives the trim
+    lines = spark.createDataFrame(
+        [
+            ("1", "10001", "MUG", 2, dt.datetime(2022, 1, 3, 10), 1.5, 7.0, "France", "Year A"),
+            ("2", "10002", "CUP", 1, dt.datetime(2023, 1, 3, 10), 2.0, 8.0, "France", "Year B"),
+            ("3", "10002", "CUP", 1, None, 2.0, 8.0, "France", "Year B"),
+        ],
+        RAW_SCHEMA,
+    )
+    sheets = spark.createDataFrame(
+        [("Year A", dt.date(2022, 1, 1), dt.date(2022, 12, 31)), ("Year B", dt.date(2023, 1, 1), dt.date(2023, 12, 31))],
+        SHEETS_SCHEMA,
+    )
+    inputs = Inputs(
+        invoice_lines=lines,
+        sheets=sheets,
+        country_regions=spark.createDataFrame([("France", "Resto de Europa", False)], COUNTRY_REGIONS_SCHEMA),
+        incoming_lines=spark.createDataFrame([], INCOMING_SCHEMA),
+        view_filters=spark.createDataFrame([], VIEW_FILTERS_SCHEMA),
+    )
+    with pytest.raises(BuildCheckError) as err:
+        WH.build_warehouse(inputs, f"{tmp_root}/failing", basket_min_juntas=1)
+    assert [name for name, _, _ in err.value.failures] == ["ri_fecha"]
+    report = WH.build_warehouse(inputs, f"{tmp_root}/failing", basket_min_juntas=1, checks=False)
+    assert {r["tabla"]: r["filas"] for r in report.collect()}["line_fact"] == 3
