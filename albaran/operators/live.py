@@ -78,15 +78,87 @@ def selection_months(view_filters: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
+#: Above this many saved selections, lines are matched by a join instead of a
+#: literal list of selections evaluated on each line.
+MAX_LITERAL_SELECTIONS = 256
+#: Column holding the ids of the selections a tagged line belongs to.
+SELECTIONS = "filtros"
+
+
+def _selection_specs(view_filters: DataFrame, countries: DataFrame):
+    """The resolved selections as driver-side rows when there are few enough
+    to be written into an expression (the saved selections are a short
+    configuration list), else None."""
+    resolved = filter_countries(view_filters, countries).join(
+        view_filters.select("filter_id", "desde", "hasta"), "filter_id", "inner"
+    )
+    rows = resolved.limit(MAX_LITERAL_SELECTIONS + 1).collect()
+    return None if len(rows) > MAX_LITERAL_SELECTIONS else rows
+
+
+def tag_selections(fact: DataFrame, view_filters: DataFrame, countries: DataFrame) -> DataFrame | None:
+    """Fact rows that belong to at least one saved selection, each once, with
+    the array of those selections' ids (``filtros``).
+
+    The selections are evaluated on each line as a literal list (no join, no
+    shuffle), the overall date span becomes a filter Spark pushes to the scan
+    (and to the month partitions of a stored fact), and the result is never
+    larger than the fact, however many selections overlap.  Returns None when
+    there are too many selections for a literal list.
+    """
+    specs = _selection_specs(view_filters, countries)
+    if specs is None:
+        return None
+    if not specs:
+        return fact.where(F.lit(False)).withColumn(SELECTIONS, F.array().cast("array<bigint>"))
+    literal = F.array(
+        *[
+            F.struct(
+                F.lit(r["filter_id"]).cast("bigint").alias("id"),
+                F.lit(r["desde"]).cast("date").alias("desde"),
+                F.lit(r["hasta"]).cast("date").alias("hasta"),
+                F.lit(r["todos"]).alias("todos"),
+                F.array(*[F.lit(p) for p in r["paises"]]).cast("array<string>").alias("paises"),
+            )
+            for r in specs
+        ]
+    )
+    matching = F.filter(
+        literal,
+        lambda sel: (F.col("fecha") >= sel["desde"])
+        & (F.col("fecha") <= sel["hasta"])
+        & (sel["todos"] | F.array_contains(sel["paises"], F.col("pais"))),
+    )
+    lo = min(r["desde"] for r in specs)
+    hi = max(r["hasta"] for r in specs)
+    span = F.col("fecha").between(F.lit(lo), F.lit(hi))
+    if MONTH_PARTITION in fact.columns:
+        span = span & F.col(MONTH_PARTITION).between(F.lit(lo.replace(day=1)), F.lit(hi))
+    tagged = fact.where(span).withColumn(SELECTIONS, F.transform(matching, lambda sel: sel["id"]))
+    return tagged.where(F.size(SELECTIONS) > 0)
+
+
+def explode_selections(tagged: DataFrame) -> DataFrame:
+    """One row per (selection, line) from tagged lines; the explode runs in
+    the same stage as the aggregation that follows, so the repeated rows are
+    never stored."""
+    cols = [c for c in tagged.columns if c not in (SELECTIONS, MONTH_PARTITION)]
+    return tagged.select(F.explode(SELECTIONS).alias("filter_id"), *cols)
+
+
 def window_lines(fact: DataFrame, view_filters: DataFrame, countries: DataFrame) -> DataFrame:
     """Line-fact rows of every saved selection, tagged with ``filter_id``.
 
     A line belongs to a selection when ``desde <= fecha <= hasta`` and, unless
     the selection covers all countries, its country is one of the chosen ones.
-    The fact is scanned once and joined on its month with the (selection,
-    month) rows; the window and the country list are checked on the matched
-    pairs.
+    With a short list of saved selections the lines are tagged by a literal
+    list (``tag_selections``); otherwise the fact is joined on its month with
+    the (selection, month) rows and the window and country list are checked on
+    the matched pairs.
     """
+    tagged = tag_selections(fact, view_filters, countries)
+    if tagged is not None:
+        return explode_selections(tagged)
     resolved = filter_countries(view_filters, countries)
     keys = selection_months(view_filters, resolved)
     month = F.col(MONTH_PARTITION) if MONTH_PARTITION in fact.columns else C.month_start(F.col("fecha"))

@@ -1,10 +1,11 @@
 """An interactive dashboard session over a built warehouse.
 
-Opening a session selects the lines of every saved selection once and keeps
-that slice cached (memory, spilling to disk); each view then aggregates the
-cached slice instead of scanning and joining the line fact again.  A lost
-cached block is recomputed from the stored warehouse by Spark.  Close the
-session to release the cache.
+Opening a session selects the lines of every saved selection once, each line
+once with the ids of the selections it belongs to, and keeps that slice cached
+(memory, spilling to disk; never larger than the fact however many selections
+overlap); each view then expands and aggregates the cached slice instead of
+scanning the line fact again.  A lost cached block is recomputed from the
+stored warehouse by Spark.  Close the session to release the cache.
 """
 
 from __future__ import annotations
@@ -26,19 +27,24 @@ class Dashboard:
     def __init__(self, spark: SparkSession, root: str, view_filters: DataFrame, cache: bool = True):
         self.layers = read_layers(spark, root)
         self.view_filters = view_filters
-        lines = LV.window_lines(self.layers.line_fact, view_filters, self.layers.countries)
-        self.lines = lines.persist(StorageLevel.MEMORY_AND_DISK) if cache else lines
+        tagged = LV.tag_selections(self.layers.line_fact, view_filters, self.layers.countries)
+        if tagged is None:
+            slice_ = LV.window_lines(self.layers.line_fact, view_filters, self.layers.countries)
+        else:
+            slice_ = tagged
+        self._slice = slice_.persist(StorageLevel.MEMORY_AND_DISK) if cache else slice_
+        self.lines = self._slice if tagged is None else LV.explode_selections(self._slice)
         self.cached = cache
 
     def open(self) -> "Dashboard":
         """Materialise the cached slice now (otherwise the first view does)."""
         if self.cached:
-            self.lines.count()
+            self._slice.count()
         return self
 
     def close(self) -> None:
         if self.cached:
-            self.lines.unpersist()
+            self._slice.unpersist()
 
     def kpis(self) -> DataFrame:
         return LV.live_kpis(self.lines, self.view_filters)

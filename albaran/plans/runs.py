@@ -113,12 +113,17 @@ def refresh_dashboard(
     """Recompute every dashboard view for every saved selection from a built
     warehouse and store each under ``out/<view>``.
 
-    The window lines (every line of every selection) are stored once; the
-    views computed from them are written as concurrent jobs, then the tables
-    derived from those views, each reading the stored view.
+    The lines of the selections are stored once (each line once, tagged with
+    the selections it belongs to); the views computed from them are written as
+    concurrent jobs, then the tables derived from those views, each reading
+    the stored view.
     """
     layers = WH.read_layers(spark, root)
-    lines = WH.write_table(LV.window_lines(layers.line_fact, view_filters, layers.countries), f"{out}/_window_lines")
+    tagged = LV.tag_selections(layers.line_fact, view_filters, layers.countries)
+    if tagged is None:
+        lines = WH.write_table(LV.window_lines(layers.line_fact, view_filters, layers.countries), f"{out}/_window_lines")
+    else:
+        lines = LV.explode_selections(WH.write_table(tagged, f"{out}/_selected_lines"))
 
     def task(name, build):
         return f"{out}/{name}", build, None
