@@ -123,7 +123,7 @@ def market_basket(
     pairs = (
         pair_counts.join(F.broadcast(fa), "i")
         .join(F.broadcast(fb), "j")
-        .crossJoin(F.broadcast(n_baskets))
+        .withColumn("n_cestas", n_baskets.scalar())
         .join(names_a, "sku_a", "left")
         .join(names_b, "sku_b", "left")
     )

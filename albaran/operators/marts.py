@@ -178,11 +178,13 @@ def customer_activity(sales: DataFrame, group: list[str] | None = None) -> DataF
         F.count_distinct("factura").alias("frecuencia"),
         F.sum("importe").cast(C.MONEY).alias("monetario"),
     )
-    ref = per_customer.groupBy(*group).agg(F.date_add(F.max("ultima_compra"), 1).alias("hoy"))
     if group:
+        # one row per group (a saved selection): broadcast
+        ref = per_customer.groupBy(*group).agg(F.date_add(F.max("ultima_compra"), 1).alias("hoy"))
         joined = per_customer.join(F.broadcast(ref), group, "inner")
     else:
-        joined = per_customer.crossJoin(F.broadcast(ref))
+        hoy = per_customer.agg(F.date_add(F.max("ultima_compra"), 1)).scalar()
+        joined = per_customer.withColumn("hoy", hoy)
     return joined.withColumn("recencia_dias", F.datediff("hoy", "ultima_compra"))
 
 

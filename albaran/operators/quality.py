@@ -45,27 +45,26 @@ def build_checks(
     """One row per invariant: chequeo, esperado (0), obtenido, ok."""
     spark = fact.sparkSession
     # from the first sheet's first day to the last sheet's last day
-    span = sheets.agg(F.min("first_day").alias("_d0"), F.max_by("last_day", "first_day").alias("_d1"))
-    line_counts = fact.crossJoin(F.broadcast(span)).agg(
-        F.count_if((F.col("fecha") < F.col("_d0")) | (F.col("fecha") > F.col("_d1"))).alias("fuera_de_rango"),
+    d0 = sheets.agg(F.min("first_day")).scalar()
+    d1 = sheets.agg(F.max_by("last_day", "first_day")).scalar()
+    line_counts = fact.agg(
+        F.count_if((F.col("fecha") < d0) | (F.col("fecha") > d1)).alias("fuera_de_rango"),
         F.count_if(F.col("importe").isNull()).alias("importes_nulos"),
         F.count_if(F.col("computa_ingreso") & (F.col("precio_unitario") <= 0)).alias("precio_no_positivo"),
     )
-    ri = (
-        _missing(fact.select("sku"), "sku", products, "sku").agg(F.count(F.lit(1)).alias("ri_producto"))
-        .crossJoin(_missing(fact.select("cliente_id"), "cliente_id", customers, "cliente_id").agg(F.count(F.lit(1)).alias("ri_cliente")))
-        .crossJoin(_missing(fact.select("fecha"), "fecha", calendar, "fecha").agg(F.count(F.lit(1)).alias("ri_fecha")))
-    )
-    dup = customers.agg((F.count(F.lit(1)) - F.count_distinct("cliente_id")).alias("clientes_duplicados"))
-    overlap = overlap_check(fact, sheets, raw)
-    wide = line_counts.crossJoin(ri).crossJoin(dup).crossJoin(overlap)
-    names = [
-        "fuera_de_rango", "importes_nulos", "ri_producto", "ri_cliente", "ri_fecha",
-        "clientes_duplicados", "solape", "precio_no_positivo",
-    ]
-    stacked = wide.select(
+    values = {
+        "fuera_de_rango": line_counts.select("fuera_de_rango").scalar(),
+        "importes_nulos": line_counts.select("importes_nulos").scalar(),
+        "ri_producto": _missing(fact.select("sku"), "sku", products, "sku").agg(F.count(F.lit(1))).scalar(),
+        "ri_cliente": _missing(fact.select("cliente_id"), "cliente_id", customers, "cliente_id").agg(F.count(F.lit(1))).scalar(),
+        "ri_fecha": _missing(fact.select("fecha"), "fecha", calendar, "fecha").agg(F.count(F.lit(1))).scalar(),
+        "clientes_duplicados": customers.agg(F.count(F.lit(1)) - F.count_distinct("cliente_id")).scalar(),
+        "solape": overlap_check(fact, sheets, raw).scalar(),
+        "precio_no_positivo": line_counts.select("precio_no_positivo").scalar(),
+    }
+    stacked = fact.sparkSession.range(1).select(
         F.explode(
-            F.array(*[F.struct(F.lit(n).alias("chequeo"), F.col(n).cast("bigint").alias("obtenido")) for n in names])
+            F.array(*[F.struct(F.lit(n).alias("chequeo"), v.cast("bigint").alias("obtenido")) for n, v in values.items()])
         ).alias("c")
     )
     return stacked.select(
@@ -87,7 +86,7 @@ def overlap_check(fact: DataFrame, sheets: DataFrame, raw: DataFrame) -> DataFra
     )
     in_fact = fact.join(
         F.broadcast(b), F.col("fecha").between(F.col("frontera"), F.col("last_day")), "inner"
-    ).agg(F.count(F.lit(1)).alias("_a"))
+    ).agg(F.count(F.lit(1)))
     newer = (
         raw.join(
             F.broadcast(b),
@@ -96,9 +95,9 @@ def overlap_check(fact: DataFrame, sheets: DataFrame, raw: DataFrame) -> DataFra
         )
         .select("frontera", *LINE_COLUMNS)
         .distinct()
-        .agg(F.count(F.lit(1)).alias("_b"))
+        .agg(F.count(F.lit(1)))
     )
-    return in_fact.crossJoin(newer).select((F.col("_a") - F.col("_b")).alias("solape"))
+    return fact.sparkSession.range(1).select((in_fact.scalar() - newer.scalar()).alias("solape"))
 
 
 def raise_on_failures(checks: DataFrame) -> None:
@@ -204,8 +203,6 @@ TRACE_STAGES = [
 def cleaning_trace(raw: DataFrame, trimmed: DataFrame, fact: DataFrame) -> DataFrame:
     """Row counts at each of the eight cleaning stages."""
     spark = fact.sparkSession
-    c1 = raw.agg(F.count(F.lit(1)).alias("s1"))
-    c2 = trimmed.agg(F.count(F.lit(1)).alias("s2"))
     c3 = fact.agg(
         F.count(F.lit(1)).alias("s3"),
         F.count_if(F.col("computa_ingreso") & (F.col("naturaleza") == "venta")).alias("s4"),
@@ -214,7 +211,9 @@ def cleaning_trace(raw: DataFrame, trimmed: DataFrame, fact: DataFrame) -> DataF
         F.count_if(~F.col("tipo_linea").isin("producto", "envio")).alias("s7"),
         F.count_if(F.col("cliente_id") == -1).alias("s8"),
     )
-    wide = c1.crossJoin(c2).crossJoin(c3)
+    wide = c3.withColumn("s1", raw.agg(F.count(F.lit(1))).scalar()).withColumn(
+        "s2", trimmed.agg(F.count(F.lit(1))).scalar()
+    )
     rows = F.array(
         *[
             F.struct(

@@ -83,9 +83,10 @@ def customer_spend_stats(rfm: DataFrame) -> DataFrame:
 
 def abc_class_summary(products: DataFrame) -> DataFrame:
     """Products and revenue per ABC class per selection, every class shown."""
-    present = products.select("filter_id").distinct()
-    classes = present.crossJoin(
-        products.sparkSession.createDataFrame([(c,) for c in ABC_CLASSES], "clase_abc string")
+    classes = (
+        products.select("filter_id")
+        .distinct()
+        .select("filter_id", F.explode(F.array(*[F.lit(c) for c in ABC_CLASSES])).alias("clase_abc"))
     )
     agg = products.groupBy("filter_id", "clase_abc").agg(
         F.count(F.lit(1)).alias("_skus"), F.sum("facturacion").alias("_fact")
@@ -353,10 +354,10 @@ def rfm_segment_report(rfm: DataFrame) -> DataFrame:
 def cohort_retention_wide(cohorts: DataFrame, desde: str | None = None, hasta: str | None = None) -> DataFrame:
     """Cohorts side by side with size and retention after 1, 2, 3, 6 and 12
     months; by default the first cohort and the ten months after it."""
-    first = cohorts.agg(F.min("cohorte").alias("_c0"))
-    lo = F.lit(desde) if desde else C.year_month(F.col("_c0"))
-    hi = F.lit(hasta) if hasta else C.year_month(F.add_months(F.col("_c0"), 10))
-    bounded = cohorts.crossJoin(first).where(F.col("etiqueta_cohorte").between(lo, hi))
+    first = cohorts.agg(F.min("cohorte")).scalar()
+    lo = F.lit(desde) if desde else C.year_month(first)
+    hi = F.lit(hasta) if hasta else C.year_month(F.add_months(first, 10))
+    bounded = cohorts.where(F.col("etiqueta_cohorte").between(lo, hi))
     pick = lambda i: F.max(F.when(F.col("mes_indice") == i, F.col("retencion_pct"))).alias(f"mes_{i}")
     return bounded.groupBy(F.col("etiqueta_cohorte").alias("cohorte")).agg(
         F.max(F.when(F.col("mes_indice") == 0, F.col("clientes"))).alias("clientes"),

@@ -93,8 +93,8 @@ def _overlap_trim_by_join(raw: DataFrame, sheets: DataFrame) -> DataFrame:
         F.col("source_sheet").alias("_sheet"),
         F.col("frontera").cast("timestamp_ntz").alias("_frontera"),
     )
-    first = bounds.agg(F.min("_frontera").alias("_first_frontera"))
-    joined = raw.join(bounds, raw["source_sheet"] == bounds["_sheet"], "left").crossJoin(F.broadcast(first))
+    first = bounds.agg(F.min("_frontera")).scalar()
+    joined = raw.join(bounds, raw["source_sheet"] == bounds["_sheet"], "left").withColumn("_first_frontera", first)
     ts = F.col("InvoiceDate")
     keep = (
         F.when(F.col("source_sheet").isNull(), F.coalesce(ts < F.col("_first_frontera"), F.lit(False)))
