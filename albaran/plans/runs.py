@@ -33,16 +33,19 @@ def ingest(spark: SparkSession, source: str, target: str, force: bool = False, f
 
 
 def ingest_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the raw layer of the input sheets to a new folder and read it back."""
     target = scratch_path(spark, "raw")
     return ingest(spark, f"{folder.rstrip('/')}/invoice_lines.parquet", target)
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the whole warehouse into a new folder; returns rows per table."""
     root = scratch_path(spark, "warehouse")
     return WH.build_warehouse(load_inputs(spark, folder), root)
 
 
 def publish_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, then publish to a new serving copy; returns the reconciliation."""
     root = scratch_path(spark, "warehouse")
     WH.build_warehouse(load_inputs(spark, folder), root)
     return PB.publish(spark, root, scratch_path(spark, "serving"))
@@ -86,6 +89,7 @@ def append_incoming(spark: SparkSession, incoming: DataFrame, root: str, run_id:
 
 
 def validate_incoming_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, then validate and append the offered rows; returns their flags."""
     inputs = load_inputs(spark, folder)
     root = scratch_path(spark, "warehouse")
     WH.build_warehouse(inputs, root, checks=False)
@@ -181,6 +185,7 @@ def refresh_dashboard(
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, then store every dashboard view for every saved selection."""
     inputs = load_inputs(spark, folder)
     root = scratch_path(spark, "warehouse")
     WH.build_warehouse(inputs, root, checks=False)
