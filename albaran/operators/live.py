@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from albaran.functions import columns as C
 from albaran.operators import marts as M
-from albaran.operators import ranking
 
 from albaran.operators.marts import is_return, is_sale, known_customer, revenue, shipped
 

@@ -43,7 +43,6 @@ def build_checks(
     raw: DataFrame,
 ) -> DataFrame:
     """One row per invariant: chequeo, esperado (0), obtenido, ok."""
-    spark = fact.sparkSession
     # from the first sheet's first day to the last sheet's last day
     d0 = sheets.agg(F.min("first_day")).scalar()
     d1 = sheets.agg(F.max_by("last_day", "first_day")).scalar()
@@ -123,7 +122,6 @@ def row_constraint_violations(
 ) -> DataFrame:
     """Rows breaking at least one published row, key or reference rule, per
     star table."""
-    spark = fact.sparkSession
     cal_bad = calendar.agg(
         F.count_if(
             _not_true(F.col("mes").between(1, 12))
@@ -202,7 +200,6 @@ TRACE_STAGES = [
 
 def cleaning_trace(raw: DataFrame, trimmed: DataFrame, fact: DataFrame) -> DataFrame:
     """Row counts at each of the eight cleaning stages."""
-    spark = fact.sparkSession
     c3 = fact.agg(
         F.count(F.lit(1)).alias("s3"),
         F.count_if(F.col("computa_ingreso") & (F.col("naturaleza") == "venta")).alias("s4"),

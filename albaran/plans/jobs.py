@@ -17,7 +17,6 @@ from albaran.operators import marts as M
 from albaran.operators import profile as P
 from albaran.operators import quality as Q
 from albaran.operators import shapes as H
-from albaran.operators import staging as S
 from albaran.plans.layers import Layers
 from albaran.sources.tables import load_inputs
 
