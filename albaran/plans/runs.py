@@ -44,6 +44,13 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return WH.build_warehouse(load_inputs(spark, folder), root)
 
 
+def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, then list every stored table with its rows and bytes."""
+    root = scratch_path(spark, "warehouse")
+    WH.build_warehouse(load_inputs(spark, folder), root, checks=False)
+    return WH.table_inventory(spark, root)
+
+
 def publish_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Build, then publish to a new serving copy; returns the reconciliation."""
     root = scratch_path(spark, "warehouse")

@@ -14,6 +14,7 @@ stops the build and names every failure.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
@@ -280,3 +281,37 @@ def table_report(spark: SparkSession, root: str, threads: int = 4) -> DataFrame:
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
         rows = list(pool.map(count, names))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+INVENTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("capa", T.StringType()),
+        T.StructField("tabla", T.StringType()),
+        T.StructField("filas", T.LongType()),
+        T.StructField("bytes", T.LongType()),
+    ]
+)
+
+
+def table_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and stored size of every table of a built warehouse, by layer.
+
+    Row counts come from Parquet metadata; sizes from a listing of the data
+    files (the ``binaryFile`` source without reading their content).
+    """
+    counts = table_report(spark, root)
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(root)
+        .select("path", "length")
+    )
+    prefix = "^.*?" + re.escape(root.rstrip("/").split("/")[-1]) + "/"
+    parts = F.split(F.regexp_replace("path", prefix, ""), "/")
+    sizes = files.select(
+        parts.getItem(0).alias("capa"), parts.getItem(1).alias("tabla"), F.col("length")
+    ).groupBy("capa", "tabla").agg(F.sum("length").alias("bytes"))
+    return counts.join(sizes, ["capa", "tabla"], "left").select(
+        "capa", "tabla", "filas", F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes")
+    )

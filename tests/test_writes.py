@@ -201,3 +201,11 @@ def test_failed_check_stops_the_build(spark, tmp_root):
     assert [name for name, _, _ in err.value.failures] == ["ri_fecha"]
     report = WH.build_warehouse(inputs, f"{tmp_root}/failing", basket_min_juntas=1, checks=False)
     assert {r["tabla"]: r["filas"] for r in report.collect()}["line_fact"] == 3
+
+
+def test_table_inventory(spark, built):
+    _, root, report = built
+    inventory = {r["tabla"]: r for r in WH.table_inventory(spark, root).collect()}
+    counts = {r["tabla"]: r["filas"] for r in report.collect()}
+    assert {k: v["filas"] for k, v in inventory.items()} == counts
+    assert all(v["bytes"] > 0 for v in inventory.values())
