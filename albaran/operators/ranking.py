@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from albaran.session import checkpoint_root, shuffle_partitions
+from albaran.session import checkpoint_root
 
 _PID = "_rk_pid"
 _SEQ = "_rk_seq"
@@ -55,11 +55,14 @@ def rank_rows(
     group = list(group or [])
     spark = df.sparkSession
     checkpoint_root(spark)
-    parts = partitions or shuffle_partitions(spark)
     sort_cols = [F.col(g).asc_nulls_first() for g in group] + [_sort_column(c, d) for c, d in order]
+    # Without an explicit count the range exchange uses the session's shuffle
+    # partitions and adaptive execution may merge small ones; partition ids are
+    # taken after the exchange, so they describe the final layout either way.
+    ranged = df.repartitionByRange(partitions, *sort_cols) if partitions else df.repartitionByRange(*sort_cols)
 
     laid_out = (
-        df.repartitionByRange(parts, *sort_cols)
+        ranged
         .sortWithinPartitions(*sort_cols)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_SEQ, F.monotonically_increasing_id())
