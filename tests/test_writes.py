@@ -61,6 +61,10 @@ def test_publication_all_or_nothing(spark, built, tmp_root):
     fact = PB.read_published(spark, serving, "line_fact")
     assert dict(fact.dtypes)["importe"] == "decimal(14,2)" and dict(fact.dtypes)["precio_unitario"] == "decimal(12,3)"
     assert fact.select("linea_id").distinct().count() == fact.count()
+    cat = spark.read.parquet(f"{serving}/versions/{first}/_catalogue")
+    types = {(r["tabla"], r["columna"]): r["tipo"] for r in cat.collect()}
+    assert types[("line_fact", "importe")] == "NUMERIC(14,2)" and types[("line_fact", "linea_id")] == "BIGINT"
+    assert {t for t, _ in types} == {r["tabla"] for r in result.collect()}
     with pytest.raises(PB.PublicationError):
         PB.publish(spark, root, serving, tolerance=-1.0)
     assert PB.current_version(spark, serving) == first
