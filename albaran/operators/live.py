@@ -27,6 +27,23 @@ from albaran.operators.marts import is_return, is_sale, known_customer, revenue,
 MONTH_PARTITION = "mes_particion"
 
 
+def selection(
+    spark,
+    desde,
+    hasta,
+    paises: list[str] | None = None,
+    regiones: list[str] | None = None,
+    filter_id: int = 0,
+    etiqueta: str = "",
+) -> DataFrame:
+    """A one-row selection table from parameters (inclusive date window,
+    optional countries, optional regions), for ad-hoc dashboard queries with
+    the same views as saved selections."""
+    from albaran.sources.tables import VIEW_FILTERS_SCHEMA
+
+    return spark.createDataFrame([(filter_id, etiqueta, desde, hasta, paises, regiones)], VIEW_FILTERS_SCHEMA)
+
+
 def _nonempty(arr: Column) -> Column:
     return arr.isNotNull() & (F.size(arr) > 0)
 

@@ -123,3 +123,20 @@ def test_csv_export_has_no_header(spark, tmp_root):
     write_csv_without_header(f.select("factura", "fecha"), path)
     lines = sorted(r["value"] for r in spark.read.text(path).collect())
     assert lines == ["1,2023-01-10", "2,2023-01-10"]
+
+
+def test_ad_hoc_selection(spark):
+    f = fact(
+        spark,
+        [
+            dict(factura="1", fecha=dt.date(2023, 1, 31), pais="France", importe=Decimal("10.00")),
+            dict(factura="2", fecha=dt.date(2023, 2, 1), pais="Japan", importe=Decimal("30.00")),
+        ],
+    )
+    countries = spark.createDataFrame(
+        [("France", "Resto de Europa", False), ("Japan", "Asia-Pacifico", False)],
+        "pais string, region string, es_mercado_local boolean",
+    )
+    sel = LV.selection(spark, dt.date(2023, 1, 1), dt.date(2023, 3, 31), regiones=["Asia-Pacifico"])
+    (row,) = LV.live_kpis(LV.window_lines(f, sel, countries), sel).collect()
+    assert row["facturacion"] == Decimal("30.00") and row["paises"] == 1
