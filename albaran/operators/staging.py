@@ -155,14 +155,25 @@ STAGING_COLUMNS = [
 ]
 
 
-def attach_description(labelled: DataFrame, canonical: DataFrame) -> DataFrame:
+#: Name tables up to this many codes are broadcast to the tasks (about 100
+#: bytes per code); a larger catalogue is joined by a shuffle instead.
+BROADCAST_NAME_ROWS = 2_000_000
+
+
+def attach_description(
+    labelled: DataFrame, canonical: DataFrame, broadcast_rows: int = BROADCAST_NAME_ROWS
+) -> DataFrame:
     """Add the canonical name of each line's stock code, 'SIN DESCRIPCION' when
     the code has none.
 
-    The name table has one row per stock code; adaptive execution broadcasts it
-    when its measured size is small and otherwise splits skewed codes.
+    The name table has one row per stock code.  Its size is checked first: up
+    to ``broadcast_rows`` codes it is broadcast, so the lines are never
+    shuffled for the lookup; beyond that the join is left to Spark (sort-merge
+    with adaptive splitting of skewed codes).
     """
     names = canonical.select(F.col("StockCode").alias("sku"), "descripcion")
+    if names.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        names = F.broadcast(names)
     joined = labelled.join(names, "sku", "left")
     return joined.select(
         *[

@@ -211,3 +211,12 @@ def test_calendar_is_continuous(spark):
         "Viernes", 5, "Diciembre", True,
     )
     assert cal[1]["es_fin_semana"] is True and cal[1]["nombre_dia"] == "Sabado"
+
+
+def test_name_lookup_same_with_and_without_broadcast(spark):
+    rows = raw(spark, [dict(StockCode="A", Description="mug"), dict(StockCode="B", Description="check")])
+    lines = S.exact_dedupe(rows)
+    canon = S.canonical_description(lines)
+    broadcast = sorted(S.attach_description(S.labelled_lines(lines), canon).collect())
+    shuffled = sorted(S.attach_description(S.labelled_lines(lines), canon, broadcast_rows=0).collect())
+    assert broadcast == shuffled and {r["descripcion"] for r in broadcast} == {"MUG", "SIN DESCRIPCION"}
