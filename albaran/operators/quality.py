@@ -27,11 +27,17 @@ class BuildCheckError(RuntimeError):
         super().__init__(f"build checks failed: {detail}")
 
 
-def _missing(df: DataFrame, key: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` has no equal in ``dim`` (null never
-    matches)."""
+def _missing_rows(df: DataFrame, key: str, dim: DataFrame, dim_key: str):
+    """Number of rows of ``df`` whose ``key`` has no equal in ``dim`` (null
+    never matches), as a scalar column.
+
+    Rows are counted per key first, so the anti join sees one row per
+    distinct key instead of every line.
+    """
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     keys = dim.select(F.col(dim_key).alias(key)).distinct()
-    return df.join(keys, key, "left_anti")
+    missing = per_key.join(keys, per_key[key] == keys[key], "left_anti")
+    return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0))).scalar()
 
 
 def build_checks(
@@ -54,9 +60,9 @@ def build_checks(
     values = {
         "fuera_de_rango": line_counts.select("fuera_de_rango").scalar(),
         "importes_nulos": line_counts.select("importes_nulos").scalar(),
-        "ri_producto": _missing(fact.select("sku"), "sku", products, "sku").agg(F.count(F.lit(1))).scalar(),
-        "ri_cliente": _missing(fact.select("cliente_id"), "cliente_id", customers, "cliente_id").agg(F.count(F.lit(1))).scalar(),
-        "ri_fecha": _missing(fact.select("fecha"), "fecha", calendar, "fecha").agg(F.count(F.lit(1))).scalar(),
+        "ri_producto": _missing_rows(fact, "sku", products, "sku"),
+        "ri_cliente": _missing_rows(fact, "cliente_id", customers, "cliente_id"),
+        "ri_fecha": _missing_rows(fact, "fecha", calendar, "fecha"),
         "clientes_duplicados": customers.agg(F.count(F.lit(1)) - F.count_distinct("cliente_id")).scalar(),
         "solape": overlap_check(fact, sheets, raw).scalar(),
         "precio_no_positivo": line_counts.select("precio_no_positivo").scalar(),
