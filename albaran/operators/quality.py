@@ -165,27 +165,36 @@ def row_constraint_violations(
         ).alias("n")
     ).select(F.lit("invoice_header_fact").alias("tabla"), "n")
 
+    # Row rules and the small dimensions (products, calendar, countries) are
+    # checked per line; lines are then counted per (invoice, customer) so the
+    # two large references are checked on that reduced table.  A missing
+    # invoice or customer makes every line of its group invalid.
     lf = fact.select("factura", "sku", "cliente_id", "fecha", "fecha_hora", "hora", "pais", "tipo_linea", "naturaleza")
     lf = flag_ref(lf, "sku", products, "sku", "_s")
-    lf = flag_ref(lf, "cliente_id", customers, "cliente_id", "_c")
     lf = flag_ref(lf, "fecha", calendar, "fecha", "_f")
     lf = flag_ref(lf, "pais", countries, "pais", "_p")
-    lf = flag_ref(lf, "factura", invoices, "factura", "_i")
-    line_bad = lf.agg(
-        F.count_if(
-            F.col("hora").isNull()
-            | _not_true(F.col("hora").between(0, 23))
-            | F.col("fecha").isNull()
-            | _not_true(F.col("fecha") == F.to_date("fecha_hora"))
-            | _not_true(F.col("tipo_linea").isin(LINE_TYPES))
-            | _not_true(F.col("naturaleza").isin(NATURES))
-            | _not_true((F.col("naturaleza") != "devolucion") | F.col("factura").startswith("C"))
-            | (F.col("sku").isNotNull() & F.col("_s").isNull())
-            | (F.col("cliente_id").isNotNull() & F.col("_c").isNull())
-            | (F.col("fecha").isNotNull() & F.col("_f").isNull())
-            | (F.col("pais").isNotNull() & F.col("_p").isNull())
-            | (F.col("factura").isNotNull() & F.col("_i").isNull())
-        ).alias("n")
+    local_bad = (
+        F.col("hora").isNull()
+        | _not_true(F.col("hora").between(0, 23))
+        | F.col("fecha").isNull()
+        | _not_true(F.col("fecha") == F.to_date("fecha_hora"))
+        | _not_true(F.col("tipo_linea").isin(LINE_TYPES))
+        | _not_true(F.col("naturaleza").isin(NATURES))
+        | _not_true((F.col("naturaleza") != "devolucion") | F.col("factura").startswith("C"))
+        | (F.col("sku").isNotNull() & F.col("_s").isNull())
+        | (F.col("fecha").isNotNull() & F.col("_f").isNull())
+        | (F.col("pais").isNotNull() & F.col("_p").isNull())
+    )
+    groups = lf.groupBy("factura", "cliente_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(local_bad).alias("_bad")
+    )
+    groups = flag_ref(groups, "cliente_id", customers, "cliente_id", "_c")
+    groups = flag_ref(groups, "factura", invoices, "factura", "_i")
+    missing_ref = (F.col("cliente_id").isNotNull() & F.col("_c").isNull()) | (
+        F.col("factura").isNotNull() & F.col("_i").isNull()
+    )
+    line_bad = groups.agg(
+        F.coalesce(F.sum(F.when(missing_ref, F.col("_rows")).otherwise(F.col("_bad"))), F.lit(0)).alias("n")
     ).select(F.lit("line_fact").alias("tabla"), "n")
     out = cal_bad.unionByName(cust_bad).unionByName(prod_bad).unionByName(inv_bad).unionByName(line_bad)
     return out.select("tabla", F.col("n").cast("bigint").alias("filas_invalidas"))

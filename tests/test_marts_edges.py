@@ -140,3 +140,29 @@ def test_ad_hoc_selection(spark):
     sel = LV.selection(spark, dt.date(2023, 1, 1), dt.date(2023, 3, 31), regiones=["Asia-Pacifico"])
     (row,) = LV.live_kpis(LV.window_lines(f, sel, countries), sel).collect()
     assert row["facturacion"] == Decimal("30.00") and row["paises"] == 1
+
+
+def test_row_constraints_count_lines_with_missing_references(spark):
+    from albaran.operators import quality as Q
+    from albaran.operators import star
+
+    f = fact(
+        spark,
+        [
+            dict(factura="1", cliente_id=5, importe=Decimal("1.00")),
+            dict(factura="1", cliente_id=5, sku="B", importe=Decimal("2.00")),
+            dict(factura="2", cliente_id=6, importe=Decimal("3.00")),   # customer 6 missing
+            dict(factura="3", cliente_id=5, hora=10, naturaleza="devolucion"),  # return without C
+        ],
+    )
+    invoices = star.invoice_header_fact(f).where("factura <> '1'")   # invoice 1 missing
+    calendar = spark.createDataFrame([(dt.date(2023, 1, 10), 2023, 1, 1, 0)], "fecha date, anio int, mes int, trimestre int, dia_semana int")
+    customers = spark.createDataFrame(
+        [(5, "France", None, None, None, True), (-1, "Desconocido", None, None, None, False)],
+        "cliente_id bigint, pais string, primera_compra date, ultima_compra date, dias_de_vida int, identificado boolean",
+    )
+    products = spark.createDataFrame([("A", "producto", None)], "sku string, tipo_linea string, precio_mediano decimal(10,2)")
+    countries = spark.createDataFrame([("United Kingdom",)], "pais string")
+    out = {r["tabla"]: r["filas_invalidas"] for r in Q.row_constraint_violations(calendar, customers, products, countries, f, invoices).collect()}
+    # invoice 1 (2 lines) missing, customer 6 (1 line) missing, return without C (1 line)
+    assert out["line_fact"] == 4
