@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session options that matter for correctness (time zone, ANSI arithmetic) and
 #: for scale (adaptive execution re-plans joins and coalesces / splits skewed
@@ -43,9 +43,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Taken from the session: ``spark.checkpoint.dir`` (or the directory already
     set on the SparkContext).  When the session names none, a ``_checkpoints``
-    folder under the session's warehouse location (``spark.sql.warehouse.dir``,
-    the shared location of managed tables) is used.  Never a machine-local
-    temporary folder: checkpoints must survive the loss of an executor.
+    folder beside the managed tables (``spark.sql.warehouse.dir``) is used, which
+    every executor of a cluster can reach: checkpoints must survive the loss of
+    an executor.
     """
     sc = spark.sparkContext
     location = sc.getCheckpointDir()
@@ -58,6 +58,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return location.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and kept in the shared checkpoint
+    folder, so that neither a lost executor nor a second reader repeats the work."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/albaran-{purpose}-{uuid.uuid4().hex[:12]}"
