@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from albaran.llm.text import SPACES, documents, filled, word_count
+from albaran.llm.text import SPACES, WORD, documents, filled, word_count
 from albaran.session import checkpointed
 
 #: Weights of the sources in code point order, repeating; null source last.
@@ -195,9 +195,8 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     plan = mix(docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), "source", word_count("text").alias("size")), **options)
     takes = plan.select("row", "size", "passes", "cut", F.posexplode("shards").alias("take", "shard"))
     short = (F.col("take") == F.col("passes")) & (F.col("cut") < F.col("size"))
-    first = F.expr(
-        rf"regexp_extract(row.text, concat(r'^(?:{SPACES}*+[^\x20\x09-\x0D]++){{', cut, '}}'), 0)"
-    )
+    spaced_words = F.regexp_extract_all(filled("row.text"), F.lit(f"{SPACES}*{WORD}"), F.lit(0))
+    first = F.array_join(F.slice(spaced_words, F.lit(1), F.col("cut").cast("int")), "")
     text = F.when(short, first).otherwise(F.col("row.text"))
     columns = {c: F.col("row").getField(c) for c in docs.columns} | {"text": text}
     if "n_chars" in docs.columns:
