@@ -29,6 +29,8 @@ BUCKETS = 1 << 18
 TRAINING_ROWS = 4000
 #: N-grams that get a vector: those whose presence tells most about the label.
 FEATURES = 3000
+#: Chi-squared from which an association is no accident among 100,000 n-grams.
+SIGNIFICANT = 20
 
 
 def subwords(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,14 +64,15 @@ def _informative(doc: np.ndarray, bucket: np.ndarray, toxic: np.ndarray) -> np.n
     expected = held * positive / rows
     variance = expected * (1 - positive / rows) * (1 - held / rows)
     chi = np.where(held >= 3, (hits - expected) ** 2 / np.maximum(variance, 1e-9), 0)
-    return np.sort(np.argsort(-chi, kind="stable")[:FEATURES])
+    best = np.argsort(-chi, kind="stable")[:FEATURES]
+    return np.sort(best[chi[best] >= SIGNIFICANT])
 
 
 def train(texts: list[str], toxic: np.ndarray, size: int = 8, epochs: int = 60, seed: int = 3) -> Model:
     """Fit vectors and layer by Adam on the mean log loss.
 
-    Only the ``FEATURES`` n-grams most associated with the label, by chi-squared
-    over the documents that hold them, get vectors; the rest add nothing.
+    Only the n-grams most associated with the label, by chi-squared over the
+    documents that hold them, get vectors; the rest add nothing.
     Without both labels the model gives the (smoothed) share of toxic texts.
     """
     toxic = np.asarray(toxic, float)
