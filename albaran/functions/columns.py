@@ -66,19 +66,20 @@ def exact_amount(quantity: Column, price: Column) -> Column:
 
 
 def exact_ratio(num: Column, den: Column, scale: int | None, factor: int = 1) -> Column:
-    """``factor * num / den`` computed on decimals, rounded half away from zero
-    to ``scale`` decimals (unrounded when ``scale`` is None), as a double.
+    """``factor * num / den`` as a double, rounded half away from zero to
+    ``scale`` decimals, or unrounded when ``scale`` is None.
 
-    A zero or null denominator gives null instead of raising.
+    Rounding is exact: twice the scaled quotient is taken by whole-number
+    division, so no digit is lost before the half is decided.  A zero or null
+    denominator gives null instead of raising.
     """
-    n = num.cast(WORK)
-    if factor != 1:
-        n = n * F.lit(factor).cast("decimal(10,0)")
-    d = den.cast(WORK)
-    q = F.when(d != 0, n / d)
-    if scale is not None:
-        q = F.round(q, scale)
-    return q.cast("double")
+    n, d = num.cast(WORK), den.cast(WORK)
+    if scale is None:
+        return F.when(d != 0, F.lit(float(factor)) * n.cast("double") / d.cast("double"))
+    steps = F.lit(2 * factor * 10**scale).cast("decimal(10,0)")
+    twice = F.call_function("div", F.abs(n) * steps, F.nullif(F.abs(d), F.lit(0).cast(WORK)))
+    whole = F.call_function("div", twice + 1, F.lit(2)).cast("double")
+    return F.signum(n).cast("double") * F.signum(d).cast("double") * whole / F.lit(float(10**scale)) + F.lit(0.0)
 
 
 def exact_mean(total: Column, count: Column, scale: int | None) -> Column:

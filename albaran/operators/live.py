@@ -75,56 +75,26 @@ def filter_countries(view_filters: DataFrame, countries: DataFrame) -> DataFrame
     )
 
 
-def selection_months(view_filters: DataFrame, resolved: DataFrame) -> DataFrame:
-    """One row per (selection, month it covers) with its window and country
-    restriction; a few rows per saved selection."""
-    windows = view_filters.select("filter_id", "desde", "hasta").join(resolved, "filter_id", "inner")
-    return windows.select(
-        "filter_id",
-        "desde",
-        "hasta",
-        "todos",
-        "paises",
-        F.explode(
-            F.when(
-                F.col("desde") <= F.col("hasta"),
-                F.sequence(C.month_start(F.col("desde")), C.month_start(F.col("hasta")), F.expr("INTERVAL 1 MONTH")),
-            ).otherwise(F.array().cast("array<date>"))
-        ).alias("_mes"),
-    )
-
-
-#: Above this many saved selections, lines are matched by a join instead of a
-#: literal list of selections evaluated on each line.
-MAX_LITERAL_SELECTIONS = 256
 #: Column holding the ids of the selections a tagged line belongs to.
 SELECTIONS = "filtros"
 
 
-def _selection_specs(view_filters: DataFrame, countries: DataFrame):
-    """The resolved selections as driver-side rows when there are few enough
-    to be written into an expression (the saved selections are a short
-    configuration list), else None."""
-    resolved = filter_countries(view_filters, countries).join(
-        view_filters.select("filter_id", "desde", "hasta"), "filter_id", "inner"
-    )
-    rows = resolved.limit(MAX_LITERAL_SELECTIONS + 1).collect()
-    return None if len(rows) > MAX_LITERAL_SELECTIONS else rows
+def _selection_specs(view_filters: DataFrame, countries: DataFrame) -> list:
+    """The saved selections, a configuration list, as rows with their countries."""
+    resolved = filter_countries(view_filters, countries)
+    return resolved.join(view_filters.select("filter_id", "desde", "hasta"), "filter_id", "inner").collect()
 
 
-def tag_selections(fact: DataFrame, view_filters: DataFrame, countries: DataFrame) -> DataFrame | None:
+def tag_selections(fact: DataFrame, view_filters: DataFrame, countries: DataFrame) -> DataFrame:
     """Fact rows that belong to at least one saved selection, each once, with
     the array of those selections' ids (``filtros``).
 
     The selections are evaluated on each line as a literal list (no join, no
     shuffle), the overall date span becomes a filter Spark pushes to the scan
     (and to the month partitions of a stored fact), and the result is never
-    larger than the fact, however many selections overlap.  Returns None when
-    there are too many selections for a literal list.
+    larger than the fact, however many selections overlap.
     """
     specs = _selection_specs(view_filters, countries)
-    if specs is None:
-        return None
     if not specs:
         return fact.where(F.lit(False)).withColumn(SELECTIONS, F.array().cast("array<bigint>"))
     literal = F.array(
@@ -167,26 +137,8 @@ def window_lines(fact: DataFrame, view_filters: DataFrame, countries: DataFrame)
 
     A line belongs to a selection when ``desde <= fecha <= hasta`` and, unless
     the selection covers all countries, its country is one of the chosen ones.
-    With a short list of saved selections the lines are tagged by a literal
-    list (``tag_selections``); otherwise the fact is joined on its month with
-    the (selection, month) rows and the window and country list are checked on
-    the matched pairs.
     """
-    tagged = tag_selections(fact, view_filters, countries)
-    if tagged is not None:
-        return explode_selections(tagged)
-    resolved = filter_countries(view_filters, countries)
-    keys = selection_months(view_filters, resolved)
-    month = F.col(MONTH_PARTITION) if MONTH_PARTITION in fact.columns else C.month_start(F.col("fecha"))
-    lines = fact.withColumn("_mes", month)
-    matched = lines.join(
-        keys,
-        (lines["_mes"] == keys["_mes"])
-        & lines["fecha"].between(keys["desde"], keys["hasta"])
-        & (keys["todos"] | F.array_contains(keys["paises"], lines["pais"])),
-        "inner",
-    )
-    return matched.select(keys["filter_id"], *[lines[c] for c in fact.columns if c != MONTH_PARTITION])
+    return explode_selections(tag_selections(fact, view_filters, countries))
 
 
 def live_kpis(lines: DataFrame, view_filters: DataFrame) -> DataFrame:

@@ -277,10 +277,12 @@ def cohort_counts(sales: DataFrame, group: list[str] | None = None) -> DataFrame
     customer's cohort is the month of its first purchase.
 
     Customers are reduced to distinct (customer, month) pairs before anything
-    else, so a heavy buyer weighs one row per active month.
+    else, so a heavy buyer weighs one row per active month.  Undated sales
+    belong to no month and are left out.
     """
     group = list(group or [])
-    active = sales.select(*group, "cliente_id", C.month_start(F.col("fecha")).alias("mes_activo")).distinct()
+    dated = sales.where(F.col("fecha").isNotNull())
+    active = dated.select(*group, "cliente_id", C.month_start(F.col("fecha")).alias("mes_activo")).distinct()
     first = active.groupBy(*group, "cliente_id").agg(F.min("mes_activo").alias("cohorte"))
     pairs = active.join(first, [*group, "cliente_id"], "inner").withColumn(
         "mes_indice",

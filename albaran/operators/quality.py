@@ -202,14 +202,14 @@ def row_constraint_violations(
 
 #: The eight ordered stages of the cleaning trace and what each one counts.
 TRACE_STAGES = [
-    (1, "Filas en el Excel original", "Lineas exportadas en todas las hojas, repeticiones incluidas"),
-    (2, "Tras eliminar el solape entre hojas", "Se descarta la copia de la hoja antigua en los dias que cubre la siguiente"),
-    (3, "Tras eliminar duplicados exactos", "Una fila por linea distinta; es la tabla de hechos de lineas"),
-    (4, "Lineas que computan como ingreso", "Ventas de producto o envio con precio valido"),
-    (5, "Lineas de devolucion", "Lineas de notas de credito (factura con prefijo C)"),
-    (6, "Bajas de inventario", "Cantidad negativa sin nota de credito"),
-    (7, "Ajustes, comisiones y vouchers", "Lineas que no son producto ni envio"),
-    (8, "Lineas sin cliente identificado", "Lineas sin numero de cliente"),
+    (1, "Filas en el Excel original", "Todo lo recibido, sin tocar"),
+    (2, "Tras eliminar el solape entre hojas", "Cada dia queda solo en la hoja mas reciente que lo cubre"),
+    (3, "Tras eliminar duplicados exactos", "Una fila por linea distinta"),
+    (4, "Lineas que computan como ingreso", "Base de todas las cifras de ventas"),
+    (5, "Lineas de devolucion", "Base de las cifras de devoluciones"),
+    (6, "Bajas de inventario", "Fuera de ventas y de devoluciones"),
+    (7, "Ajustes, comisiones y vouchers", "Cargos y abonos que no son mercancia"),
+    (8, "Lineas sin cliente identificado", "Cuentan en ventas, no en los analisis de clientes"),
 ]
 
 

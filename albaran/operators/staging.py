@@ -17,11 +17,6 @@ from pyspark.sql import functions as F
 from albaran.functions import columns as C
 from albaran.sources.tables import LINE_COLUMNS
 
-#: Above this many sheets the overlap rule is evaluated by a join instead of
-#: being written out as one literal predicate.
-MAX_LITERAL_SHEETS = 64
-
-
 def sheet_boundaries(sheets: DataFrame) -> DataFrame:
     """Every sheet except the last, with the first day of the next sheet.
 
@@ -42,12 +37,10 @@ def sheet_boundaries(sheets: DataFrame) -> DataFrame:
     )
 
 
-def literal_boundaries(sheets: DataFrame) -> list[tuple[str, object]] | None:
-    """The (sheet, boundary) pairs when the catalogue is small enough to be
-    written into the predicate, else None."""
-    rows = sheet_boundaries(sheets).select("source_sheet", "frontera").limit(MAX_LITERAL_SHEETS + 1).collect()
-    if len(rows) > MAX_LITERAL_SHEETS:
-        return None
+def literal_boundaries(sheets: DataFrame) -> list[tuple[str, object]]:
+    """The (sheet, boundary) pairs of the catalogue, one per exported sheet, to
+    be written into the predicate."""
+    rows = sheet_boundaries(sheets).select("source_sheet", "frontera").collect()
     return [(r["source_sheet"], r["frontera"]) for r in rows]
 
 
@@ -77,30 +70,10 @@ def overlap_keep_filter(sheet: Column, ts: Column, boundaries: list[tuple[str, o
 def overlap_trim(raw: DataFrame, sheets: DataFrame) -> DataFrame:
     """Drop the older sheet's copy of the days that the next sheet also covers.
 
-    With a normal catalogue (a few yearly sheets) the rule becomes one literal
-    predicate that Spark pushes into the Parquet scan; no join, no shuffle.
+    The catalogue of sheets becomes one literal predicate that Spark pushes
+    into the Parquet scan; no join, no shuffle.
     """
-    boundaries = literal_boundaries(sheets)
-    if boundaries is not None:
-        return raw.where(overlap_keep_filter(F.col("source_sheet"), F.col("InvoiceDate"), boundaries))
-    return _overlap_trim_by_join(raw, sheets)
-
-
-def _overlap_trim_by_join(raw: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Same rule for a catalogue too large for a literal predicate."""
-    bounds = sheet_boundaries(sheets).select(
-        F.col("source_sheet").alias("_sheet"),
-        F.col("frontera").cast("timestamp_ntz").alias("_frontera"),
-    )
-    first = bounds.agg(F.min("_frontera")).scalar()
-    joined = raw.join(bounds, raw["source_sheet"] == bounds["_sheet"], "left").withColumn("_first_frontera", first)
-    ts = F.col("InvoiceDate")
-    keep = (
-        F.when(F.col("source_sheet").isNull(), F.coalesce(ts < F.col("_first_frontera"), F.lit(False)))
-        .when(F.col("_sheet").isNull(), F.lit(True))
-        .otherwise(F.coalesce(ts < F.col("_frontera"), F.lit(False)))
-    )
-    return joined.where(keep).select(*raw.columns)
+    return raw.where(overlap_keep_filter(F.col("source_sheet"), F.col("InvoiceDate"), literal_boundaries(sheets)))
 
 
 def exact_dedupe(trimmed: DataFrame) -> DataFrame:
@@ -155,25 +128,14 @@ STAGING_COLUMNS = [
 ]
 
 
-#: Name tables up to this many codes are broadcast to the tasks (about 100
-#: bytes per code); a larger catalogue is joined by a shuffle instead.
-BROADCAST_NAME_ROWS = 2_000_000
-
-
-def attach_description(
-    labelled: DataFrame, canonical: DataFrame, broadcast_rows: int = BROADCAST_NAME_ROWS
-) -> DataFrame:
+def attach_description(labelled: DataFrame, canonical: DataFrame) -> DataFrame:
     """Add the canonical name of each line's stock code, 'SIN DESCRIPCION' when
     the code has none.
 
-    The name table has one row per stock code.  Its size is checked first: up
-    to ``broadcast_rows`` codes it is broadcast, so the lines are never
-    shuffled for the lookup; beyond that the join is left to Spark (sort-merge
-    with adaptive splitting of skewed codes).
+    The name table has one row per stock code.  Spark picks the join by its
+    measured size, and splits the codes that hold a large share of the lines.
     """
     names = canonical.select(F.col("StockCode").alias("sku"), "descripcion")
-    if names.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        names = F.broadcast(names)
     joined = labelled.join(names, "sku", "left")
     return joined.select(
         *[

@@ -28,12 +28,8 @@ class Dashboard:
         self.layers = read_layers(spark, root)
         self.view_filters = view_filters
         tagged = LV.tag_selections(self.layers.line_fact, view_filters, self.layers.countries)
-        if tagged is None:
-            slice_ = LV.window_lines(self.layers.line_fact, view_filters, self.layers.countries)
-        else:
-            slice_ = tagged
-        self._slice = slice_.persist(StorageLevel.MEMORY_AND_DISK) if cache else slice_
-        self.lines = self._slice if tagged is None else LV.explode_selections(self._slice)
+        self._slice = tagged.persist(StorageLevel.MEMORY_AND_DISK) if cache else tagged
+        self.lines = LV.explode_selections(self._slice)
         self.cached = cache
 
     def open(self) -> "Dashboard":

@@ -21,13 +21,13 @@ from albaran.sources.tables import Inputs
 class Layers:
     """Staging, dimensions and facts derived from the raw inputs.
 
-    The distinct lines feed every later table (names, staging, dimensions,
-    facts), so by default they are computed once and checkpointed to the
-    session's shared checkpoint folder; every consumer then reads the stored
-    copy instead of repeating the scan, overlap filter and dedupe shuffle.
+    Tables stay lazy, so that a query's filters and columns reach the scan and
+    Spark reuses the dedupe shuffle among the parts of one query.  With
+    ``materialize`` the distinct lines are computed once and checkpointed, for
+    callers that run many queries on one set of layers.
     """
 
-    def __init__(self, inputs: Inputs, materialize: bool = True):
+    def __init__(self, inputs: Inputs, materialize: bool = False):
         self.inputs = inputs
         self.materialize = materialize
 

@@ -89,9 +89,12 @@ def append_incoming(spark: SparkSession, incoming: DataFrame, root: str, run_id:
         F.lit(run_id).alias(APPENDED_RUN),
     )
     rows.write.mode("append").partitionBy(APPENDED_RUN).parquet(WH.table_path(root, "core", WH.APPENDED_LINES))
-    V.failed_rules(flagged).withColumn(APPENDED_RUN, F.lit(run_id)).write.mode("append").partitionBy(
-        APPENDED_RUN
-    ).parquet(WH.table_path(root, "core", "quarantine"))
+    rejected, known = V.failed_rules(flagged), WH.appended_lines(spark, root, WH.QUARANTINE)
+    if known is not None:
+        rejected = rejected.join(known.select("entrada_id").distinct(), "entrada_id", "left_anti")
+    rejected.withColumn(APPENDED_RUN, F.lit(run_id)).write.mode("append").partitionBy(APPENDED_RUN).parquet(
+        WH.table_path(root, "core", WH.QUARANTINE)
+    )
     return flagged.select("entrada_id", *V.FLAGS, "aceptada")
 
 
@@ -131,10 +134,7 @@ def refresh_dashboard(
     """
     layers = WH.read_layers(spark, root)
     tagged = LV.tag_selections(layers.line_fact, view_filters, layers.countries)
-    if tagged is None:
-        lines = WH.write_table(LV.window_lines(layers.line_fact, view_filters, layers.countries), f"{out}/_window_lines")
-    else:
-        lines = LV.explode_selections(WH.write_table(tagged, f"{out}/_selected_lines"))
+    lines = LV.explode_selections(WH.write_table(tagged, f"{out}/_selected_lines"))
 
     def task(name, build):
         return f"{out}/{name}", build, None

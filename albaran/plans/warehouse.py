@@ -86,10 +86,14 @@ class StoredLayers:
         return star.identified_sales(self.line_fact)
 
 
-def appended_lines(spark: SparkSession, root: str) -> DataFrame | None:
-    """Rows appended to the line fact after the build (with their entrada_id),
-    or None when nothing was appended yet."""
-    path = table_path(root, "core", APPENDED_LINES)
+#: Offered rows that broke a rule, with the rules they broke.
+QUARANTINE = "quarantine"
+
+
+def appended_lines(spark: SparkSession, root: str, table: str = APPENDED_LINES) -> DataFrame | None:
+    """Rows appended to the line fact (or another growing table) after the build,
+    with their entrada_id, or None when nothing was appended yet."""
+    path = table_path(root, "core", table)
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:

@@ -198,8 +198,6 @@ def start_line_stream(
     With ``available_now`` the query processes what has arrived and stops.
     """
     boundaries = S.literal_boundaries(sheets)
-    if boundaries is None:
-        raise ValueError("too many sheets for a streaming overlap rule")
     raw = spark.readStream.schema(RAW_SCHEMA).parquet(source)
     kept = raw.where(S.overlap_keep_condition(F.col("source_sheet"), F.col("InvoiceDate"), boundaries))
     distinct_lines = kept.select(*LINE_COLUMNS).dropDuplicates(LINE_COLUMNS)

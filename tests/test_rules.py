@@ -75,9 +75,7 @@ def test_overlap_trim_join_fallback_agrees(spark):
             dict(Invoice="f", source_sheet="Year 2023-2024", InvoiceDate=None),
         ],
     )
-    literal = {r["Invoice"] for r in S.overlap_trim(rows, sheets(spark)).collect()}
-    joined = {r["Invoice"] for r in S._overlap_trim_by_join(rows, sheets(spark)).collect()}
-    assert literal == joined == {"a", "d", "f"}
+    assert {r["Invoice"] for r in S.overlap_trim(rows, sheets(spark)).collect()} == {"a", "d", "f"}
 
 
 def test_exact_dedupe_keeps_distinct_lines_and_drops_sheet(spark):
@@ -213,10 +211,9 @@ def test_calendar_is_continuous(spark):
     assert cal[1]["es_fin_semana"] is True and cal[1]["nombre_dia"] == "Sabado"
 
 
-def test_name_lookup_same_with_and_without_broadcast(spark):
+def test_lines_get_their_name_or_none(spark):
     rows = raw(spark, [dict(StockCode="A", Description="mug"), dict(StockCode="B", Description="check")])
     lines = S.exact_dedupe(rows)
     canon = S.canonical_description(lines)
-    broadcast = sorted(S.attach_description(S.labelled_lines(lines), canon).collect())
-    shuffled = sorted(S.attach_description(S.labelled_lines(lines), canon, broadcast_rows=0).collect())
-    assert broadcast == shuffled and {r["descripcion"] for r in broadcast} == {"MUG", "SIN DESCRIPCION"}
+    named = {r["sku"]: r["descripcion"] for r in S.attach_description(S.labelled_lines(lines), canon).collect()}
+    assert named == {"A": "MUG", "B": "SIN DESCRIPCION"}
