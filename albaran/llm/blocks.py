@@ -155,11 +155,21 @@ def unpack_numbers(data: bytes, kind: type) -> np.ndarray:
 Keys = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 
 
-def corpus_totals(blocks: DataFrame, keys: Keys, ranges: int) -> DataFrame:
+def summed(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sum of each run of values, at most what 32 bits hold."""
+    return np.minimum(np.add.reduceat(values, first, dtype=np.uint64), 0xFFFFFFFF)
+
+
+def corpus_totals(
+    blocks: DataFrame, keys: Keys, ranges: int, kind: type = np.uint32,
+    combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = summed,
+) -> DataFrame:
     """For each block and hash range the corpus-wide totals of the block's keys.
 
     ``keys(block)`` gives sorted distinct 64-bit keys and their counts; the
-    totals of a block, ranges in order, line up with its keys.
+    totals of a block, ranges in order, line up with its keys. Instead of counts
+    they may be values of another ``kind`` with a ``combine`` of their own, which
+    gets all blocks' values sorted by key and the first place of each key.
     """
     bounds = range_bounds(ranges)
 
@@ -173,7 +183,7 @@ def corpus_totals(blocks: DataFrame, keys: Keys, ranges: int) -> DataFrame:
                     "range": pa.array(full, pa.int32()),
                     "block": pa.array([block.number] * len(full), pa.int64()),
                     "keys": pa.array([pack_numbers(np.diff(key[cuts[i] : cuts[i + 1]], prepend=np.uint64(0))) for i in full], pa.binary()),
-                    "counts": pa.array([pack_numbers(count[cuts[i] : cuts[i + 1]].astype(np.uint32)) for i in full], pa.binary()),
+                    "counts": pa.array([pack_numbers(count[cuts[i] : cuts[i + 1]].astype(kind)) for i in full], pa.binary()),
                 })
 
     def add(table: pa.Table) -> pa.Table:
@@ -181,9 +191,9 @@ def corpus_totals(blocks: DataFrame, keys: Keys, ranges: int) -> DataFrame:
         key = np.concatenate(parts)
         order = np.argsort(key)
         key = key[order]
-        count = np.concatenate([unpack_numbers(x.as_py(), np.uint32) for x in table.column("counts")])[order]
+        count = np.concatenate([unpack_numbers(x.as_py(), kind) for x in table.column("counts")])[order]
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        total = np.minimum(np.add.reduceat(count, first, dtype=np.uint64), 0xFFFFFFFF).astype(np.uint32)
+        total = combine(count, first).astype(np.uint32)
         every = np.empty(len(key), np.uint32)
         every[order] = np.repeat(total, np.diff(np.append(first, len(key))))
         cuts = np.cumsum([len(p) for p in parts])[:-1]

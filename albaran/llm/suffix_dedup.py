@@ -2,14 +2,14 @@
 
 A byte goes when it lies in a 50-byte string that also starts in a document
 with a smaller doc_id.  Equal strings must meet, so every 50-byte window is
-keyed by the smallest hash of the 16-byte grams in it.  Neighbouring windows
+keyed by the smallest hash of the 24-byte grams in it.  Neighbouring windows
 mostly share that key and travel together as one strip of text:
 
 1. keys are counted over the corpus; a key seen once ends there;
-2. strips of repeated keys go to the partition of their key's hash range, once
-   per block of documents with the smallest doc_id that holds them;
-3. a key with one strip is settled by that id.  The strips of all others are
-   joined into one text and suffix-sorted: only suffixes smaller than their
+2. repeated strips go to the partition of their key's hash range, once per block
+   of documents with the smallest doc_id that holds them.  A key whose strips
+   are all the same is settled by that id, and its text stays where it is;
+3. the strips of keys with several texts are joined and suffix-sorted: only suffixes smaller than their
    successors are sorted directly, the rest are induced by a scan over the
    buckets, and neighbours that agree over 50 bytes are the same window;
 4. each block learns which of its windows an earlier document holds.
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from albaran.llm.blocks import (
@@ -27,9 +28,11 @@ from albaran.llm.blocks import (
 from albaran.llm.text import documents
 
 LENGTH = 50
-GRAM = 16
+GRAM = 24  # 16 + 8, as hashed below; shorter ones recur in unrelated texts
 #: Windows in one strip at most: a bit each in the answer.
 STRIP = 32
+#: Smaller than usual: hashes at every byte take fifty times the text's memory.
+BLOCK_BYTES = 2 << 20
 #: Ends a strip in the joined text; no UTF-8 text has this byte.
 END = 0xFF
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -127,11 +130,13 @@ class Strips:
         for size in (1, 2, 4, 8, 16):
             x = h[size][:-size] * _ODD + h[size][size:]
             h[2 * size] = (x ^ (x >> np.uint64(32))) * _ODD
-        low = h[GRAM] ^ (h[GRAM] >> np.uint64(29))
+            if size not in (2, 8, 16):
+                del h[size]
+        low = mix(h[16][: len(text) - GRAM + 1] * _ODD + h.pop(8)[16 : 16 + len(text) - GRAM + 1])
         width, reach = 1, LENGTH - GRAM + 1
         while 2 * width <= reach:
             low, width = np.minimum(low[:-width], low[width:]), 2 * width
-        low = np.minimum(low[:n], low[reach - width : reach - width + n])
+        low = np.minimum(low[:n], low[reach - width : reach - width + n])  # the rest overlaps
         # windows that would run over the end of their document
         inside = np.ones(n, bool)
         for k in range(LENGTH):
@@ -164,29 +169,51 @@ def _gather(text: np.ndarray, start: np.ndarray, size: np.ndarray) -> bytes:
     return text[_spread(start, size)].tobytes()
 
 
+def _texts_of_keys(strips: Strips) -> tuple[np.ndarray, np.ndarray]:
+    """Each key with a print of its strips' text, and whether the block has
+    several strips of the key (bit 0) and several texts (bit 1)."""
+    order = np.argsort(strips.key)
+    key, text = strips.key[order], strips.content[order] >> np.uint64(26)
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    if not len(first):
+        return key, text
+    low, high = np.minimum.reduceat(text, first), np.maximum.reduceat(text, first)
+    again = np.diff(np.append(first, len(key))) > 1
+    return key[first], low << np.uint64(2) | (low != high).astype(np.uint64) << np.uint64(1) | again.astype(np.uint64)
+
+
+ONCE, SAME, SEVERAL = 0, 1, 2
+
+
+def _compare(prints: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether a key was seen once, with the same text every time, or with several."""
+    text, bits = prints >> np.uint64(2), np.bitwise_or.reduceat(prints & np.uint64(3), first)
+    several = (np.minimum.reduceat(text, first) != np.maximum.reduceat(text, first)) | (bits > 1)
+    again = (np.diff(np.append(first, len(prints))) > 1) | (bits > 0)
+    return np.where(several, SEVERAL, np.where(again, SAME, ONCE))
+
+
 def _settle(table: pa.Table) -> pa.Table:
     """For the strips of one hash range: which windows an earlier document holds."""
     column = lambda name, kind: [unpack_numbers(x.as_py(), kind) for x in table.column(name)]
     parts = [np.cumsum(x, dtype=np.uint64) for x in column("contents", np.uint64)]
-    content, key = np.concatenate(parts), np.concatenate(column("keys", np.uint32))
-    doc, size = np.concatenate(column("docs", np.int64)), np.concatenate(column("sizes", np.uint8)).astype(np.int64)
-    text = np.frombuffer(b"".join(x.as_py() for x in table.column("text")), np.uint8)
-    begin = np.cumsum(size + LENGTH - 1) - (size + LENGTH - 1)
+    content, doc = np.concatenate(parts), np.concatenate(column("docs", np.int64))
+    size = np.concatenate(column("sizes", np.uint8)).astype(np.int64)
+    text = np.frombuffer(b"".join(zstandard.decompress(x.as_py()) for x in table.column("text")), np.uint8)
+    length = np.where(size > 0, size + LENGTH - 1, 0)
+    begin = np.cumsum(length) - length
 
     strip, one, which = np.unique(content, return_index=True, return_inverse=True)
     earliest = np.full(len(strip), LAST)
     np.minimum.at(earliest, which, doc)
     flags = np.where(earliest[which] < doc, np.uint32(0xFFFFFFFF), np.uint32(0))
 
-    # strips whose key has other strips too
-    _, owner, many = np.unique(key[one], return_inverse=True, return_counts=True)
-    open_ = np.flatnonzero(many[owner] > 1)
+    open_ = np.flatnonzero(size[one] > 0)  # those that came with their text
     if len(open_):
-        length = size[one[open_]] + LENGTH - 1
+        windows, length = size[one[open_]], length[one[open_]]
         s = np.full(int((length + 1).sum()), END, np.uint8)
         first = np.cumsum(length + 1) - (length + 1)
         s[_spread(first, length)] = text[_spread(begin[one[open_]], length)]
-        windows = length - LENGTH + 1
         group = equal_windows(s, _spread(first, windows))
         least = np.full(int(group.max()) + 1, LAST)
         np.minimum.at(least, group, np.repeat(earliest[open_], windows))
@@ -212,23 +239,25 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Null text counts as empty. Rows without a doc_id come after all others;
     rows with the same doc_id remove nothing from each other.
     """
-    blocks = pack_documents(docs)
+    blocks = pack_documents(docs, BLOCK_BYTES)
     ranges = key_ranges(blocks)
     bounds = range_bounds(ranges)
 
     def keys(block: Block):
-        return np.unique(Strips(block).key, return_counts=True)
+        return _texts_of_keys(Strips(block))
 
-    def send(block: Block, total: np.ndarray) -> pa.Table:
+    def send(block: Block, state: np.ndarray) -> pa.Table:
         strips, ids = Strips(block), _ids(block)
-        often = np.flatnonzero(total[np.searchsorted(np.unique(strips.key), strips.key)] > 1)
+        state = state[np.searchsorted(np.unique(strips.key), strips.key)]
+        often = np.flatnonzero(state != ONCE)
         part = np.searchsorted(bounds, strips.key[often], side="right")
-        doc = ids[strips.doc[often]]
-        order = np.lexsort((doc, strips.content[often], part))
-        often, part, doc = often[order], part[order], doc[order]
+        order = np.lexsort((ids[strips.doc[often]], strips.content[often], part))
+        often, part = often[order], part[order]
         content = strips.content[often]
         first = np.append(True, (content[1:] != content[:-1]) | (part[1:] != part[:-1]))[: len(often)]
-        often, part, doc, content = often[first], part[first], doc[first], content[first]
+        often, part, content = often[first], part[first], content[first]
+        windows = np.where(state[often] == SEVERAL, strips.size[often], 0)
+        length = np.where(windows > 0, windows + LENGTH - 1, 0)
         cuts = np.searchsorted(part, np.arange(ranges + 1))
         full = [slice(cuts[i], cuts[i + 1]) for i in range(ranges) if cuts[i] < cuts[i + 1]]
         binary = lambda f: pa.array([f(x) for x in full], pa.binary())
@@ -236,10 +265,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             "range": pa.array([part[x.start] for x in full], pa.int32()),
             "block": pa.array([block.number] * len(full), pa.int64()),
             "contents": binary(lambda x: pack_numbers(np.diff(content[x], prepend=np.uint64(0)))),
-            "keys": binary(lambda x: pack_numbers(strips.key[often[x]].astype(np.uint32))),
-            "docs": binary(lambda x: pack_numbers(doc[x])),
-            "sizes": binary(lambda x: strips.size[often[x]].astype(np.uint8).tobytes()),
-            "text": binary(lambda x: _gather(block.text, strips.start[often[x]], strips.size[often[x]] + LENGTH - 1)),
+            "docs": binary(lambda x: pack_numbers(ids[strips.doc[often[x]]])),
+            "sizes": binary(lambda x: windows[x].astype(np.uint8).tobytes()),
+            "text": binary(lambda x: zstandard.compress(_gather(block.text, strips.start[often[x]], length[x]), 3)),
         })
 
     def trim(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -252,8 +280,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pa.concat_tables([_trimmed(block, content[order], flags[order]) for block in Block.rows(left)])
 
     sent = answered(
-        blocks, corpus_totals(blocks, keys, ranges), send,
-        "range int, block long, contents binary, keys binary, docs binary, sizes binary, text binary",
+        blocks, corpus_totals(blocks, keys, ranges, np.uint64, _compare), send,
+        "range int, block long, contents binary, docs binary, sizes binary, text binary",
     )
     seen = sent.groupBy("range").applyInArrow(_settle, "block long, seen binary")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
