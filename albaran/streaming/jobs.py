@@ -12,9 +12,9 @@ from albaran.streaming import staging_stream as SS
 
 def _streamed(spark: SparkSession, folder: str) -> str:
     root = scratch_path(spark, "stream")
-    query = SS.start_line_stream(
-        spark, f"{folder}/invoice_lines.parquet", load_inputs(spark, folder).sheets, f"{root}/out", f"{root}/checkpoint"
-    )
+    # as a pattern, the table may be one file or a folder of files
+    source = f"{folder}/invoice_lines[.]parquet"
+    query = SS.start_line_stream(spark, source, load_inputs(spark, folder).sheets, f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     return f"{root}/out"
 

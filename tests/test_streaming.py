@@ -7,6 +7,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from albaran.plans import jobs
+from albaran.streaming import jobs as streams
 from albaran.sources.tables import RAW_SCHEMA, SHEETS_SCHEMA
 from albaran.streaming import staging_stream as SS
 
@@ -40,3 +42,13 @@ def test_stream_waves_and_restart(spark, tmp_root):
     assert month["inicio_mes"] == dt.date(2023, 1, 1)
     assert month["facturacion"] == Decimal("9.00") and month["devoluciones"] == Decimal("1.50")
     assert month["facturas"] == 2
+
+
+def test_streamed_lines_equal_the_batch_ones(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    streamed, batch = streams.stream_staging_lines(spark, folder), jobs.staging_lines(spark, folder)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch.select(streamed.columns)).isEmpty()
+    monthly = streams.stream_monthly_revenue(spark, folder).collect()
+    months = {r["inicio_mes"] for r in jobs.monthly_sales_mart(spark, folder).collect()}
+    assert monthly and {r["inicio_mes"] for r in monthly} >= months
