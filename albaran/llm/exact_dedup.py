@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from albaran.llm.text import documents, without_spaces
 from albaran.session import checkpointed, scratch_path
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # RocksDB otherwise reserves megabytes of disk per state partition up front.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def land(docs: DataFrame, folder: str, digest: Callable[[Column], Column]) -> None:
@@ -35,9 +41,9 @@ def land(docs: DataFrame, folder: str, digest: Callable[[Column], Column]) -> No
 def absorb(spark: SparkSession, landing: str, memory: str) -> DataFrame:
     """Read what has landed since the last call into the keyed state in
     ``memory`` and return that state: digest, kept row, number of rows."""
-    key, before = "spark.sql.streaming.stateStore.providerClass", None
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         rows = spark.readStream.schema(spark.read.parquet(landing).schema).parquet(landing)
         # the largest of (length, complement of the id, complement of the locator):
@@ -54,7 +60,8 @@ def absorb(spark: SparkSession, landing: str, memory: str) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(key, before) if before else spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.set(key, value) if value else spark.conf.unset(key)
     state = spark.read.format("statestore").load(memory)
     best, n = (F.col("value")[f.name] for f in state.schema["value"].dataType.fields)
     return state.select(
