@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from albaran.operators import affinity as A
 from albaran.operators import basket as B
+from albaran.operators import customers as K
 from albaran.operators import live as LV
 from albaran.operators import marts as M
 from albaran.operators import profile as P
@@ -441,3 +443,37 @@ def approx_monthly_customers(spark: SparkSession, folder: str) -> DataFrame:
 def approx_median_price(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median valid price per product."""
     return H.approx_median_price(layers(spark, folder).staging)
+
+
+def invoice_size_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of lines and products per invoice and of units per line."""
+    return K.invoice_size_profile(layers(spark, folder).line_fact)
+
+
+def return_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """Each return of an identified customer with the sale it most likely reverses."""
+    L = layers(spark, folder)
+    return K.return_origins(L.line_fact, L.identified_sales)
+
+
+def rfm_segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and spend moving between segments from one trading year to the next."""
+    L = layers(spark, folder)
+    return K.rfm_segment_migration(L.identified_sales, L.inputs.sheets)
+
+
+def customer_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected spend of each customer in the next 90 days, with a back-test."""
+    return K.customer_value_forecast(layers(spark, folder).identified_sales)
+
+
+def product_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that sell as a collection, found by chains of strong affinities."""
+    L = layers(spark, folder)
+    return A.product_families(L.line_fact, L.products)
+
+
+def customer_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Five products for each customer that go best with what it buys."""
+    L = layers(spark, folder)
+    return A.customer_recommendations(L.line_fact, L.identified_sales, L.products)
