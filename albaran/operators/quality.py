@@ -7,6 +7,8 @@ aggregation per table, and anti joins for references.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -86,11 +88,10 @@ def overlap_check(fact: DataFrame, sheets: DataFrame, raw: DataFrame) -> DataFra
     newer sheet's copy)."""
     b = S.sheet_boundaries(sheets).select(
         "frontera", "last_day", "next_sheet",
-        F.col("frontera").cast("timestamp_ntz").alias("_t0"),
         F.date_add("last_day", 1).cast("timestamp_ntz").alias("_t1"),
     )
     in_fact = fact.join(
-        F.broadcast(b), F.col("fecha").between(F.col("frontera"), F.col("last_day")), "inner"
+        F.broadcast(S.overlap_days(sheets)), F.col("fecha") == F.col("dia"), "inner"
     ).agg(F.count(F.lit(1)))
     newer = (
         raw.join(
@@ -105,12 +106,31 @@ def overlap_check(fact: DataFrame, sheets: DataFrame, raw: DataFrame) -> DataFra
     return fact.sparkSession.range(1).select((in_fact.scalar() - newer.scalar()).alias("solape"))
 
 
-def raise_on_failures(checks: DataFrame) -> None:
-    """Stop the build, naming every failed check (the check table has one
-    row per invariant)."""
-    failed = checks.where(~F.col("ok")).collect()
-    if failed:
-        raise BuildCheckError([(r["chequeo"], r["esperado"], r["obtenido"]) for r in failed])
+#: Primary key of each table of the star schema that has one.
+STAR_KEYS = {
+    "calendar_dimension": "fecha",
+    "customer_dimension": "cliente_id",
+    "product_dimension": "sku",
+    "country_dimension": "pais",
+    "invoice_header_fact": "factura",
+}
+
+
+def star_key_check(tables: dict[str, DataFrame]) -> DataFrame:
+    """Null and repeated primary keys of the star tables, a row per table."""
+    counted = [
+        tables[name].agg(
+            F.lit(name).alias("tabla"),
+            F.lit(key).alias("clave"),
+            F.count(F.lit(1)).alias("filas"),
+            F.count_if(F.col(key).isNull()).alias("claves_nulas"),
+            (F.count(key) - F.count_distinct(key)).alias("claves_repetidas"),
+        )
+        for name, key in STAR_KEYS.items()
+    ]
+    return reduce(DataFrame.unionByName, counted).withColumn(
+        "ok", (F.col("claves_nulas") == 0) & (F.col("claves_repetidas") == 0)
+    )
 
 
 def _not_true(cond):

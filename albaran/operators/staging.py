@@ -37,6 +37,12 @@ def sheet_boundaries(sheets: DataFrame) -> DataFrame:
     )
 
 
+def overlap_days(sheets: DataFrame) -> DataFrame:
+    """Each day that a sheet shares with the next one (dia, frontera)."""
+    shared = sheet_boundaries(sheets).where("frontera <= last_day")
+    return shared.select("frontera", F.explode(F.sequence("frontera", "last_day")).alias("dia"))
+
+
 def literal_boundaries(sheets: DataFrame) -> list[tuple[str, object]]:
     """The (sheet, boundary) pairs of the catalogue, one per exported sheet, to
     be written into the predicate."""

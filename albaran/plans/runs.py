@@ -8,19 +8,23 @@ and they return a report DataFrame read back from what was written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from albaran.functions import columns as C
 from albaran.operators import live as LV
+from albaran.operators import quality as Q
 from albaran.operators import shapes as H
 from albaran.operators import validate as V
 from albaran.operators.star import LINE_FACT_COLUMNS
 from albaran.plans import publish as PB
 from albaran.plans import warehouse as WH
 from albaran.session import scratch_path
-from albaran.sources.tables import RAW_SCHEMA, conform, load_inputs, read_invoice_lines
+from albaran.sources.sinks import contents, read_csv_without_header, write_csv_without_header
+from albaran.sources.tables import RAW_SCHEMA, conform, load_inputs, read_invoice_lines, read_sheet_batches
 
 
 def ingest(spark: SparkSession, source: str, target: str, force: bool = False, fmt: str = "parquet") -> DataFrame:
@@ -38,6 +42,12 @@ def ingest_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return ingest(spark, f"{folder.rstrip('/')}/invoice_lines.parquet", target)
 
 
+def combine_sheets(spark: SparkSession, exports: list[tuple[str | None, str]], target: str) -> DataFrame:
+    """Write the raw layer from separate sheet exports (name, path) and read it back."""
+    read_sheet_batches(spark, exports).write.parquet(target)
+    return conform(spark.read.parquet(target), RAW_SCHEMA)
+
+
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Build the whole warehouse into a new folder; returns rows per table."""
     root = scratch_path(spark, "warehouse")
@@ -47,7 +57,7 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Build, then list every stored table with its rows and bytes."""
     root = scratch_path(spark, "warehouse")
-    WH.build_warehouse(load_inputs(spark, folder), root, checks=False)
+    WH.build_warehouse(load_inputs(spark, folder), root)
     return WH.table_inventory(spark, root)
 
 
@@ -58,6 +68,53 @@ def publish_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return PB.publish(spark, root, scratch_path(spark, "serving"))
 
 
+def star_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star schema and count the null and repeated keys of its tables."""
+    stars = WH.build_star(load_inputs(spark, folder), scratch_path(spark, "warehouse"))
+    return Q.star_key_check(stars.keyed_tables)
+
+
+def read_published_mart(spark: SparkSession, folder: str, nombre: str = "market_basket_mart") -> DataFrame:
+    """Build, publish the marts and read one of them from the serving copy."""
+    PB.check_mart_name(nombre)
+    root, serving = scratch_path(spark, "warehouse"), scratch_path(spark, "serving")
+    WH.build_warehouse(load_inputs(spark, folder), root, checks=False)
+    PB.publish(spark, root, serving)
+    return PB.read_published(spark, serving, nombre)
+
+
+class TransferError(RuntimeError):
+    """A table loaded from its transfer file differs from its source."""
+
+
+def transfer_csv(spark: SparkSession, root: str, target: str) -> dict[str, DataFrame]:
+    """Write the star tables and marts of a warehouse as CSV files without
+    header and load them back; fails naming the tables that changed."""
+    sources = {t: spark.read.parquet(WH.table_path(root, "core", t)) for t in WH.CORE_TABLES}
+    sources["line_fact"] = WH.fact_columns(WH.stored_line_fact(spark, root))
+    sources |= {t: spark.read.parquet(WH.table_path(root, "mart", t)) for t in WH.MART_TABLES}
+
+    def transfer(item):
+        name, source = item
+        write_csv_without_header(source, f"{target}/{name}")
+        loaded = read_csv_without_header(spark, f"{target}/{name}", source.schema)
+        return name, loaded, contents(source) == contents(loaded)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        done = list(pool.map(transfer, sources.items()))
+    changed = [name for name, _, same in done if not same]
+    if changed:
+        raise TransferError(f"changed on the way: {', '.join(changed)}")
+    return {name: loaded for name, loaded, _ in done}
+
+
+def transfer_tables_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, hand every table over as CSV and return the line fact as loaded back."""
+    root = scratch_path(spark, "warehouse")
+    WH.build_warehouse(load_inputs(spark, folder), root, checks=False)
+    return transfer_csv(spark, root, scratch_path(spark, "transfer"))["line_fact"]
+
+
 APPENDED_RUN = "lote"
 
 
@@ -102,7 +159,7 @@ def validate_incoming_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Build, then validate and append the offered rows; returns their flags."""
     inputs = load_inputs(spark, folder)
     root = scratch_path(spark, "warehouse")
-    WH.build_warehouse(inputs, root, checks=False)
+    WH.build_star(inputs, root)
     return append_incoming(spark, inputs.incoming_lines, root, run_id="1")
 
 
@@ -195,5 +252,5 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build, then store every dashboard view for every saved selection."""
     inputs = load_inputs(spark, folder)
     root = scratch_path(spark, "warehouse")
-    WH.build_warehouse(inputs, root, checks=False)
+    WH.build_star(inputs, root)
     return refresh_dashboard(spark, root, inputs.view_filters, scratch_path(spark, "dashboard"))

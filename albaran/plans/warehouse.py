@@ -81,6 +81,17 @@ class StoredLayers:
     line_fact: DataFrame
     invoices: DataFrame
 
+    @property
+    def keyed_tables(self) -> dict[str, DataFrame]:
+        """The star tables that have a primary key, by name."""
+        return {
+            "calendar_dimension": self.calendar,
+            "customer_dimension": self.customers,
+            "product_dimension": self.products,
+            "country_dimension": self.countries,
+            "invoice_header_fact": self.invoices,
+        }
+
     @property
     def identified_sales(self) -> DataFrame:
         return star.identified_sales(self.line_fact)
@@ -156,53 +167,68 @@ def write_tables(tasks: dict[str, tuple[str, Callable[[], DataFrame], list[str]
     return dict(f.result() for f in futures)
 
 
-def build_warehouse(
-    inputs: Inputs,
-    root: str,
-    basket_top_k: int = 150,
-    basket_min_juntas: int = 30,
-    checks: bool = True,
-    threads: int = 4,
-) -> DataFrame:
-    """Build every table under ``root`` and run the build checks.
-
-    Tables are written in dependency order; tables of the same wave (the
-    dimensions, then the marts) are written as concurrent jobs (``threads``).
-    Returns one row per written table (capa, tabla, filas).  Raises
-    ``BuildCheckError`` naming every failed check; ``checks=False`` skips them
-    (for jobs that only need the dimensions, such as validating offered rows).
-    """
-    spark = inputs.invoice_lines.sparkSession
-    raw = inputs.invoice_lines
-    trimmed = S.overlap_trim(raw, inputs.sheets)
+def _write_star(inputs: Inputs, root: str, threads: int) -> dict[str, DataFrame]:
+    """Staging, the dimensions and the line fact; returns the stored copies."""
     # The distinct lines feed both the name table and the staging lines: stored
     # once so that the deduplicating shuffle runs once.
+    trimmed = S.overlap_trim(inputs.invoice_lines, inputs.sheets)
     deduped = write_table(S.exact_dedupe(trimmed), table_path(root, "stg", DEDUPED_LINES))
-
     canonical = write_table(S.canonical_description(deduped), table_path(root, "stg", "canonical_description"))
     staging = write_table(
         S.attach_description(S.labelled_lines(deduped), canonical), table_path(root, "stg", "staging_lines")
     )
 
     core = lambda name: table_path(root, "core", name)
-    dims = write_tables(
+
+    def fact():
+        """Lines dealt by month, so that a month is a few files of even size."""
+        return star.line_fact(staging).withColumn(MONTH_PARTITION, C.month_start(F.col("fecha"))).hint(
+            "rebalance", F.col(MONTH_PARTITION)
+        )
+
+    return write_tables(
         {
-            "calendar": (core("calendar_dimension"), lambda: star.calendar_dimension(staging), None),
-            "customers": (core("customer_dimension"), lambda: star.customer_dimension(staging), None),
+            "fact": (core("line_fact"), fact, [MONTH_PARTITION]),
             "products": (core("product_dimension"), lambda: star.product_dimension(staging), None),
+            "customers": (core("customer_dimension"), lambda: star.customer_dimension(staging), None),
+            "calendar": (core("calendar_dimension"), lambda: star.calendar_dimension(staging), None),
             "countries": (
                 core("country_dimension"),
                 lambda: star.country_dimension(staging, inputs.country_regions),
                 None,
             ),
-            "fact": (
-                core("line_fact"),
-                lambda: star.line_fact(staging).withColumn(MONTH_PARTITION, C.month_start(F.col("fecha"))),
-                [MONTH_PARTITION],
-            ),
         },
         threads,
     )
+
+
+def build_star(inputs: Inputs, root: str, threads: int = 4) -> StoredLayers:
+    """Staging and star schema only, for jobs that need no mart."""
+    fact = fact_columns(_write_star(inputs, root, threads)["fact"])
+    write_table(star.invoice_header_fact(fact), table_path(root, "core", "invoice_header_fact"))
+    return read_layers(fact.sparkSession, root)
+
+
+def build_warehouse(
+    inputs: Inputs,
+    root: str,
+    basket_top_k: int = 150,
+    basket_min_juntas: int = 30,
+    checks: bool = True,
+    threads: int = 4,
+) -> DataFrame:
+    """Build every table under ``root`` and run the build checks.
+
+    Tables are written in dependency order; tables of the same wave (the
+    dimensions, then the marts) are written as concurrent jobs (``threads``).
+    Returns one row per written table (capa, tabla, filas).  Raises
+    ``BuildCheckError`` naming every failed check; ``checks=False`` skips them,
+    for copies that are read whatever the checks say.
+    """
+    spark = inputs.invoice_lines.sparkSession
+    raw = inputs.invoice_lines
+    trimmed = S.overlap_trim(raw, inputs.sheets)
+    dims = _write_star(inputs, root, threads)
     calendar, customers, products, countries = (dims[k] for k in ("calendar", "customers", "products", "countries"))
     fact = fact_columns(dims["fact"])
     sales = star.identified_sales(fact)
@@ -218,6 +244,7 @@ def build_warehouse(
         else None
     )
 
+    core = lambda name: table_path(root, "core", name)
     mart = lambda name: table_path(root, "mart", name)
     first = write_tables(
         {

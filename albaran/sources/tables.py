@@ -103,17 +103,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read one input with a fixed schema.
 
-    Self-describing formats (Parquet, ORC) are read with their stored column
-    names and conformed; text formats get the schema at read time.
+    Columns are matched by their heading in every format; text formats are
+    read as text first, so that a code such as ``010`` keeps its zeros.
     """
-    if fmt in ("parquet", "orc"):
-        return conform(spark.read.format(fmt).load(path), schema)
-    return (
-        spark.read.format(fmt)
-        .option("header", "true")
-        .schema(schema)
-        .load(path)
-    )
+    reader = spark.read.format(fmt)
+    return conform((reader.option("header", "true") if fmt == "csv" else reader).load(path), schema)
 
 
 def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -136,16 +130,17 @@ def read_view_filters(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, VIEW_FILTERS_SCHEMA)
 
 
-def read_sheet_batches(spark: SparkSession, batches: dict[str, str], fmt: str = "parquet") -> DataFrame:
+def read_sheet_batches(spark: SparkSession, batches: list[tuple[str | None, str]], fmt: str = "parquet") -> DataFrame:
     """Read several sheet exports and tag each row with its sheet name.
 
-    ``batches`` maps a sheet name to the path of its export (without a
-    ``source_sheet`` column).  The result has the raw schema.
+    ``batches`` lists sheet names (None for an unnamed one) with the path of
+    their export, which has no ``source_sheet`` column.  The result has the raw
+    schema.
     """
     line_schema = T.StructType([f for f in RAW_SCHEMA.fields if f.name != "source_sheet"])
     frames = [
-        read_table(spark, path, line_schema, fmt).withColumn("source_sheet", F.lit(name))
-        for name, path in batches.items()
+        read_table(spark, path, line_schema, fmt).withColumn("source_sheet", F.lit(name).cast("string"))
+        for name, path in batches
     ]
     if not frames:
         raise ValueError("no sheets given")
