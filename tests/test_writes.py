@@ -143,7 +143,7 @@ def test_sheet_batches_are_tagged_and_names_normalised(spark, tmp_root):
     second.write.mode("overwrite").parquet(f"{tmp_root}/sheet_b")
     from albaran.sources.tables import RAW_SCHEMA, read_sheet_batches
 
-    raw = read_sheet_batches(spark, {"Year A": f"{tmp_root}/sheet_a", "Year B": f"{tmp_root}/sheet_b"})
+    raw = read_sheet_batches(spark, [("Year A", f"{tmp_root}/sheet_a"), ("Year B", f"{tmp_root}/sheet_b")])
     assert [(f.name, f.dataType) for f in raw.schema] == [(f.name, f.dataType) for f in RAW_SCHEMA]
     rows = {r["Invoice"]: r for r in raw.collect()}
     assert rows["1"]["Customer_ID"] == 5.0 and rows["1"]["source_sheet"] == "Year A"
