@@ -21,6 +21,8 @@ from albaran.session import checkpointed
 
 #: Weights of the sources in code point order, repeating; null source last.
 WEIGHTS = (3, 1, 2)
+#: Slices of a shard's hash order; a slice is the most that one task must write.
+SLICE_BITS = 12
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
@@ -190,8 +192,9 @@ def mix(
 
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the columns of ``docs``, a row for each take, ordered by
-    hash inside its shard. The one document of a source that is cut short keeps
-    its first words; ``n_chars``, if there, follows the text."""
+    hash inside its slice of a shard; tasks write whole slices, so shards may be
+    of any size. The one document of a source that is cut short keeps its first
+    words; ``n_chars``, if there, follows the text."""
     plan = mix(docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), "source", word_count("text").alias("size")), **options)
     takes = plan.select("row", "size", "passes", "cut", F.posexplode("shards").alias("take", "shard"))
     short = (F.col("take") == F.col("passes")) & (F.col("cut") < F.col("size"))
@@ -201,9 +204,10 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     columns = {c: F.col("row").getField(c) for c in docs.columns} | {"text": text}
     if "n_chars" in docs.columns:
         columns["n_chars"] = F.length(filled(text)).cast(docs.schema["n_chars"].dataType)
+    order = F.xxhash64("row.doc_id", "take")
     return (
-        takes.repartition("shard")
-        .sortWithinPartitions("shard", F.xxhash64("row.doc_id", "take"))
+        takes.repartition("shard", F.shiftright(order, 64 - SLICE_BITS))
+        .sortWithinPartitions("shard", order)
         .select(*[c.alias(name) for name, c in columns.items()])
     )
 
