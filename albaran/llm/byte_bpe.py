@@ -32,7 +32,7 @@ CHUNK = re.compile(r"(?<=\S) (?=\S)")
 #: Texts without these can be cut at every blank.
 ODD_BLANK = re.compile(r" \s|\s |^ | $")
 #: Chunks that a worker remembers (about 200 bytes each) before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def byte_characters() -> list[str]:
