@@ -24,6 +24,9 @@ STATE_STORE = {
     ),
     # RocksDB otherwise reserves megabytes of disk per state partition up front.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # One memory budget for all state partitions of an executor, not one for each.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
 }
 
 
@@ -59,10 +62,10 @@ def absorb(spark: SparkSession, landing: str, memory: str) -> DataFrame:
             .start()
         )
         query.awaitTermination()
+        state = spark.read.format("statestore").load(memory)
     finally:
         for key, value in before.items():
             spark.conf.set(key, value) if value else spark.conf.unset(key)
-    state = spark.read.format("statestore").load(memory)
     best, n = (F.col("value")[f.name] for f in state.schema["value"].dataType.fields)
     return state.select(
         F.col("key.digest").alias("digest"),
