@@ -16,7 +16,7 @@ def letters() -> np.ndarray:
     return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
 
 
-def groups(texts: list[str | None], chars: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
+def groups(texts: list[str | None], chars: int = 500_000) -> Iterator[tuple[int, list[str]]]:
     """Runs of whole texts with about so many characters: (first index, texts)."""
     first, run, size = 0, [], 0
     for i, text in enumerate(texts):
