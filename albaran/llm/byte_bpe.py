@@ -105,6 +105,11 @@ class Codec:
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids.tolist()))
 
+    def forget(self) -> None:
+        """Free what a task remembered: its worker stays on beside later stages."""
+        self.known = {}
+        pa.default_memory_pool().release_unused()
+
 
 @lru_cache(maxsize=2)
 def codec(vocabulary: bytes) -> Codec:
@@ -151,6 +156,7 @@ def encode_checked(docs: DataFrame, vocabulary: bytes) -> DataFrame:
                 [*batch.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int64())],
                 [*batch.schema.names, "ids", "n_tokens"],
             )
+        own.forget()
 
     more = F.array().cast("array<int>").alias("ids"), F.lit(0).cast("long").alias("n_tokens")
     return docs.mapInArrow(run, docs.select("*", *more).schema)
@@ -191,6 +197,7 @@ def round_trip(docs: DataFrame, vocabulary: bytes) -> DataFrame:
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids_sha), pa.array(text_sha)],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
+        own.forget()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
