@@ -32,6 +32,8 @@ BANDS, ROWS = 12, 3
 RARITY = 0.1
 #: Shingles are counted by 48 bits of their hash; a clash only shifts a weight.
 _COUNTED = np.uint64(0xFFFFFFFFFFFF0000)
+#: Documents on each side of a comparison of all with all, and rows in one task's group.
+CELL, GROUP = 250, 2000
 
 
 def shingles(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,7 +86,8 @@ def samples(start: np.ndarray, h: np.ndarray, weight: np.ndarray, private: np.nd
 
 def band_keys(sample: np.ndarray) -> np.ndarray:
     """Keys of each document's bands and of neighbouring bands together, which
-    part documents that merely share a common passage; 0 where there is none."""
+    part documents that merely share a common passage; 0 where there is none.
+    The keys of single bands are odd, the others even."""
     bands = []
     for band in range(BANDS):
         rows = sample[band * ROWS : (band + 1) * ROWS]
@@ -93,7 +96,7 @@ def band_keys(sample: np.ndarray) -> np.ndarray:
             key = mix(key * np.uint64(31) + row)
         bands.append(np.where((rows != 0).all(axis=0), key | np.uint64(1), np.uint64(0)))
     joint = [
-        np.where((a != 0) & (b != 0), mix(a * np.uint64(31) + b) | np.uint64(1), np.uint64(0))
+        np.where((a != 0) & (b != 0), mix(a * np.uint64(31) + b) << np.uint64(1) | np.uint64(1 << 63), np.uint64(0))
         for a, b in zip(bands, [*bands[1:], bands[0]])
     ]
     return np.stack([*bands, *joint])
@@ -142,12 +145,15 @@ def signatures(docs: DataFrame) -> DataFrame:
     return checkpointed(answered(blocks, totals, work, schema))
 
 
+def _opened(bag: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and weights of a bag."""
+    x = zstandard.decompress(bag)
+    return np.frombuffer(x, np.uint32, len(x) // 8), np.frombuffer(x, np.float32, offset=len(x) // 2)
+
+
 def _common(a: bytes, b: bytes) -> float:
     """Weight that two bags share."""
-    (ha, wa), (hb, wb) = (
-        (np.frombuffer(x, np.uint32, len(x) // 8), np.frombuffer(x, np.float32, offset=len(x) // 2))
-        for x in map(zstandard.decompress, (a, b))
-    )
+    (ha, wa), (hb, wb) = _opened(a), _opened(b)
     _, i, j = np.intersect1d(ha, hb, return_indices=True)
     return float(np.minimum(wa[i], wb[j]).sum())
 
@@ -168,20 +174,90 @@ def similar(pairs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
     return checkpointed(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(check, "a long, b long"))
 
 
+def _cell_links(cell: pa.Table, threshold: float) -> list[tuple[int, int]]:
+    """Links between the probes of a cell and its other rows, as far as they join classes."""
+    node, root, weight, probe, minor = (cell.column(c).to_numpy() for c in ("node", "root", "weight", "probe", "minor"))
+    root, others = root.copy(), np.flatnonzero(~probe)
+    if not len(others) or not probe.any():
+        return []
+    bags = cell.column("bag").to_pylist()
+    opened = [_opened(bags[i]) for i in others]
+    h, w = (np.concatenate(x) for x in zip(*opened))
+    owner = np.repeat(np.arange(len(others)), [len(x) for x, _ in opened])
+    links = []
+    for p in np.flatnonzero(probe):
+        # no two bags share more than the lighter one weighs; two minor rows meet twice
+        most = np.minimum(weight[others], weight[p]) / np.maximum(weight[others], weight[p])
+        open_ = (root[others] != root[p]) & (most >= threshold - 1e-6) & (~minor[others] | (node[others] > node[p]))
+        if not open_.any():
+            continue
+        hp, wp = _opened(bags[p])
+        mine = np.flatnonzero(open_[owner])
+        at = np.minimum(np.searchsorted(hp, h[mine]), len(hp) - 1)
+        same = hp[at] == h[mine]
+        both = np.bincount(owner[mine[same]], np.minimum(wp[at[same]], w[mine[same]]), len(others))
+        near = others[open_ & (both >= (threshold - 1e-6) * (weight[others] + weight[p] - both))]
+        links += [(int(node[p]), int(node[i])) for i in near]
+        root[np.isin(root, root[near])] = root[p]
+    return links
+
+
+def links_within(buckets: DataFrame, signed: DataFrame, root: DataFrame, threshold: float, cell: int = CELL) -> DataFrame:
+    """Links (a, b) between members of one bucket (key, node) that ``root`` has in different classes.
+
+    All members outside a bucket's largest class are compared with all members
+    of other classes. Both sides are dealt over a grid of cells of about
+    ``cell`` documents a side, so that no task grows with the bucket.
+    """
+    classed = buckets.join(root, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    parts = classed.groupBy("key", "root").agg(F.count("*").alias("n"))
+    sizes = parts.groupBy("key").agg(
+        F.sum("n").alias("n"), F.max("n").alias("top"), F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("classes")
+    )
+    sides = checkpointed(sizes.where("classes > 1").selectExpr(
+        "key", "main", f"cast(ceil(n / {cell}) as int) as across", f"cast(ceil((n - top) / {cell}) as int) as down",
+        "n", "n - top as minor_n",
+    ))
+    rows = sides.agg(F.sum(F.expr("n * down + minor_n * across"))).head()[0] or 0
+    cells = """concat(
+        transform(sequence(0, down - 1), i -> struct(i as i, cast(pmod(xxhash64(node), across) as int) as j, false as probe)),
+        if(minor, transform(sequence(0, across - 1), j -> struct(cast(pmod(xxhash64(node, 1), down) as int) as i, j as j, true as probe)), array()))"""
+    dealt = (
+        classed.join(sides, "key").withColumn("minor", F.expr("root != main"))
+        .select("key", "node", "root", "minor", F.explode(F.expr(cells)).alias("at"))
+        .select(F.expr("xxhash64(key, at.i, at.j)").alias("cell"), "node", "root", "minor", "at.probe")
+        .join(signed.select("node", "weight", "bag"), "node")
+        .withColumn("task", F.expr(f"pmod(cell, {rows // GROUP + 1})"))
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("cell").combine_chunks()
+        number = table.column("cell").to_numpy()
+        cuts = [0, *(np.flatnonzero(number[1:] != number[:-1]) + 1).tolist(), len(number)]
+        links = [x for a, b in zip(cuts, cuts[1:]) for x in _cell_links(table.slice(a, b - a), threshold)]
+        return pa.table({k: pa.array([x[i] for x in links], pa.int64()) for i, k in enumerate("ab")})
+
+    return checkpointed(dealt.groupBy("task").applyInArrow(compare, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """doc_id, class_id (smallest doc_id of the class) and class_size of each row.
 
-    Classes are connected by links of at least the threshold. Within a bucket of
-    equal bands every document is compared with the bucket's first one, so a
-    group of any size costs as many comparisons as it has members; what those
-    leave apart meets again in the buckets of its other bands. Documents
-    without words are classes of their own.
+    Classes are connected by links of at least the threshold between documents
+    that share a band. Within a bucket of equal bands every document is first
+    compared with the one that has most company in all its buckets, as the
+    original of many edited copies has; this joins most of a group in as many
+    comparisons as it has members. Members that are still in different classes
+    are then all compared with each other. Documents without words are classes
+    of their own.
     """
     signed = signatures(docs)
     keys = signed.select("node", F.explode("bands").alias("key"))
-    first = keys.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
-    met = keys.join(first, "key").where("node != b").groupBy(F.col("node").alias("a"), "b")
-    pairs = checkpointed(met.agg(F.count("*").alias("n")))
+    shared = keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
+    company = shared.groupBy("node").agg(F.sum("n").alias("company"))
+    first = shared.join(company, "node").groupBy("key").agg(F.max_by("node", F.struct("company", -F.col("node"))).alias("b"))
+    met = checkpointed(keys.join(first, "key").where("node != b"))
+    pairs = checkpointed(met.groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("n")))
     # first the likeliest partner of each document, then the others that are still in another class
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
     links = similar(best, signed, threshold)
@@ -192,7 +268,12 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
         .join(of("a"), "a", "left").join(of("b"), "b", "left")
         .where(F.coalesce("ra", "a") != F.coalesce("rb", "b")).select("a", "b")
     )
-    root = components(links.unionByName(similar(open_pairs, signed, threshold)))
+    links = links.unionByName(similar(open_pairs, signed, threshold))
+    root = components(links)
+    # documents that share two bands share each of them, so single bands have all pairs
+    rest = links_within(met.where("key & 1 = 1").select("key", "node"), signed, root, threshold)
+    if not rest.isEmpty():
+        root = components(links.unionByName(rest))
     classed = signed.select("node", "doc_id").join(root, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return classed.join(classes, "root").select("doc_id", "class_id", "class_size")

@@ -189,6 +189,28 @@ def test_near_copies_share_a_class(spark, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_copies_meet_an_original_that_comes_late(spark):
+    pick = Random(8)
+    original = prose(pick, 300).split()
+    rows = []
+    for i in range(300):  # 0.84 like the original, 0.72 like each other
+        edited = list(original)
+        for at in range(pick.randrange(50), 300, 60):
+            edited[at] = f"new{i}x{at}"
+        rows.append((i, " ".join(edited)))
+    rows.append((300, " ".join(original)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.class_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
+
+    # all in one bucket, without a first document that the others were compared with
+    signed = near_dedup.signatures(docs)
+    bucket = signed.select(F.lit(1).cast("long").alias("key"), "node")
+    alone = signed.selectExpr("node", "node as root")
+    found = near_dedup.links_within(bucket, signed, alone, near_dedup.SIMILARITY, cell=40)
+    joined = components.components(found).collect()
+    assert len(joined) == 301 and len({r.root for r in joined}) == 1
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     got = components.components(spark.createDataFrame(edges, "a long, b long")).collect()
