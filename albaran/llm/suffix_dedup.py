@@ -11,7 +11,10 @@ mostly share that key and travel together as one strip of text:
    are all the same is settled by that id, and its text stays where it is;
 3. the strips of keys with several texts are joined and suffix-sorted: only suffixes smaller than their
    successors are sorted directly, the rest are induced by a scan over the
-   buckets, and neighbours that agree over 50 bytes are the same window;
+   buckets, and neighbours that agree over 50 bytes are the same window. A key
+   with very many strips, such as the end of a passage that countless documents
+   share and continue differently, would fill one partition: its windows travel
+   one by one, to the hash range of their whole text;
 4. each block learns which of its windows an earlier document holds.
 """
 
@@ -31,6 +34,8 @@ LENGTH = 50
 GRAM = 24  # 16 + 8, as hashed below; shorter ones recur in unrelated texts
 #: Windows in one strip at most: a bit each in the answer.
 STRIP = 32
+#: Strips of one key, over all blocks, from which its windows are dealt one by one.
+CROWD = 20_000
 #: Smaller than usual: hashes at every byte take fifty times the text's memory.
 BLOCK_BYTES = 2 << 20
 #: Ends a strip in the joined text; no UTF-8 text has this byte.
@@ -169,28 +174,42 @@ def _gather(text: np.ndarray, start: np.ndarray, size: np.ndarray) -> bytes:
     return text[_spread(start, size)].tobytes()
 
 
+def _window_hashes(text: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Hash of the whole window at each start."""
+    h = np.zeros(len(start), np.uint64)
+    for k in range(LENGTH):
+        h = (h + text[start + k] + np.uint64(1)) * _ODD
+        h ^= h >> np.uint64(32)
+    return mix(h)
+
+
 def _texts_of_keys(strips: Strips) -> tuple[np.ndarray, np.ndarray]:
-    """Each key with a print of its strips' text, and whether the block has
-    several strips of the key (bit 0) and several texts (bit 1)."""
+    """Each key with a print of its strips' text, whether the block has several
+    strips of the key (bit 0) and several texts (bit 1), and how many strips
+    (from bit 40)."""
     order = np.argsort(strips.key)
     key, text = strips.key[order], strips.content[order] >> np.uint64(26)
     first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
     if not len(first):
         return key, text
     low, high = np.minimum.reduceat(text, first), np.maximum.reduceat(text, first)
-    again = np.diff(np.append(first, len(key))) > 1
-    return key[first], low << np.uint64(2) | (low != high).astype(np.uint64) << np.uint64(1) | again.astype(np.uint64)
+    count = np.diff(np.append(first, len(key))).astype(np.uint64)
+    bits = (low != high).astype(np.uint64) << np.uint64(1) | (count > 1).astype(np.uint64)
+    return key[first], count << np.uint64(40) | low << np.uint64(2) | bits
 
 
-ONCE, SAME, SEVERAL = 0, 1, 2
+ONCE, SAME, SEVERAL, CROWDED = 0, 1, 2, 3
 
 
-def _compare(prints: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Whether a key was seen once, with the same text every time, or with several."""
+def _compare(prints: np.ndarray, first: np.ndarray, crowd: int) -> np.ndarray:
+    """Whether a key was seen once, with the same text every time, with several,
+    or with several and ``crowd`` times or more."""
+    count = np.add.reduceat(prints >> np.uint64(40), first)
+    prints = prints & np.uint64((1 << 40) - 1)
     text, bits = prints >> np.uint64(2), np.bitwise_or.reduceat(prints & np.uint64(3), first)
     several = (np.minimum.reduceat(text, first) != np.maximum.reduceat(text, first)) | (bits > 1)
     again = (np.diff(np.append(first, len(prints))) > 1) | (bits > 0)
-    return np.where(several, SEVERAL, np.where(again, SAME, ONCE))
+    return np.where(several, np.where(count >= crowd, CROWDED, SEVERAL), np.where(again, SAME, ONCE))
 
 
 def _settle(table: pa.Table) -> pa.Table:
@@ -225,22 +244,21 @@ def _settle(table: pa.Table) -> pa.Table:
         bits = seen[slot[which[mine]]] < doc[mine, None]
         flags[mine] = (bits << np.arange(STRIP, dtype=np.uint64)).sum(axis=1, dtype=np.uint64).astype(np.uint32)
 
-    answers, at = [], 0
-    for part in parts:
+    answers, places, at = [], [], 0
+    for part, place in zip(parts, column("places", np.int32)):
         mine = flags[at : at + len(part)]
-        answers.append(part[mine != 0].tobytes() + mine[mine != 0].tobytes())
+        strip = (mine != 0) & (place < 0)
+        answers.append(part[strip].tobytes() + mine[strip].tobytes())
+        places.append(place[(mine != 0) & (place >= 0)].tobytes())
         at += len(part)
-    return pa.table({"block": table.column("block"), "seen": pa.array(answers, pa.binary())})
-
+    return pa.table({
+        "block": table.column("block"), "seen": pa.array(answers, pa.binary()), "places": pa.array(places, pa.binary()),
+    })
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans, kept (the remaining bytes) of each row.
 
-    Null text counts as empty. Rows without a doc_id come after all others;
-    rows with the same doc_id remove nothing from each other.
-    """
-    blocks = pack_documents(docs, BLOCK_BYTES)
-    ranges = key_ranges(blocks)
+def repeated_strips(blocks: DataFrame, ranges: int, crowd: int = CROWD) -> DataFrame:
+    """The strips of repeated keys, and the single windows of crowded ones, by
+    block and hash range; ``places`` has a window's start in its block, -1 for strips."""
     bounds = range_bounds(ranges)
 
     def keys(block: Block):
@@ -249,14 +267,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def send(block: Block, state: np.ndarray) -> pa.Table:
         strips, ids = Strips(block), _ids(block)
         state = state[np.searchsorted(np.unique(strips.key), strips.key)]
-        often = np.flatnonzero(state != ONCE)
-        part = np.searchsorted(bounds, strips.key[often], side="right")
-        order = np.lexsort((ids[strips.doc[often]], strips.content[often], part))
-        often, part = often[order], part[order]
-        content = strips.content[often]
-        first = np.append(True, (content[1:] != content[:-1]) | (part[1:] != part[:-1]))[: len(often)]
-        often, part, content = often[first], part[first], content[first]
-        windows = np.where(state[often] == SEVERAL, strips.size[often], 0)
+        often, crowded = np.flatnonzero((state != ONCE) & (state != CROWDED)), np.flatnonzero(state == CROWDED)
+        single = _spread(strips.start[crowded], strips.size[crowded])
+        hashes = _window_hashes(block.text, single)
+        start = np.append(strips.start[often], single)
+        place = np.append(np.full(len(often), -1), single).astype(np.int32)
+        doc = ids[np.append(strips.doc[often], np.repeat(strips.doc[crowded], strips.size[crowded]))]
+        content = np.append(strips.content[often], hashes)
+        part = np.searchsorted(bounds, np.append(strips.key[often], hashes), side="right")
+        windows = np.append(np.where(state[often] == SEVERAL, strips.size[often], 0), np.ones(len(single), np.int64))
+        order = np.lexsort((doc, content, part))
+        # a strip goes once per block, a single window for each document: its answer holds for its place alone
+        new = np.append(True, (content[order][1:] != content[order][:-1]) | (part[order][1:] != part[order][:-1]))
+        order = order[new[: len(order)] | (place[order] >= 0)]
+        start, place, doc, content, part, windows = (x[order] for x in (start, place, doc, content, part, windows))
         length = np.where(windows > 0, windows + LENGTH - 1, 0)
         cuts = np.searchsorted(part, np.arange(ranges + 1))
         full = [slice(cuts[i], cuts[i + 1]) for i in range(ranges) if cuts[i] < cuts[i + 1]]
@@ -265,11 +289,27 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             "range": pa.array([part[x.start] for x in full], pa.int32()),
             "block": pa.array([block.number] * len(full), pa.int64()),
             "contents": binary(lambda x: pack_numbers(np.diff(content[x], prepend=np.uint64(0)))),
-            "docs": binary(lambda x: pack_numbers(ids[strips.doc[often[x]]])),
+            "docs": binary(lambda x: pack_numbers(doc[x])),
             "sizes": binary(lambda x: windows[x].astype(np.uint8).tobytes()),
-            "text": binary(lambda x: zstandard.compress(_gather(block.text, strips.start[often[x]], length[x]), 3)),
+            "places": binary(lambda x: pack_numbers(place[x])),
+            "text": binary(lambda x: zstandard.compress(_gather(block.text, start[x], length[x]), 3)),
         })
 
+    compare = lambda prints, first: _compare(prints, first, crowd)
+    return answered(
+        blocks, corpus_totals(blocks, keys, ranges, np.uint64, compare), send,
+        "range int, block long, contents binary, docs binary, sizes binary, places binary, text binary",
+    )
+
+
+def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """doc_id, n_bytes, n_removed, n_spans, kept (the remaining bytes) of each row.
+
+    Null text counts as empty. Rows without a doc_id come after all others;
+    rows with the same doc_id remove nothing from each other.
+    """
+    blocks = pack_documents(docs, BLOCK_BYTES)
+
     def trim(left: pa.Table, right: pa.Table) -> pa.Table:
         answers = [x.as_py() for x in right.column("seen")]
         content = np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(x, np.uint64, len(x) // 12) for x in answers)])
@@ -277,19 +317,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             [np.empty(0, np.uint32), *(np.frombuffer(x, np.uint32, offset=len(x) // 12 * 8) for x in answers)]
         )
         order = np.argsort(content)
-        return pa.concat_tables([_trimmed(block, content[order], flags[order]) for block in Block.rows(left)])
+        places = np.frombuffer(b"".join(x.as_py() for x in right.column("places")), np.int32)
+        return pa.concat_tables([_trimmed(block, content[order], flags[order], places) for block in Block.rows(left)])
 
-    sent = answered(
-        blocks, corpus_totals(blocks, keys, ranges, np.uint64, _compare), send,
-        "range int, block long, contents binary, docs binary, sizes binary, text binary",
-    )
-    seen = sent.groupBy("range").applyInArrow(_settle, "block long, seen binary")
+    sent = repeated_strips(blocks, key_ranges(blocks), crowd)
+    seen = sent.groupBy("range").applyInArrow(_settle, "block long, seen binary, places binary")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     return blocks.groupBy("block").cogroup(seen.groupBy("block")).applyInArrow(trim, schema)
 
 
-def _trimmed(block: Block, content: np.ndarray, flags: np.ndarray) -> pa.Table:
-    """Cut the windows that earlier documents hold out of a block's documents."""
+def _trimmed(block: Block, content: np.ndarray, flags: np.ndarray, places: np.ndarray) -> pa.Table:
+    """Cut the windows that earlier documents hold out of a block's documents:
+    those flagged in their strips, and the single ones at ``places``."""
     strips, ids, text = Strips(block), _ids(block), block.text
     flag = np.zeros(len(strips.start), np.uint32)
     if len(content):
@@ -305,6 +344,7 @@ def _trimmed(block: Block, content: np.ndarray, flags: np.ndarray) -> pa.Table:
     for bit in range(STRIP):
         on = some[(flag[some] >> np.uint32(bit)) & 1 == 1]
         hit[strips.start[on[strips.size[on] > bit]] + bit + 1] = 1
+    hit[places + 1] = 1
     hit = np.cumsum(hit)
     gone = hit[1:] > hit[np.maximum(np.arange(len(text)) - LENGTH + 1, 0)]
     edge = np.cumsum(np.append(0, gone & ~np.append(False, gone[:-1])))

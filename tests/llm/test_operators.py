@@ -168,11 +168,22 @@ def test_repeated_passages_go(docs, texts, nothing):
         seen.update(windows)
         kept = bytes(c for c, g in zip(raw, gone) if not g)
         want[k] = (len(raw), sum(gone), len(re.findall(b"\1+", gone)), kept)
-    got = suffix_dedup.remove_repeats(docs).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
+    for crowd in suffix_dedup.CROWD, 2:
+        got = suffix_dedup.remove_repeats(docs, crowd).collect()
+        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
     assert suffix_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_a_passage_with_many_endings_is_spread(spark):
+    pick = Random(9)
+    passage = prose(pick, 30)
+    rows = [(i, passage + prose(pick, 20)) for i in range(600)]
+    blocks = suffix_dedup.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4096)
+    sent = suffix_dedup.repeated_strips(blocks, 16, crowd=100).where("length(text) > 0")
+    windows = [r.n for r in sent.groupBy("range").agg(F.sum(F.length("sizes")).alias("n")).collect()]
+    assert len(windows) == 16 and max(windows) < 0.2 * sum(windows)
+
+
 def test_near_copies_share_a_class(spark, nothing):
     pick = Random(5)
     base = [prose(pick, 300).split() for _ in range(30)]
