@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from albaran.llm.blocks import Block, answered, corpus_totals, key_ranges, pack_documents, runs, word_hashes
 from albaran.llm.text import documents
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 #: Longer n-grams count from so many occurrences in the corpus.
 SEEN = 2

@@ -53,17 +53,19 @@ def nothing(spark):
 
 def test_backoff_scores(docs, texts, nothing):
     words = {k: WORD.findall(v or "") for k, v in texts.items()}
-    one, two = Counter(), Counter()
-    for w in words.values():
-        one.update(w)
-        two.update(zip(w, w[1:]))
-    for row in lm_scoring.score_documents(docs).collect():
-        w, score = words[row.doc_id], 0.0
-        for i, x in enumerate(w):
-            pair = two[w[i - 1], x] if i else 0
-            alone = one[x] / one.total() * (0.4 if i else 1)
-            score += math.log(pair / one[w[i - 1]] if pair > 1 else alone)
-        assert row.n_words == len(w) and math.isclose(row.log_score, score, rel_tol=1e-9, abs_tol=1e-9)
+    seen = Counter(tuple(w[i : i + n]) for w in words.values() for n in (1, 2, 3) for i in range(len(w) - n + 1))
+    total = sum(map(len, words.values()))
+
+    def share(run: tuple[str, ...]) -> float:
+        if len(run) == 1:
+            return seen[run] / total
+        return seen[run] / seen[run[:-1]] if seen[run] > 1 else 0.4 * share(run[1:])
+
+    for order, scored in (2, lm_scoring.score_documents(docs, 2)), (3, lm_scoring.score_documents(docs)):
+        for row in scored.collect():
+            w = words[row.doc_id]
+            score = sum(math.log(share(tuple(w[max(0, i - order + 1) : i + 1]))) for i in range(len(w)))
+            assert row.n_words == len(w) and math.isclose(row.log_score, score, rel_tol=1e-9, abs_tol=1e-9)
     assert lm_scoring.score_documents(nothing).count() == 0
 
 
