@@ -23,6 +23,8 @@ from albaran.session import checkpointed
 WEIGHTS = (3, 1, 2)
 #: Slices of a shard's hash order; a slice is the most that one task must write.
 SLICE_BITS = 12
+#: Blocks of each source for every output shard, so that each shard holds the mix.
+SHARD_BLOCKS = 64
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
@@ -127,12 +129,13 @@ def mix(
     A source's takes add up to its rounded target; at most one document of a
     source is cut short. Null sources form a source of their own; rows without
     words are never taken. Equal seeds and rows give equal mixes. ``most`` is a
-    whole number.
+    whole number. Every source has ``SHARD_BLOCKS`` blocks for each of the
+    2 ** ``levels`` shards, and more if they would exceed ``block_words``.
     """
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = checkpointed(source_targets(sizes, weights, share, most).select(
         "*",
-        F.greatest(F.lit(1), F.ceil(F.col("source_size") / block_words)).alias("blocks"),
+        F.greatest(F.lit(SHARD_BLOCKS << levels), F.ceil(F.col("source_size") / block_words)).alias("blocks"),
         F.coalesce(F.expr("cast(round(target) as bigint) div nullif(source_size, 0)"), F.lit(0)).alias("passes"),
         F.coalesce(F.expr("cast(round(target) as bigint) % nullif(source_size, 0)"), F.lit(0)).alias("rest"),
     ))

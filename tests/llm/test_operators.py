@@ -141,6 +141,13 @@ def test_mix_meets_its_targets(docs, texts, nothing):
     assert mixing.mixed_texts(nothing).count() == 0
 
 
+def test_every_shard_holds_the_mix(spark):
+    rows = spark.range(6000).selectExpr("id % 3 as row", "id", "concat('s', id % 3) as source", "100L as size")
+    takes = mixing.mix(rows).select("row", F.explode("shards").alias("shard")).groupBy("row", "shard").count().collect()
+    mean = {s: sum(r["count"] for r in takes if r.row == s) / 16 for s in range(3)}
+    assert len(takes) == 3 * 16 and all(0.5 < r["count"] / mean[r.row] < 1.5 for r in takes)
+
+
 def test_hypergeometric_draws_have_the_right_mean(spark):
     u = (F.col("id") + 0.5) / 2000
     got = spark.range(2000).select(mixing.hypergeometric(F.lit(30), F.lit(100), F.lit(40), u).alias("x"))
