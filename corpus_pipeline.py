@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from albaran.llm import byte_bpe, exact_dedup, language_id, mixing, near_dedup
-from albaran.session import scratch_path
+from albaran.session import checkpointed, scratch_path
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,10 +29,18 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    classes = near_dedup.near_duplicates(docs.select("doc_id", "text"))
-    gone = classes.where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates: the one with the smallest
+    doc_id, rows without one last. Rows are told apart by a number of their own,
+    written with them, as a doc_id may be missing or stand for several texts."""
+    out = scratch_path(spark, "rows")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(out)
+    rows = spark.read.parquet(out)
+    found = near_dedup.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    copies = found.where("class_size > 1").select(F.col("doc_id").alias("row"), "class_id")
+    copies = checkpointed(copies.join(rows.select("row", "doc.doc_id"), "row"))
+    kept = copies.groupBy("class_id").agg(F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("row"))
+    gone = copies.select("row").join(kept, "row", "left_anti")
+    return rows.join(gone, "row", "left_anti").select("doc.*")
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from albaran.llm import (
     byte_bpe, components, exact_dedup, language_id, lm_scoring, mixing, near_dedup, quality_rules, sharding,
     suffix_dedup, toxicity,
@@ -231,6 +232,15 @@ def test_copies_meet_an_original_that_comes_late(spark):
     assert len(joined) == 301 and len({r.root for r in joined}) == 1
 
 
+def test_near_copies_go_by_row(spark):
+    pick = Random(10)
+    first, second, other = prose(pick, 200), prose(pick, 200), prose(pick, 200)
+    rows = [(1, first), (2, first + " end"), (2, other), (None, second), (None, second + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()]
+    assert len(kept) == 3 and set(kept) == {(1, first), (2, other), (None, second)}
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     got = components.components(spark.createDataFrame(edges, "a long, b long")).collect()
