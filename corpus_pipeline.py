@@ -17,8 +17,12 @@ from albaran.session import checkpointed, scratch_path
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language; ``lang`` becomes the language identified."""
-    found = language_id.identify(docs.select(F.struct("*").alias("doc"), "text"), language_id.learn(docs))
+    """Drop texts that are null or have no letter; ``lang`` becomes the language
+    identified. Without any labelled text to learn from it stays null."""
+    profiles = language_id.learn(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs.select(F.struct("*").alias("doc"), "text"), profiles)
     columns = [F.col("lang_pred" if c == "lang" else f"doc.{c}").alias(c) for c in docs.columns]
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(*columns)
 

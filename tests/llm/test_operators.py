@@ -288,6 +288,12 @@ def test_languages(spark, nothing):
     assert language_id.identify(labelled, language_id.learn(nothing)).where("lang_pred != 'und'").count() == 0
 
 
+def test_texts_stay_when_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "été", None), (3, "12 !", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(tuple(r) for r in corpus_pipeline.known_languages(spark, docs, "").collect()) == rows[:2]
+
+
 def test_smallest_capacity():
     pick = Random(8)
     for _ in range(200):
