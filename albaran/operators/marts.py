@@ -45,14 +45,18 @@ def _abs_money(cond, col: str = "importe"):
     return F.abs(F.sum(F.when(cond, F.col(col)))).cast(C.MONEY)
 
 
-def kpis_mart(fact: DataFrame) -> DataFrame:
-    """Headline indicators of the whole history, in one pass over the fact."""
-    agg = fact.agg(
+def kpis_mart(fact: DataFrame, slices: DataFrame | None = None) -> DataFrame:
+    """Headline indicators of the whole history.
+
+    ``slices``: the lines summed by invoice (`star.invoice_slices`), if at hand;
+    then only the products are counted on the lines themselves.
+    """
+    products = fact.where(revenue()).select("sku").distinct().agg(F.count("sku")).scalar()
+    agg = (fact if slices is None else slices).agg(
         _sum_money(revenue()).alias("facturacion"),
         F.sum(F.when(revenue(), F.col("cantidad"))).alias("unidades"),
         F.count_distinct(F.when(revenue(), F.col("factura"))).alias("facturas"),
         F.count_distinct(F.when(revenue() & known_customer(), F.col("cliente_id"))).alias("clientes"),
-        F.count_distinct(F.when(revenue(), F.col("sku"))).alias("skus"),
         F.count_distinct(F.when(revenue(), F.col("pais"))).alias("paises"),
         F.min(F.when(revenue(), F.col("fecha"))).alias("desde"),
         F.max(F.when(revenue(), F.col("fecha"))).alias("hasta"),
@@ -60,7 +64,7 @@ def kpis_mart(fact: DataFrame) -> DataFrame:
         F.count_distinct(F.when(is_return() & shipped(), F.col("factura"))).alias("notas_credito"),
     )
     return agg.select(
-        "facturacion", "unidades", "facturas", "clientes", "skus", "paises", "desde", "hasta",
+        "facturacion", "unidades", "facturas", "clientes", products.alias("skus"), "paises", "desde", "hasta",
         C.exact_ratio(F.col("facturacion"), F.col("facturas"), 2).alias("ticket_medio"),
         C.exact_ratio(F.col("facturacion"), F.col("clientes"), 2).alias("ingreso_por_cliente"),
         C.exact_ratio(F.col("unidades"), F.col("facturas"), 1).alias("unidades_por_factura"),

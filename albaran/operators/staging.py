@@ -17,24 +17,27 @@ from pyspark.sql import functions as F
 from albaran.functions import columns as C
 from albaran.sources.tables import LINE_COLUMNS
 
-def sheet_boundaries(sheets: DataFrame) -> DataFrame:
-    """Every sheet except the last, with the first day of the next sheet.
 
-    Columns: source_sheet, first_day, last_day, frontera (date), next_sheet.
-    Sheets are ordered by first day; the catalogue holds one row per export
-    sheet, so this plain window runs on a handful of rows.
+def ordered_sheets(sheets: DataFrame) -> DataFrame:
+    """Every sheet by first day, with the first day of the next sheet.
+
+    Columns: source_sheet, first_day, last_day, frontera (date), next_sheet;
+    the last two are null for the last sheet.  The catalogue holds one row per
+    export sheet, so this plain window runs on a handful of rows.
     """
     w = W.orderBy("first_day", "source_sheet")
-    return (
-        sheets.select(
-            "source_sheet",
-            "first_day",
-            "last_day",
-            F.lead("first_day").over(w).alias("frontera"),
-            F.lead("source_sheet").over(w).alias("next_sheet"),
-        )
-        .where(F.col("frontera").isNotNull())
-    )
+    return sheets.select(
+        "source_sheet",
+        "first_day",
+        "last_day",
+        F.lead("first_day").over(w).alias("frontera"),
+        F.lead("source_sheet").over(w).alias("next_sheet"),
+    ).orderBy("first_day", "source_sheet")
+
+
+def sheet_boundaries(sheets: DataFrame) -> DataFrame:
+    """Every sheet except the last, with the first day of the next sheet."""
+    return ordered_sheets(sheets).where(F.col("frontera").isNotNull())
 
 
 def overlap_days(sheets: DataFrame) -> DataFrame:
@@ -82,13 +85,14 @@ def overlap_trim(raw: DataFrame, sheets: DataFrame) -> DataFrame:
     return raw.where(overlap_keep_filter(F.col("source_sheet"), F.col("InvoiceDate"), literal_boundaries(sheets)))
 
 
-def exact_dedupe(trimmed: DataFrame) -> DataFrame:
-    """One row per distinct line over the eight line columns (sheet dropped).
+def exact_dedupe(trimmed: DataFrame, *derived: str) -> DataFrame:
+    """One row per distinct line over the eight line columns (sheet dropped);
+    columns ``derived`` from them, such as the month, are kept.
 
     A hash aggregate with map-side combine: rescans of a line collapse inside
     each task before anything is shuffled.
     """
-    return trimmed.select(*LINE_COLUMNS).distinct()
+    return trimmed.select(*LINE_COLUMNS, *derived).distinct()
 
 
 def canonical_description(lines: DataFrame) -> DataFrame:

@@ -164,6 +164,26 @@ def line_fact(labelled: DataFrame) -> DataFrame:
     )
 
 
+#: What tells the slices of an invoice apart: everything that the analyses by
+#: day, customer and country select or count by.
+SLICE_KEYS = [
+    "factura", "cliente_id", "fecha", "hora", "pais", "tipo_linea", "naturaleza", "precio_valido", "computa_ingreso",
+]
+
+
+def invoice_slices(fact: DataFrame) -> DataFrame:
+    """The line fact with the lines of an invoice that differ in product and price
+    only summed into one.
+
+    An invoice of any length becomes a row or two, with the columns of a line.
+    Sums, and distinct invoices, customers, days and countries, are those of the
+    lines; distinct products and numbers of lines are not.
+    """
+    return fact.groupBy(*SLICE_KEYS).agg(
+        F.sum("cantidad").alias("cantidad"), F.sum("importe").cast(C.MONEY).alias("importe")
+    )
+
+
 def invoice_header_fact(fact: DataFrame) -> DataFrame:
     """One row per invoice: first date, line and product counts, revenue units
     and amount, and whether it holds a return line."""

@@ -8,6 +8,7 @@ and they return a report DataFrame read back from what was written.
 
 from __future__ import annotations
 
+import dataclasses
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from albaran.operators import validate as V
 from albaran.operators.star import LINE_FACT_COLUMNS
 from albaran.plans import publish as PB
 from albaran.plans import warehouse as WH
+from albaran.plans.upkeep import Warehouse
 from albaran.session import scratch_path
 from albaran.sources.sinks import contents, read_csv_without_header, write_csv_without_header
 from albaran.sources.tables import RAW_SCHEMA, conform, load_inputs, read_invoice_lines, read_sheet_batches
@@ -54,6 +56,26 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return WH.build_warehouse(load_inputs(spark, folder), root)
 
 
+def load_new_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Build from all sheets but the newest, then load that one into the stored
+    warehouse; returns the line fact's lines and amount by month before and after.
+
+    The newest sheet takes over the days that it shares with the one before.  A
+    state that fails a build check is described, but not put into service.
+    """
+    inputs = load_inputs(spark, folder)
+    newest = inputs.sheets.orderBy(F.desc("first_day"), F.desc("source_sheet")).limit(1).select("source_sheet")
+    newest = [r[0] for r in newest.collect()]
+    older = dataclasses.replace(
+        inputs,
+        sheets=inputs.sheets.where(~F.col("source_sheet").isin(newest)),
+        invoice_lines=inputs.invoice_lines.where(~F.coalesce(F.col("source_sheet").isin(newest), F.lit(False))),
+    )
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    before = warehouse.load(older, checks=False)
+    return warehouse.month_changes(before, warehouse.load(inputs))
+
+
 def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Build, then list every stored table with its rows and bytes."""
     root = scratch_path(spark, "warehouse")

@@ -48,6 +48,8 @@ MART_TABLES = [
 LAYERS = [("stg", STAGING_TABLES), ("core", CORE_TABLES), ("mart", MART_TABLES)]
 #: Working table of distinct raw lines (not part of the published warehouse).
 DEDUPED_LINES = "distinct_lines"
+#: Lines summed by invoice, from which most marts and views are computed.
+SLICES = "invoice_slices"
 #: Line-fact rows appended after the build from offered incoming rows.
 APPENDED_LINES = "line_fact_appended"
 
@@ -178,8 +180,6 @@ def _write_star(inputs: Inputs, root: str, threads: int) -> dict[str, DataFrame]
         S.attach_description(S.labelled_lines(deduped), canonical), table_path(root, "stg", "staging_lines")
     )
 
-    core = lambda name: table_path(root, "core", name)
-
     def fact():
         """Lines dealt by month, so that a month is a few files of even size."""
         return star.line_fact(staging).withColumn(MONTH_PARTITION, C.month_start(F.col("fecha"))).hint(
@@ -188,20 +188,27 @@ def _write_star(inputs: Inputs, root: str, threads: int) -> dict[str, DataFrame]
 
     return write_tables(
         {
-            "fact": (core("line_fact"), fact, [MONTH_PARTITION]),
-            "products": (core("product_dimension"), lambda: star.product_dimension(staging), None),
-            "customers": (core("customer_dimension"), lambda: star.customer_dimension(staging), None),
-            "calendar": (core("calendar_dimension"), lambda: star.calendar_dimension(staging), None),
-            "countries": (
-                core("country_dimension"),
-                lambda: star.country_dimension(staging, inputs.country_regions),
-                None,
-            ),
+            "fact": (table_path(root, "core", "line_fact"), fact, [MONTH_PARTITION]),
+            "slices": (table_path(root, "core", SLICES), lambda: star.invoice_slices(star.line_fact(staging)), None),
+            **dimension_tasks(staging, inputs, root),
         },
         threads,
     )
 
 
+def dimension_tasks(staging: DataFrame, inputs: Inputs, root: str) -> dict[str, tuple]:
+    """The dimensions, as tasks for `write_tables`."""
+    core = lambda name: table_path(root, "core", name)
+    return {
+        "products": (core("product_dimension"), lambda: star.product_dimension(staging), None),
+        "customers": (core("customer_dimension"), lambda: star.customer_dimension(staging), None),
+        "calendar": (core("calendar_dimension"), lambda: star.calendar_dimension(staging), None),
+        "countries": (
+            core("country_dimension"), lambda: star.country_dimension(staging, inputs.country_regions), None,
+        ),
+    }
+
+
 def build_star(inputs: Inputs, root: str, threads: int = 4) -> StoredLayers:
     """Staging and star schema only, for jobs that need no mart."""
     fact = fact_columns(_write_star(inputs, root, threads)["fact"])
@@ -209,72 +216,64 @@ def build_star(inputs: Inputs, root: str, threads: int = 4) -> StoredLayers:
     return read_layers(fact.sparkSession, root)
 
 
-def build_warehouse(
+def write_marts(
     inputs: Inputs,
     root: str,
+    fact: DataFrame,
+    slices: DataFrame,
+    dims: dict[str, DataFrame],
     basket_top_k: int = 150,
     basket_min_juntas: int = 30,
     checks: bool = True,
     threads: int = 4,
-) -> DataFrame:
-    """Build every table under ``root`` and run the build checks.
+) -> list[tuple[str, int, int]]:
+    """Write the invoice headers and the marts from the stored facts and
+    dimensions, and run the build checks alongside, which read the same tables.
 
-    Tables are written in dependency order; tables of the same wave (the
-    dimensions, then the marts) are written as concurrent jobs (``threads``).
-    Returns one row per written table (capa, tabla, filas).  Raises
-    ``BuildCheckError`` naming every failed check; ``checks=False`` skips them,
-    for copies that are read whatever the checks say.
+    Analyses by day, hour, customer and country read the ``slices``, about one
+    row per invoice, instead of the lines.  Returns the failed checks (name,
+    expected, found); none with ``checks=False``.
     """
-    spark = inputs.invoice_lines.sparkSession
     raw = inputs.invoice_lines
     trimmed = S.overlap_trim(raw, inputs.sheets)
-    dims = _write_star(inputs, root, threads)
     calendar, customers, products, countries = (dims[k] for k in ("calendar", "customers", "products", "countries"))
-    fact = fact_columns(dims["fact"])
-    sales = star.identified_sales(fact)
-
-    # The build checks only read the stored fact and dimensions: they run
-    # alongside the mart writes and are looked at once every table is written.
-    checker = ThreadPoolExecutor(max_workers=1)
-    failed_checks = (
-        checker.submit(
-            lambda: Q.build_checks(fact, products, customers, calendar, inputs.sheets, raw).where("NOT ok").collect()
-        )
-        if checks
-        else None
-    )
-
+    sales = star.identified_sales(slices)
     core = lambda name: table_path(root, "core", name)
     mart = lambda name: table_path(root, "mart", name)
+
+    checker = ThreadPoolExecutor(max_workers=1)
+    check = lambda: Q.build_checks(fact, products, customers, calendar, inputs.sheets, raw).where("NOT ok").collect()
+    running = checker.submit(check) if checks else None
+    # the longest first
     first = write_tables(
         {
-            "invoice_header_fact": (core("invoice_header_fact"), lambda: star.invoice_header_fact(fact), None),
-            "kpis_mart": (mart("kpis_mart"), lambda: M.kpis_mart(fact), None),
-            "cleaning_trace": (mart("cleaning_trace"), lambda: Q.cleaning_trace(raw, trimmed, fact), None),
-            "monthly_sales_mart": (mart("monthly_sales_mart"), lambda: M.monthly_sales_mart(fact), None),
-            "daily_sales_mart": (mart("daily_sales_mart"), lambda: M.daily_sales_mart(fact, calendar), None),
-            "hourly_pattern_mart": (mart("hourly_pattern_mart"), lambda: M.hourly_pattern_mart(fact), None),
-            "rfm_mart": (mart("rfm_mart"), lambda: M.rfm_mart(sales, customers), None),
-            "cohort_retention_mart": (mart("cohort_retention_mart"), lambda: M.cohort_retention_mart(sales), None),
-            "product_abc_mart": (mart("product_abc_mart"), lambda: M.product_abc_mart(fact, products), None),
             "market_basket_mart": (
                 mart("market_basket_mart"),
                 lambda: B.market_basket(fact, products, basket_top_k, basket_min_juntas),
                 None,
             ),
-            "country_sales_mart": (mart("country_sales_mart"), lambda: M.country_sales_mart(fact, countries), None),
-            "monthly_returns_mart": (mart("monthly_returns_mart"), lambda: M.monthly_returns_mart(fact), None),
+            "product_abc_mart": (mart("product_abc_mart"), lambda: M.product_abc_mart(fact, products), None),
+            "rfm_mart": (mart("rfm_mart"), lambda: M.rfm_mart(sales, customers), None),
+            "invoice_header_fact": (core("invoice_header_fact"), lambda: star.invoice_header_fact(fact), None),
+            "cleaning_trace": (mart("cleaning_trace"), lambda: Q.cleaning_trace(raw, trimmed, fact), None),
+            "kpis_mart": (mart("kpis_mart"), lambda: M.kpis_mart(fact, slices), None),
+            "cohort_retention_mart": (mart("cohort_retention_mart"), lambda: M.cohort_retention_mart(sales), None),
+            "monthly_sales_mart": (mart("monthly_sales_mart"), lambda: M.monthly_sales_mart(slices), None),
+            "daily_sales_mart": (mart("daily_sales_mart"), lambda: M.daily_sales_mart(slices, calendar), None),
+            "hourly_pattern_mart": (mart("hourly_pattern_mart"), lambda: M.hourly_pattern_mart(slices), None),
+            "country_sales_mart": (mart("country_sales_mart"), lambda: M.country_sales_mart(slices, countries), None),
+            "monthly_returns_mart": (mart("monthly_returns_mart"), lambda: M.monthly_returns_mart(slices), None),
         },
         threads,
     )
     write_tables(
         {
-            "segment_summary_mart": (
-                mart("segment_summary_mart"), lambda: M.segment_summary_mart(first["rfm_mart"]), None,
-            ),
             "customer_pareto_mart": (
                 mart("customer_pareto_mart"), lambda: M.customer_pareto_mart(first["rfm_mart"]), None,
             ),
+            "segment_summary_mart": (
+                mart("segment_summary_mart"), lambda: M.segment_summary_mart(first["rfm_mart"]), None,
+            ),
             "country_summary_mart": (
                 mart("country_summary_mart"), lambda: M.country_summary_mart(first["country_sales_mart"]), None,
             ),
@@ -282,13 +281,33 @@ def build_warehouse(
         },
         threads,
     )
+    failed = running.result() if running else []
+    checker.shutdown()
+    return [(r["chequeo"], r["esperado"], r["obtenido"]) for r in failed]
 
-    if failed_checks is not None:
-        failed = failed_checks.result()
-        checker.shutdown()
-        if failed:
-            raise Q.BuildCheckError([(r["chequeo"], r["esperado"], r["obtenido"]) for r in failed])
-    return table_report(spark, root, threads)
+
+def build_warehouse(
+    inputs: Inputs,
+    root: str,
+    basket_top_k: int = 150,
+    basket_min_juntas: int = 30,
+    checks: bool = True,
+    threads: int = 4,
+) -> DataFrame:
+    """Build every table under ``root`` and run the build checks.
+
+    Tables are written in dependency order; tables of the same wave (the
+    dimensions, then the marts) are written as concurrent jobs (``threads``).
+    Returns one row per written table (capa, tabla, filas).  Raises
+    ``BuildCheckError`` naming every failed check; ``checks=False`` skips them,
+    for copies that are read whatever the checks say.
+    """
+    dims = _write_star(inputs, root, threads)
+    fact = fact_columns(dims["fact"])
+    failed = write_marts(inputs, root, fact, dims["slices"], dims, basket_top_k, basket_min_juntas, checks, threads)
+    if failed:
+        raise Q.BuildCheckError(failed)
+    return table_report(fact.sparkSession, root, threads)
 
 
 REPORT_SCHEMA = T.StructType(
