@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 #: Published amount type (line and aggregated amounts).
 MONEY = "decimal(18,2)"
-#: Unit prices are read as their shortest decimal form at this precision.
-PRICE = "decimal(20,8)"
-#: Working precision for exact ratios.
+#: Unit prices are read as their shortest decimal form at this precision, the
+#: widest that keeps all decimals of a product with a decimal(18,0) quantity.
+PRICE = "decimal(19,8)"
+#: Working precision for exact ratios of amounts.
 WORK = "decimal(28,4)"
+#: The same for sums of unrounded amounts, and differences of such sums.
+UNROUNDED = "decimal(26,8)"
 
 #: Stock codes of shipping charges.
 SHIPPING_CODES = ["POST", "DOT", "C2"]
@@ -65,19 +68,20 @@ def exact_amount(quantity: Column, price: Column) -> Column:
     return quantity.cast("decimal(18,0)") * price.cast(PRICE)
 
 
-def exact_ratio(num: Column, den: Column, scale: int | None, factor: int = 1) -> Column:
+def exact_ratio(num: Column, den: Column, scale: int | None, factor: int = 1, work: str = WORK) -> Column:
     """``factor * num / den`` as a double, rounded half away from zero to
     ``scale`` decimals, or unrounded when ``scale`` is None.
 
     Rounding is exact: twice the scaled quotient is taken by whole-number
     division, so no digit is lost before the half is decided.  A zero or null
-    denominator gives null instead of raising.
+    denominator gives null instead of raising.  ``work``: a decimal type that
+    holds both values exactly.
     """
-    n, d = num.cast(WORK), den.cast(WORK)
+    n, d = num.cast(work), den.cast(work)
     if scale is None:
         return F.when(d != 0, F.lit(float(factor)) * n.cast("double") / d.cast("double"))
     steps = F.lit(2 * factor * 10**scale).cast("decimal(10,0)")
-    twice = F.call_function("div", F.abs(n) * steps, F.nullif(F.abs(d), F.lit(0).cast(WORK)))
+    twice = F.call_function("div", F.abs(n) * steps, F.nullif(F.abs(d), F.lit(0).cast(work)))
     whole = F.call_function("div", twice + 1, F.lit(2)).cast("double")
     return F.signum(n).cast("double") * F.signum(d).cast("double") * whole / F.lit(float(10**scale)) + F.lit(0.0)
 

@@ -20,6 +20,8 @@ from albaran.operators import profile as P
 from albaran.operators import quality as Q
 from albaran.operators import shapes as H
 from albaran.plans.layers import Layers
+from albaran.plans.warehouse import write_table
+from albaran.session import scratch_path
 from albaran.sources.tables import load_inputs
 
 
@@ -27,6 +29,11 @@ def layers(spark: SparkSession, folder: str) -> Layers:
     return Layers(load_inputs(spark, folder))
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write a table of the warehouse to a new folder and read it back."""
+    return write_table(table, scratch_path(table.sparkSession, name))
+
+
 # -- staging and star schema -------------------------------------------------
 
 def overlap_trim(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,8 +52,8 @@ def canonical_description(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct line typed and labelled, with its canonical product name."""
-    return layers(spark, folder).staging
+    """Write every distinct line typed and labelled, with its canonical product name."""
+    return stored(layers(spark, folder).staging, "staging_lines")
 
 
 def calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,13 +77,13 @@ def country_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Every staged line with customer sentinel, hour and revenue flag."""
-    return layers(spark, folder).line_fact
+    """Write every staged line with customer sentinel, hour and revenue flag."""
+    return stored(layers(spark, folder).line_fact, "line_fact")
 
 
 def invoice_header_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per invoice: date, line and product counts, revenue and return flag."""
-    return layers(spark, folder).invoices
+    """Write one row per invoice: date, line and product counts, revenue and return flag."""
+    return stored(layers(spark, folder).invoices, "invoice_header_fact")
 
 
 def identified_sales(spark: SparkSession, folder: str) -> DataFrame:

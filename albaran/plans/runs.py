@@ -101,7 +101,7 @@ def read_published_mart(spark: SparkSession, folder: str, nombre: str = "market_
     PB.check_mart_name(nombre)
     root, serving = scratch_path(spark, "warehouse"), scratch_path(spark, "serving")
     WH.build_warehouse(load_inputs(spark, folder), root, checks=False)
-    PB.publish(spark, root, serving)
+    PB.publish_marts(spark, root, serving)
     return PB.read_published(spark, serving, nombre)
 
 
