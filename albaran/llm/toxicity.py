@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from albaran.llm.char_ngrams import codes, groups, ngrams
 from albaran.llm.text import documents, filled
+from albaran.session import checkpointed
 
 LENGTHS = (3, 4, 5)
 BUCKETS = 1 << 18
@@ -118,13 +119,18 @@ def train(texts: list[str], toxic: np.ndarray, size: int = 8, epochs: int = 60,
     return Model(weight, float(offset[1] - offset[0]))
 
 
-def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
-    """Train on up to ``rows`` rows of (doc_id, text, toxic); null labels teach nothing."""
+def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
+    """Train on up to ``rows`` documents (doc_id, text) that ``labels`` (doc_id,
+    toxic) marks; null labels and labels of other documents teach nothing.
+
+    Labels and ids are matched first: only the texts chosen are read.
+    """
     order = F.xxhash64("doc_id")
-    first = labelled.where("toxic is not null").select("doc_id", order.alias("h")).orderBy("h", "doc_id").limit(rows)
-    # the ids of the sample: ``rows`` numbers at most
-    sample = labelled.where("toxic is not null").join(F.broadcast(first.select("doc_id").distinct()), "doc_id")
-    found = sample.select("doc_id", filled("text").alias("text"), "toxic").toArrow().sort_by("doc_id")
+    known = labels.where("toxic is not null").select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
+    first = known.select("*", order.alias("h")).orderBy("h", "doc_id", "toxic").limit(rows).drop("h")
+    # ``rows`` ids and labels at most
+    chosen = docs.select("doc_id", filled("text").alias("text")).join(F.broadcast(checkpointed(first)), "doc_id")
+    found = chosen.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending"), ("toxic", "ascending")])
     return train(found.column("text").to_pylist(), found.column("toxic").to_numpy())
 
 
@@ -148,7 +154,7 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = fit(docs.where(~held_out).join(labels, "doc_id"))
+    model = fit(docs.where(~held_out), labels)
     return score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
