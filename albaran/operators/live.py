@@ -5,11 +5,11 @@ countries, chosen regions, or nothing (all countries).  ``window_lines`` pairs
 every line-fact row with each selection it falls into, so one grouped query
 answers every selection at once (``filter_id`` is the first grouping key).
 
-The pairing is two equi-joins on the month of the line (and the country for
-country selections), never a cross join: each selection expands to one row per
-month it covers (and per country), which is tiny, and Spark / adaptive
-execution choose a broadcast or a shuffled join by the measured sizes.  When
-the line fact is stored partitioned by month the month key also prunes files.
+The selections are a short list, written into the expression that finds those a
+line belongs to: no join, no shuffle.  When the line fact is stored partitioned
+by month, their overall span also prunes files.  Views that do not look at
+products give the same results on the lines summed by invoice
+(`star.invoice_slices`), which are far fewer.
 """
 
 from __future__ import annotations
@@ -141,20 +141,21 @@ def window_lines(fact: DataFrame, view_filters: DataFrame, countries: DataFrame)
     return explode_selections(tag_selections(fact, view_filters, countries))
 
 
-def live_kpis(lines: DataFrame, view_filters: DataFrame) -> DataFrame:
+def live_kpis(lines: DataFrame, view_filters: DataFrame, slices: DataFrame | None = None) -> DataFrame:
     """Headline indicators per selection; a selection without lines gets a row
-    of zeros."""
-    base = lines.where(shipped() & F.col("precio_valido"))
-    agg = base.groupBy("filter_id").agg(
+    of zeros.  ``slices``: the same lines summed by invoice, if at hand; then
+    only the products are counted on the lines themselves."""
+    counted = shipped() & F.col("precio_valido")
+    products = lines.where(counted).select("filter_id", "sku").distinct().groupBy("filter_id").agg(F.count("sku").alias("_skus"))
+    agg = (lines if slices is None else slices).where(counted).groupBy("filter_id").agg(
         F.sum(F.when(is_sale(), F.col("importe"))).alias("_fact"),
         F.sum(F.when(is_sale(), F.col("cantidad"))).alias("_units"),
         F.count_distinct(F.when(is_sale(), F.col("factura"))).alias("_inv"),
         F.count_distinct(F.when(known_customer(), F.col("cliente_id"))).alias("_cust"),
-        F.count_distinct("sku").alias("_skus"),
         F.count_distinct("pais").alias("_countries"),
         F.abs(F.sum(F.when(is_return(), F.col("importe")))).alias("_ret"),
     )
-    all_filters = view_filters.select("filter_id").join(agg, "filter_id", "left")
+    all_filters = view_filters.select("filter_id").join(agg, "filter_id", "left").join(products, "filter_id", "left")
     fact = F.coalesce(F.col("_fact"), F.lit(0)).cast(C.MONEY)
     ret = F.coalesce(F.col("_ret"), F.lit(0)).cast(C.MONEY)
     inv = F.coalesce(F.col("_inv"), F.lit(0)).cast("bigint")

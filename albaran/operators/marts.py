@@ -192,23 +192,36 @@ def customer_activity(sales: DataFrame, group: list[str] | None = None) -> DataF
     return joined.withColumn("recencia_dias", F.datediff("hoy", "ultima_compra"))
 
 
+#: The three measures that customers are scored by, and their order.
+MEASURES = {"r": "recencia_dias", "f": "frecuencia", "m": "monetario"}
+
+
 def rfm_scores(activity: DataFrame, group: list[str] | None = None) -> DataFrame:
-    """Quintile scores r, f, m and the segment, ranking customers of each group
-    with the distributed ranking (three sorts, none in a single task)."""
+    """Quintile scores r, f, m and the segment of the customers of each group.
+
+    The three measures are stacked and ranked together, so that customers are
+    sorted once, as narrow rows, and never in a single task.
+    """
     group = list(group or [])
-    scored = activity
-    for name, key in (("_q_r", "recencia_dias"), ("_q_f", "frecuencia"), ("_q_m", "monetario")):
-        ranked = ranking.rank_rows(
-            scored, order=[(key, False), ("cliente_id", False)], group=group, position="_pos", size="_n"
+    rest = F.struct(*[c for c in activity.columns if c not in (*group, "cliente_id")])
+    # the other columns travel with one of the three rows
+    stacked = activity.select(*group, "cliente_id", F.explode(F.array(*[
+        F.struct(
+            F.lit(score).alias("medida"), F.col(column).cast("decimal(20,2)").alias("valor"),
+            F.when(F.lit(score == "m"), rest).alias("resto"),
         )
-        scored = ranked.withColumn(name, ranking.tile(F.col("_pos"), F.col("_n"), 5)).drop("_pos", "_n")
-    r = (6 - F.col("_q_r")).cast("int")
-    return (
-        scored.withColumn("r", r)
-        .withColumn("f", F.col("_q_f"))
-        .withColumn("m", F.col("_q_m"))
-        .drop("_q_r", "_q_f", "_q_m")
-        .withColumn("segmento", segment(F.col("r"), F.col("f"), F.col("m")))
+        for score, column in MEASURES.items()
+    ])).alias("x")).select(*group, "cliente_id", "x.*")
+    ranked = ranking.rank_rows(
+        stacked, order=[("valor", False), ("cliente_id", False)], group=[*group, "medida"], position="_pos", size="_n"
+    ).withColumn("quintil", ranking.tile(F.col("_pos"), F.col("_n"), 5))
+    scored = ranked.groupBy(*group, "cliente_id").agg(
+        F.any_value("resto", F.lit(True)).alias("resto"),
+        *[F.max(F.when(F.col("medida") == score, F.col("quintil"))).alias(score) for score in MEASURES],
+    )
+    r = (6 - F.col("r")).cast("int").alias("r")
+    return scored.select(*group, "cliente_id", "resto.*", r, "f", "m").withColumn(
+        "segmento", segment(F.col("r"), F.col("f"), F.col("m"))
     )
 
 

@@ -212,22 +212,24 @@ def refresh_dashboard(
     the stored view.
     """
     layers = WH.read_layers(spark, root)
-    tagged = LV.tag_selections(layers.line_fact, view_filters, layers.countries)
-    lines = LV.explode_selections(WH.write_table(tagged, f"{out}/_selected_lines"))
+    select = lambda rows, name: LV.explode_selections(
+        WH.write_table(LV.tag_selections(rows, view_filters, layers.countries), f"{out}/{name}")
+    )
+    lines, slices = select(layers.line_fact, "_selected_lines"), select(layers.slices, "_selected_slices")
 
     def task(name, build):
         return f"{out}/{name}", build, None
 
     base = WH.write_tables(
         {
-            "live_kpis": task("live_kpis", lambda: LV.live_kpis(lines, view_filters)),
-            "live_monthly_series": task("live_monthly_series", lambda: LV.live_monthly_series(lines, view_filters)),
-            "live_region_mix": task("live_region_mix", lambda: LV.live_region_mix(lines, layers.countries)),
-            "live_hourly_pattern": task("live_hourly_pattern", lambda: LV.live_hourly_pattern(lines)),
-            "live_rfm": task("live_rfm", lambda: LV.live_rfm(lines, layers.customers)),
-            "live_cohorts": task("live_cohorts", lambda: LV.live_cohorts(lines)),
+            "live_kpis": task("live_kpis", lambda: LV.live_kpis(lines, view_filters, slices)),
+            "live_monthly_series": task("live_monthly_series", lambda: LV.live_monthly_series(slices, view_filters)),
+            "live_region_mix": task("live_region_mix", lambda: LV.live_region_mix(slices, layers.countries)),
+            "live_hourly_pattern": task("live_hourly_pattern", lambda: LV.live_hourly_pattern(slices)),
+            "live_rfm": task("live_rfm", lambda: LV.live_rfm(slices, layers.customers)),
+            "live_cohorts": task("live_cohorts", lambda: LV.live_cohorts(slices)),
             "live_products_abc": task("live_products_abc", lambda: LV.live_products_abc(lines, layers.products)),
-            "live_markets": task("live_markets", lambda: LV.live_markets(lines, layers.countries)),
+            "live_markets": task("live_markets", lambda: LV.live_markets(slices, layers.countries)),
         },
         threads,
     )

@@ -82,6 +82,7 @@ class StoredLayers:
     countries: DataFrame
     line_fact: DataFrame
     invoices: DataFrame
+    slices: DataFrame
 
     @property
     def keyed_tables(self) -> dict[str, DataFrame]:
@@ -125,6 +126,13 @@ def stored_line_fact(spark: SparkSession, root: str) -> DataFrame:
     return base.unionByName(extra.select(*base.columns))
 
 
+def stored_slices(spark: SparkSession, root: str) -> DataFrame:
+    """The lines summed by invoice, with those appended since."""
+    base = spark.read.parquet(table_path(root, "core", SLICES))
+    extra = appended_lines(spark, root)
+    return base if extra is None else base.unionByName(star.invoice_slices(extra))
+
+
 def read_layers(spark: SparkSession, root: str) -> StoredLayers:
     """Open a built warehouse.  The line fact keeps its month partition column
     (used for pruning by the dashboard views)."""
@@ -141,6 +149,7 @@ def read_layers(spark: SparkSession, root: str) -> StoredLayers:
         countries=r("core", "country_dimension"),
         line_fact=stored_line_fact(spark, root),
         invoices=r("core", "invoice_header_fact"),
+        slices=stored_slices(spark, root),
     )
 
 
