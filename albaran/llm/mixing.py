@@ -67,14 +67,16 @@ def hypergeometric(good: Column, total: Column, draws: Column, u: Column) -> Col
     mass = F.aggregate(
         steps, first, lambda s, k: F.struct((s["p"] * odds(k)).alias("p"), (s["sum"] + s["p"] * odds(k)).alias("sum"))
     )["sum"]
-    start = F.struct(F.lit(1.0).alias("p"), F.lit(1.0).alias("sum"), low.alias("at"))
+    # the sum to reach is worked out once, and handed from step to step
+    start = F.struct(F.lit(1.0).alias("p"), F.lit(1.0).alias("sum"), low.alias("at"), (u * mass).alias("goal"))
     found = F.aggregate(
         steps,
         start,
         lambda s, k: F.struct(
             (s["p"] * odds(k)).alias("p"),
             (s["sum"] + s["p"] * odds(k)).alias("sum"),
-            F.when(s["sum"] < u * mass, k.cast("double")).otherwise(s["at"]).alias("at"),
+            F.when(s["sum"] < s["goal"], k.cast("double")).otherwise(s["at"]).alias("at"),
+            s["goal"].alias("goal"),
         ),
     )
     return found["at"].cast("long")
