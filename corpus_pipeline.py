@@ -32,13 +32,22 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return exact_dedup.mark_copies(docs).where("kept").select("doc.*")
 
 
+def numbered_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Each document (``doc``) with a number of its own (``row``): its doc_id where
+    all have one and none stands twice. Otherwise rows are numbered, and written
+    with their numbers, which costs another copy of the texts."""
+    whole = F.struct("*").alias("doc")
+    if docs.agg(F.count("*") == F.count_distinct("doc_id")).first()[0]:
+        return docs.select(F.col("doc_id").alias("row"), whole)
+    out = scratch_path(spark, "rows")
+    docs.select(F.monotonically_increasing_id().alias("row"), whole).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each group of near duplicates: the one with the smallest
-    doc_id, rows without one last. Rows are told apart by a number of their own,
-    written with them, as a doc_id may be missing or stand for several texts."""
-    out = scratch_path(spark, "rows")
-    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(out)
-    rows = spark.read.parquet(out)
+    doc_id, rows without one last."""
+    rows = numbered_rows(spark, docs)
     found = near_dedup.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
     copies = found.where("class_size > 1").select(F.col("doc_id").alias("row"), "class_id")
     copies = checkpointed(copies.join(rows.select("row", "doc.doc_id"), "row"))
