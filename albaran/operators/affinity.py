@@ -152,14 +152,28 @@ def customer_recommendations(
     fact: DataFrame, sales: DataFrame, products: DataFrame, min_juntas: int = 30, k: int = 5
 ) -> DataFrame:
     """For each identified customer, the ``k`` products it has never bought with
-    the highest lift towards something it has bought."""
+    the highest lift towards something it has bought.
+
+    Only the first links of each product bought are looked at: as many as the
+    customer has products, plus ``k``.  What stands before a recommended product
+    in the links of its best partner is either bought already or recommended
+    before it, so no recommendation lies further down.
+    """
     pairs = product_pairs(fact, min_juntas).select("sku_a", "sku_b", "lift")
-    links = checkpointed(pairs.union(pairs.select("sku_b", "sku_a", "lift")).toDF("por_sku", "sku", "lift"))
+    both_ways = pairs.union(pairs.select("sku_b", "sku_a", "lift")).toDF("por_sku", "sku", "lift")
+    # a product has at most as many links as there are products
+    links = checkpointed(
+        both_ways.groupBy("por_sku").agg(
+            F.sort_array(F.collect_list(F.struct((-F.col("lift")).alias("minus"), "sku"))).alias("links")
+        )
+    )
     bought = sales.where(F.col("tipo_linea") == "producto").select("cliente_id", "sku").distinct()
+    reach = bought.groupBy("cliente_id").agg((F.count("*") + k).cast("int").alias("reach"))
     best = (
-        bought.withColumnRenamed("sku", "por_sku").join(links, "por_sku")
+        bought.withColumnRenamed("sku", "por_sku").join(reach, "cliente_id").join(links, "por_sku")
+        .select("cliente_id", "por_sku", F.inline(F.slice("links", F.lit(1), F.col("reach"))))
         .groupBy("cliente_id", "sku")
-        .agg(F.min(F.struct((-F.col("lift")).alias("minus"), "por_sku")).alias("best"))
+        .agg(F.min(F.struct("minus", "por_sku")).alias("best"))
         .join(bought, ["cliente_id", "sku"], "left_anti")
     )
     order = W.partitionBy("cliente_id").orderBy("best.minus", "sku")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from albaran.functions import columns as C
-from albaran.session import shuffle_partitions
+from albaran.session import checkpointed, shuffle_partitions
 
 #: Invoices turned into one dense block at a time inside a task.
 CHUNK_INVOICES = 65536
@@ -93,7 +93,10 @@ def market_basket(
     """Pairs of frequent products (sku_a < sku_b) bought together in at least
     ``min_juntas`` invoices, with support, confidence and lift."""
     spark = fact.sparkSession
-    b = baskets(fact)
+    # Dealt by invoice and written once: the counts of invoices and products and
+    # the pairs all read this copy, whose partitions hold whole invoices.
+    lines = fact.select("factura", "sku", "computa_ingreso", "naturaleza", "tipo_linea")
+    b = checkpointed(baskets(lines.repartition(shuffle_partitions(spark), "factura")).sortWithinPartitions("factura"))
     n_baskets = b.agg(F.count_distinct("factura").alias("n_cestas"))
     appearances = b.groupBy("sku").agg(F.count(F.lit(1)).alias("apariciones"))
     # top-k by appearances, ties to the smaller code; k rows at most.
@@ -107,7 +110,6 @@ def market_basket(
     members = (
         b.join(F.broadcast(frequent.select("sku", "idx")), "sku", "inner")
         .select("factura", "idx")
-        .repartition(shuffle_partitions(spark), "factura")
         .sortWithinPartitions("factura")
     )
     pair_counts = (
