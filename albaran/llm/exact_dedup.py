@@ -10,6 +10,7 @@ Where a digest was hit more than once, the full bytes are compared as well.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,12 +33,14 @@ STATE_STORE = {
 
 def land(docs: DataFrame, folder: str, digest: Callable[[Column], Column]) -> None:
     """Append the documents to the landing folder, each row with its digest,
-    its length in code points and a locator that is unique in this landing."""
+    its length in code points and a locator that tells it from the rows of this
+    and other landings: a hash of the landing's random name and the row's number."""
+    name = F.lit(uuid.uuid4().hex)
     docs.select(
         F.struct("*").alias("doc"),
         digest(without_spaces("text")).alias("digest"),
         F.coalesce(F.char_length("text"), F.lit(0)).alias("length"),
-        F.monotonically_increasing_id().alias("locator"),
+        F.xxhash64(name, F.monotonically_increasing_id()).alias("locator"),
     ).write.mode("append").parquet(folder)
 
 

@@ -105,6 +105,18 @@ def test_near_copies_against_all_pairs(spark, rows, folder):
     assert sum(k != c for k, c in want.items()) == 40
 
 
+def test_one_row_stays_over_several_landings(spark, rows, tmp_path):
+    docs = spark.createDataFrame([(k, r[1]) for k, r in rows.items()], "doc_id long, text string").coalesce(1)
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    for again in (1, 2):
+        exact_dedup.land(docs, landing, lambda text: F.sha2(text, 256))
+        groups = exact_dedup.absorb(spark, landing, state)
+        stays = spark.read.parquet(landing).join(groups, "digest").groupBy("digest").agg(
+            F.count_if(F.col("locator") == F.col("keep_at")).alias("stay"), F.first("group_size").alias("size"), F.count("*").alias("n")
+        )
+        assert stays.where("stay != 1 or size != n").isEmpty() and stays.agg(F.sum("n")).first()[0] == again * len(rows)
+
+
 def test_digests_of_texts_ids_and_shards(spark, rows, folder):
     plain = {k: re.sub(r"[\x20\x09-\x0D]", "", r[1] or "") for k, r in rows.items()}
     found = exact_dedup.deduplicated_documents(spark, folder).collect()
