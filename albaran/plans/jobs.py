@@ -16,6 +16,7 @@ from albaran.operators import basket as B
 from albaran.operators import customers as K
 from albaran.operators import live as LV
 from albaran.operators import marts as M
+from albaran.operators import products as PR
 from albaran.operators import profile as P
 from albaran.operators import quality as Q
 from albaran.operators import shapes as H
@@ -484,3 +485,15 @@ def customer_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Five products for each customer that go best with what it buys."""
     L = layers(spark, folder)
     return A.customer_recommendations(L.line_fact, L.identified_sales, L.products)
+
+
+def first_purchase_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Products of first purchases, and how many of their buyers came back within 90 days."""
+    L = layers(spark, folder)
+    return PR.first_purchase_retention(L.identified_sales, L.products)
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each product's revenue from year to year by price, volume and assortment."""
+    L = layers(spark, folder)
+    return PR.revenue_change_drivers(L.line_fact, L.inputs.sheets)
