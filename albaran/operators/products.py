@@ -61,10 +61,9 @@ def revenue_change_drivers(fact: DataFrame, sheets: DataFrame) -> DataFrame:
         F.sequence("first_day", F.date_sub(F.add_months("first_day", 12), 1)).alias("days"),
     )
     days = years.select("ano", F.explode("days").alias("fecha"))
-    sold = (
-        product_sales(fact).join(F.broadcast(days), "fecha")
-        .groupBy("ano", "sku").agg(F.sum("cantidad").alias("units"), F.sum("importe").alias("amount"))
-    )
+    # summed by day first, so that few rows meet the calendar
+    daily = product_sales(fact).groupBy("fecha", "sku").agg(F.sum("cantidad").alias("units"), F.sum("importe").alias("amount"))
+    sold = daily.join(F.broadcast(days), "fecha").groupBy("ano", "sku").agg(F.sum("units").alias("units"), F.sum("amount").alias("amount"))
     # each year serves as this year and as the year before the next
     sides = sold.select(
         "sku", "units", "amount", F.explode(F.array(F.lit(0), F.lit(1))).alias("later"), (F.col("ano") + F.col("later")).alias("ano")

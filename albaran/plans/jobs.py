@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from albaran.operators import affinity as A
 from albaran.operators import basket as B
 from albaran.operators import customers as K
+from albaran.operators import demand as D
 from albaran.operators import live as LV
 from albaran.operators import marts as M
 from albaran.operators import products as PR
@@ -497,3 +498,8 @@ def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Change of each product's revenue from year to year by price, volume and assortment."""
     L = layers(spark, folder)
     return PR.revenue_change_drivers(L.line_fact, L.inputs.sheets)
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of each product expected in the next 90 days and the stock to cover them, with a back-test."""
+    return D.product_demand_forecast(layers(spark, folder).line_fact)
