@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from albaran.functions import columns as C
+from albaran.operators import compare as CV
 from albaran.operators import live as LV
 from albaran.operators import quality as Q
 from albaran.operators import shapes as H
@@ -24,7 +25,7 @@ from albaran.operators.star import LINE_FACT_COLUMNS
 from albaran.plans import publish as PB
 from albaran.plans import warehouse as WH
 from albaran.plans.upkeep import Warehouse
-from albaran.session import scratch_path
+from albaran.session import checkpointed, scratch_path
 from albaran.sources.sinks import contents, read_csv_without_header, write_csv_without_header
 from albaran.sources.tables import RAW_SCHEMA, conform, load_inputs, read_invoice_lines, read_sheet_batches
 
@@ -200,39 +201,44 @@ REFRESH_SCHEMA = T.StructType(
 )
 
 
-def refresh_dashboard(
-    spark: SparkSession, root: str, view_filters: DataFrame, out: str, threads: int = 4
-) -> DataFrame:
-    """Recompute every dashboard view for every saved selection from a built
-    warehouse and store each under ``out/<view>``.
+def store_live_views(
+    layers: WH.StoredLayers, view_filters: DataFrame, out: str, threads: int = 4
+) -> dict[str, DataFrame]:
+    """Compute the eight live views for every saved selection and store each
+    under ``out/<view>``.
 
     The lines of the selections are stored once (each line once, tagged with
-    the selections it belongs to); the views computed from them are written as
-    concurrent jobs, then the tables derived from those views, each reading
-    the stored view.
+    the selections it belongs to); the views are written as concurrent jobs.
     """
-    layers = WH.read_layers(spark, root)
     select = lambda rows, name: LV.explode_selections(
         WH.write_table(LV.tag_selections(rows, view_filters, layers.countries), f"{out}/{name}")
     )
     lines, slices = select(layers.line_fact, "_selected_lines"), select(layers.slices, "_selected_slices")
+    views = {
+        "live_kpis": lambda: LV.live_kpis(lines, view_filters, slices),
+        "live_monthly_series": lambda: LV.live_monthly_series(slices, view_filters),
+        "live_region_mix": lambda: LV.live_region_mix(slices, layers.countries),
+        "live_hourly_pattern": lambda: LV.live_hourly_pattern(slices),
+        "live_rfm": lambda: LV.live_rfm(slices, layers.customers),
+        "live_cohorts": lambda: LV.live_cohorts(slices),
+        "live_products_abc": lambda: LV.live_products_abc(lines, layers.products),
+        "live_markets": lambda: LV.live_markets(slices, layers.countries),
+    }
+    return WH.write_tables({name: (f"{out}/{name}", build, None) for name, build in views.items()}, threads)
+
+
+def refresh_dashboard(
+    spark: SparkSession, root: str, view_filters: DataFrame, out: str, threads: int = 4
+) -> DataFrame:
+    """Recompute every dashboard view for every saved selection from a built
+    warehouse and store each under ``out/<view>``: first the live views, then
+    the tables derived from those, each reading the stored view.
+    """
+    base = store_live_views(WH.read_layers(spark, root), view_filters, out, threads)
 
     def task(name, build):
         return f"{out}/{name}", build, None
 
-    base = WH.write_tables(
-        {
-            "live_kpis": task("live_kpis", lambda: LV.live_kpis(lines, view_filters, slices)),
-            "live_monthly_series": task("live_monthly_series", lambda: LV.live_monthly_series(slices, view_filters)),
-            "live_region_mix": task("live_region_mix", lambda: LV.live_region_mix(slices, layers.countries)),
-            "live_hourly_pattern": task("live_hourly_pattern", lambda: LV.live_hourly_pattern(slices)),
-            "live_rfm": task("live_rfm", lambda: LV.live_rfm(slices, layers.customers)),
-            "live_cohorts": task("live_cohorts", lambda: LV.live_cohorts(slices)),
-            "live_products_abc": task("live_products_abc", lambda: LV.live_products_abc(lines, layers.products)),
-            "live_markets": task("live_markets", lambda: LV.live_markets(slices, layers.countries)),
-        },
-        threads,
-    )
     derived = WH.write_tables(
         {
             "live_segment_summary": task("live_segment_summary", lambda: H.live_segment_summary(base["live_rfm"])),
@@ -278,3 +284,21 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "warehouse")
     WH.build_star(inputs, root)
     return refresh_dashboard(spark, root, inputs.view_filters, scratch_path(spark, "dashboard"))
+
+
+class ServingMismatch(RuntimeError):
+    """A dashboard view shows other figures from the serving copy than from the build."""
+
+
+def published_views_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, write the serving copy of the star tables, and compare every live
+    view of both for every saved selection; fails naming those that differ."""
+    inputs = load_inputs(spark, folder)
+    built = WH.build_star(inputs, scratch_path(spark, "warehouse"))
+    served = PB.served_layers(built, scratch_path(spark, "serving"))
+    views = [store_live_views(x, inputs.view_filters, scratch_path(spark, "dashboard")) for x in (built, served)]
+    report = checkpointed(CV.compare_views(*views, inputs.view_filters))
+    wrong = report.where("NOT ok").orderBy("vista", "filter_id").collect()  # views times saved selections at most
+    if wrong:
+        raise ServingMismatch(", ".join(f"{r['vista']} of selection {r['filter_id']}: {r['distintas']} rows" for r in wrong))
+    return report
