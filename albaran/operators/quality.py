@@ -133,6 +133,11 @@ def star_key_check(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+#: References to tables that the calendar and the map bound. They are sent to
+#: every task, as most lines share one country and would otherwise meet in one.
+SHORT_KEYS = ["fecha", "pais"]
+
+
 def _not_true(cond):
     """A rule on a null value passes (as SQL CHECK does)."""
     return ~F.coalesce(cond, F.lit(True))
@@ -169,6 +174,8 @@ def row_constraint_violations(
 
     def flag_ref(df, key, dim, dim_key, flag):
         keys = dim.select(F.col(dim_key).alias("_k")).distinct().withColumn(flag, F.lit(True))
+        if key in SHORT_KEYS:
+            keys = F.broadcast(keys)
         return df.join(keys, df[key] == keys["_k"], "left").drop("_k")
 
     inv = invoices.select("factura", "cliente_id", "fecha", "pais", "lineas", "skus_distintos")

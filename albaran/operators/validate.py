@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from albaran.operators.quality import LINE_TYPES, NATURES
+from albaran.operators.quality import LINE_TYPES, NATURES, SHORT_KEYS
 
 FLAGS = [
     "ok_sku", "ok_cliente", "ok_fecha", "ok_pais", "ok_hora", "ok_fecha_hora", "ok_tipo",
@@ -21,6 +21,8 @@ FLAGS = [
 
 def _has_key(df: DataFrame, col: str, dim: DataFrame, dim_col: str, flag: str) -> DataFrame:
     keys = dim.select(F.col(dim_col).alias("_key")).distinct().withColumn(flag, F.lit(True))
+    if col in SHORT_KEYS:
+        keys = F.broadcast(keys)
     joined = df.join(keys, df[col] == keys["_key"], "left").drop("_key")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 

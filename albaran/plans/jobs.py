@@ -9,7 +9,10 @@ the operators on the stored tables instead (``read_layers``).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from albaran.operators import affinity as A
 from albaran.operators import basket as B
@@ -439,9 +442,11 @@ def region_markets(spark: SparkSession, folder: str) -> DataFrame:
     return H.region_markets(L.line_fact, L.countries)
 
 
-def customer_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of one customer."""
-    return H.customer_history(layers(spark, folder).line_fact)
+def customer_history(spark: SparkSession, folder: str, cliente: int = 20011) -> DataFrame:
+    """Every line of one identified customer; only its raw lines are read and cleaned."""
+    inputs, number = load_inputs(spark, folder), F.col("Customer_ID")
+    own = inputs.invoice_lines.where((number >= float(cliente)) & (number < float(cliente + 1)))
+    return H.customer_history(Layers(replace(inputs, invoice_lines=own)).line_fact, cliente)
 
 
 def approx_monthly_customers(spark: SparkSession, folder: str) -> DataFrame:
