@@ -1,10 +1,11 @@
 """Affinities among all products: what sells together, which products form a
 family, and what to suggest to a customer.
 
-Every invoice is counted inside one task.  With its products sorted, the pairs
-at distance d are the list against itself shifted by d, so a task holds one
-shifted copy at a time and sends each pair on once with its count; pairs never
-become rows per invoice.
+Products are numbered from the rarest to the most frequent, and a pair belongs to
+the rarer of its two.  A task turns some thousand invoices into one list per
+product: the numbers of the products sold with it.  These lists, not pairs, are
+dealt by product and counted there, so neither a frequent pair nor a frequent
+product gathers in one place.
 """
 
 from __future__ import annotations
@@ -13,18 +14,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from albaran.functions import columns as C
 from albaran.operators.basket import baskets
-from albaran.session import checkpointed
+from albaran.operators.ranking import rank_rows
+from albaran.session import checkpointed, stored
 
 #: (invoice, product) rows that a task turns into pairs at a time.
 CHUNK_ROWS = 65536
-#: Pairs that a task holds before it adds them up.
+#: Pairs that a task holds before it sends them on.
 HELD_PAIRS = 4_000_000
+#: Links of each product that are looked at for every customer who bought it.
+FIRST_LINKS = 10
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -42,37 +47,69 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(held, ignore_index=True)
 
 
-def _pairs_of_chunk(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    codes, names = pd.factorize(rows["sku"], sort=True)
-    invoices = pd.factorize(rows["factura"])[0]
+def _partners_of_chunk(rows: pd.DataFrame) -> Iterator[pa.RecordBatch]:
+    """For each product, the more frequent ones on its invoices, once per invoice."""
+    invoices, codes = pd.factorize(rows["factura"])[0], rows["code"].to_numpy()
     order = np.lexsort((codes, invoices))
-    codes, invoices = codes[order].astype(np.int64), invoices[order]
-    names = np.asarray(names, dtype=object)
+    codes, invoices = codes[order], invoices[order]
 
-    def counted(found):
-        pair, n = np.unique(np.concatenate(found), return_counts=True)
-        return pd.DataFrame({"sku_a": names[pair // len(names)], "sku_b": names[pair % len(names)], "juntas": n})
+    def listed(found):
+        rarer, other = np.concatenate(found, axis=1)
+        order = np.lexsort((other, rarer))
+        product, starts = np.unique(rarer[order], return_index=True)
+        offsets = pa.array(np.append(starts, len(order)), pa.int32())
+        partners = pa.ListArray.from_arrays(offsets, pa.array(other[order], pa.int32()))
+        return pa.RecordBatch.from_arrays([pa.array(product, pa.int32()), partners], ["a", "partners"])
 
+    # the pairs at distance d are the sorted products against themselves shifted by d
     found, held, at, step = [], 0, np.arange(len(codes)), 1
     while True:
         at = at[at + step < len(codes)]
         at = at[invoices[at] == invoices[at + step]]
         if not len(at):
             break
-        found.append(codes[at] * len(names) + codes[at + step])
+        found.append(np.stack([codes[at], codes[at + step]]))
         held += len(at)
         step += 1
         if held >= HELD_PAIRS:
-            yield counted(found)
+            yield listed(found)
             found, held = [], 0
     if found:
-        yield counted(found)
+        yield listed(found)
 
 
-def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in _chunks(batches):
+def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _chunks(batch.to_pandas() for batch in batches):
         if len(rows):
-            yield from _pairs_of_chunk(rows)
+            yield from _partners_of_chunk(rows)
+
+
+def _count_partners(min_juntas: int):
+    """Count the partners of each product; its lists follow one another."""
+
+    def pairs(product, counts):
+        often = np.flatnonzero(counts >= min_juntas)
+        columns = [np.full(len(often), product, np.int32), often.astype(np.int32), counts[often]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "juntas"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product, counts = None, np.zeros(0, np.int64)
+        for batch in batches:
+            products, lists = batch.column(0).to_numpy(), batch.column(1)
+            starts = np.flatnonzero(np.diff(products, prepend=-1))
+            for start, end in zip(starts, np.append(starts[1:], len(products))):
+                if products[start] != product:
+                    if product is not None:
+                        yield pairs(product, counts)
+                    product, counts = products[start], np.zeros(0, np.int64)
+                found = np.bincount(lists.slice(start, end - start).flatten().to_numpy())
+                if len(found) > len(counts):
+                    found, counts = counts, found
+                counts[: len(found)] += found
+        if product is not None:
+            yield pairs(product, counts)
+
+    return count
 
 
 def product_pairs(fact: DataFrame, min_juntas: int = 30) -> DataFrame:
@@ -82,16 +119,19 @@ def product_pairs(fact: DataFrame, min_juntas: int = 30) -> DataFrame:
     A pair cannot be more frequent than its rarer product, so products on
     fewer invoices are left out before pairs are counted.
     """
-    lines = baskets(fact)
-    seen = lines.groupBy("sku").agg(F.count("*").alias("n")).where(F.col("n") >= min_juntas)
+    lines = stored(baskets(fact), "baskets")
+    often = lines.groupBy("sku").agg(F.count("*").alias("n")).where(F.col("n") >= min_juntas)
+    seen = checkpointed(
+        rank_rows(often, [("n", False), ("sku", False)], position="code", size="all").select("sku", "n", F.col("code").cast("int"))
+    )
     pairs = (
-        lines.join(seen.select("sku"), "sku", "left_semi")
+        lines.join(seen.select("sku", "code"), "sku").select("factura", "code")
         .repartition("factura")
         .sortWithinPartitions("factura")
-        .mapInPandas(_count_pairs, "sku_a string, sku_b string, juntas long")
-        .groupBy("sku_a", "sku_b")
-        .agg(F.sum("juntas").alias("juntas"))
-        .where(F.col("juntas") >= min_juntas)
+        .mapInArrow(_partners, "a int, partners array<int>")
+        .repartition("a")
+        .sortWithinPartitions("a")
+        .mapInArrow(_count_partners(min_juntas), "a int, b int, juntas long")
     )
     invoices = lines.agg(F.count_distinct("factura").cast("decimal(20,0)")).scalar()
     lift = C.exact_ratio(
@@ -99,10 +139,10 @@ def product_pairs(fact: DataFrame, min_juntas: int = 30) -> DataFrame:
         F.col("n_a").cast("decimal(18,0)") * F.col("n_b").cast("decimal(18,0)"),
         2,
     )
+    named = lambda code, sku, n: seen.select(F.col("code").alias(code), F.col("sku").alias(sku), F.col("n").alias(n))
     return (
-        pairs.join(seen.select(F.col("sku").alias("sku_a"), F.col("n").alias("n_a")), "sku_a")
-        .join(seen.select(F.col("sku").alias("sku_b"), F.col("n").alias("n_b")), "sku_b")
-        .select("sku_a", "sku_b", "juntas", lift.alias("lift"))
+        pairs.join(named("a", "sku_1", "n_a"), "a").join(named("b", "sku_2", "n_b"), "b")
+        .select(F.least("sku_1", "sku_2").alias("sku_a"), F.greatest("sku_1", "sku_2").alias("sku_b"), "juntas", lift.alias("lift"))
     )
 
 
@@ -154,10 +194,10 @@ def customer_recommendations(
     """For each identified customer, the ``k`` products it has never bought with
     the highest lift towards something it has bought.
 
-    Only the first links of each product bought are looked at: as many as the
-    customer has products, plus ``k``.  What stands before a recommended product
-    in the links of its best partner is either bought already or recommended
-    before it, so no recommendation lies further down.
+    First only the ``FIRST_LINKS`` best links of each product bought are looked at.
+    The lift of the last product found is then a limit: only products whose next
+    link reaches it can still change the result, and their links are read down
+    to that limit.
     """
     pairs = product_pairs(fact, min_juntas).select("sku_a", "sku_b", "lift")
     both_ways = pairs.union(pairs.select("sku_b", "sku_a", "lift")).toDF("por_sku", "sku", "lift")
@@ -167,18 +207,42 @@ def customer_recommendations(
             F.sort_array(F.collect_list(F.struct((-F.col("lift")).alias("minus"), "sku"))).alias("links")
         )
     )
-    bought = sales.where(F.col("tipo_linea") == "producto").select("cliente_id", "sku").distinct()
-    reach = bought.groupBy("cliente_id").agg((F.count("*") + k).cast("int").alias("reach"))
-    best = (
-        bought.withColumnRenamed("sku", "por_sku").join(reach, "cliente_id").join(links, "por_sku")
-        .select("cliente_id", "por_sku", F.inline(F.slice("links", F.lit(1), F.col("reach"))))
-        .groupBy("cliente_id", "sku")
-        .agg(F.min(F.struct("minus", "por_sku")).alias("best"))
-        .join(bought, ["cliente_id", "sku"], "left_anti")
+    bought = stored(
+        sales.where(F.col("tipo_linea") == "producto").select("cliente_id", F.col("sku").alias("por_sku")).distinct(),
+        "bought",
     )
+    # Each product links to itself before all others, which marks it as bought.
+    itself = F.array(F.struct(F.lit(float("-inf")).alias("minus"), F.col("por_sku").alias("sku")))
+    first = links.select("por_sku", F.concat(itself, F.slice("links", 1, FIRST_LINKS)).alias("first"))
     order = W.partitionBy("cliente_id").orderBy("best.minus", "sku")
+
+    def best_k(candidates: DataFrame) -> DataFrame:
+        best = candidates.groupBy("cliente_id", "sku").agg(F.min(F.struct("minus", "por_sku")).alias("best"))
+        unknown = best.where(F.col("best.minus") > float("-inf"))
+        return unknown.withColumn("posicion", F.row_number().over(order)).where(F.col("posicion") <= k)
+
+    # one short list per product of the catalogue, so that customers stay where they are
+    near = checkpointed(
+        best_k(
+            bought.repartition("cliente_id").join(F.broadcast(first), "por_sku")
+            .select("cliente_id", "por_sku", F.inline("first"))
+        )
+    )
+    limits = near.where(F.col("posicion") == k).select("cliente_id", F.col("best.minus").alias("limit"))
+    following = links.where(F.size("links") > FIRST_LINKS).select(
+        "por_sku", F.col("links")[FIRST_LINKS]["minus"].alias("next")
+    )
+    far = (
+        bought.join(F.broadcast(following), "por_sku").join(limits, "cliente_id", "left")
+        .withColumn("limit", F.coalesce("limit", F.lit(float("inf"))))
+        .where(F.col("next") <= F.col("limit"))
+        .join(links, "por_sku")
+        .select("cliente_id", "por_sku", F.inline(F.filter("links", lambda link: link["minus"] <= F.col("limit"))))
+        .join(bought.select("cliente_id", F.col("por_sku").alias("sku")), ["cliente_id", "sku"], "left_anti")
+    )
+    found = near.select("cliente_id", "sku", "best.minus", "best.por_sku")
     return (
-        best.withColumn("posicion", F.row_number().over(order)).where(F.col("posicion") <= k)
+        best_k(found.unionByName(far))
         .join(products.select("sku", "descripcion"), "sku", "left")
         .select(
             "cliente_id", "posicion", "sku", "descripcion", F.col("best.por_sku").alias("por_sku"),

@@ -9,6 +9,7 @@ from decimal import Decimal
 from itertools import combinations
 from random import Random
 
+import pandas as pd
 import pytest
 
 from albaran.operators import affinity, customers, quality
@@ -85,6 +86,21 @@ def test_recommendations_are_the_best_products_not_bought(shop):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_recommendations_do_not_depend_on_how_many_links_are_looked_at_first(shop, monkeypatch):
+    _, fact, products = shop
+    found = []
+    for first in (1, 3, 1000):
+        monkeypatch.setattr(affinity, "FIRST_LINKS", first)
+        found.append({tuple(r) for r in affinity.customer_recommendations(fact, fact, products, 5, k=2).collect()})
+    assert found[0] and found[0] == found[1] == found[2]
+
+
+def test_invoices_become_one_list_per_product_not_a_row_per_pair():
+    rows = pd.DataFrame([(f"{n}", code) for n in range(50) for code in range(20)], columns=["factura", "code"])
+    (lists,) = affinity._partners_of_chunk(rows)
+    assert lists.num_rows == 19 and len(lists.column(1).flatten()) == 50 * 190
+
+
 def test_families_follow_chains(spark):
     chain = [f"p{i:02}" for i in range(20)]
     rows = [line(f"{a}-{n}", s) for a, b in zip(chain, chain[1:]) for n in range(2) for s in (a, b)]
