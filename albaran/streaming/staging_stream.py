@@ -3,10 +3,11 @@
 A Structured Streaming query reads raw sheet files from a folder (any order,
 rows of a sheet split over several files), drops the older sheet's copy of
 overlapping days (a stateless filter: the sheet catalogue is known in
-advance), and removes rescans with a streaming ``dropDuplicates`` over the
-eight line columns.  That state lives in the checkpointed state store, so a
-line seen once is never emitted again, however late its copy arrives, and a
-restart resumes exactly where the last committed batch ended.
+advance), and removes rescans by comparing each batch with the lines stored
+before, so a line seen once is never stored again, however late its copy
+arrives.  The stored lines are the only record of what was seen: no executor
+holds them in memory, and only those in the time range of the batch are read.
+A restart resumes exactly where the last committed batch ended.
 
 Each micro-batch writes, under its batch id (overwritten if the batch is
 replayed, so a retry never doubles anything):
@@ -129,10 +130,23 @@ def _merge_monthly(previous: DataFrame | None, increment: DataFrame) -> DataFram
     return merged.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MONTHLY_SCHEMA.fields])
 
 
+def _new_lines(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The distinct lines of a batch that were not stored before."""
+    lines = S.exact_dedupe(batch)
+    if earlier is None:
+        return lines
+    day = F.col("InvoiceDate")
+    first, last = batch.agg(F.min(day), F.max(day)).first()
+    seen = earlier.where(day.isNull() if first is None else day.isNull() | day.between(F.lit(first), F.lit(last)))
+    seen = seen.select(*[F.col(c).alias(f"seen_{c}") for c in LINE_COLUMNS])
+    return lines.join(seen, [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in LINE_COLUMNS], "left_anti")
+
+
 def _process_batch(root: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = _write_batch(batch, root, "lines", batch_id).drop(BATCH)
+        earlier = _earlier(_read_or_none(spark, f"{root}/lines"), batch_id)
+        lines = _write_batch(_new_lines(batch, earlier), root, "lines", batch_id).drop(BATCH)
         counts = (
             lines.where(C.is_name_candidate(F.col("Description")))
             .groupBy("StockCode", C.normalised_description(F.col("Description")).alias("descripcion"))
@@ -167,7 +181,7 @@ def _process_batch(root: str):
         )
         # Overwrites only the (month, batch) folders written here, so a replayed
         # batch replaces its own pairs and nothing else.
-        pairs.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").option(
+        pairs.withColumn(BATCH, F.lit(batch_id)).hint("rebalance", F.col("inicio_mes")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("inicio_mes", BATCH).parquet(f"{root}/invoice_pairs")
 
@@ -194,14 +208,13 @@ def start_line_stream(
     """Start the stream over raw sheet files arriving in ``source``.
 
     ``sheets`` is the sheet catalogue, known in advance.  Outputs go under
-    ``root``; ``checkpoint`` keeps the stream's progress and dedupe state.
+    ``root``; ``checkpoint`` keeps the stream's progress.
     With ``available_now`` the query processes what has arrived and stops.
     """
     boundaries = S.literal_boundaries(sheets)
     raw = spark.readStream.schema(RAW_SCHEMA).parquet(source)
     kept = raw.where(S.overlap_keep_condition(F.col("source_sheet"), F.col("InvoiceDate"), boundaries))
-    distinct_lines = kept.select(*LINE_COLUMNS).dropDuplicates(LINE_COLUMNS)
-    writer = distinct_lines.writeStream.foreachBatch(_process_batch(root)).option("checkpointLocation", checkpoint)
+    writer = kept.select(*LINE_COLUMNS).writeStream.foreachBatch(_process_batch(root)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

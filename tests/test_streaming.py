@@ -52,3 +52,18 @@ def test_streamed_lines_equal_the_batch_ones(spark, data_root):
     monthly = streams.stream_monthly_revenue(spark, folder).collect()
     months = {r["inicio_mes"] for r in jobs.monthly_sales_mart(spark, folder).collect()}
     assert monthly and {r["inicio_mes"] for r in monthly} >= months
+
+
+def test_lines_seen_are_read_from_the_output_not_held_in_memory(spark, tmp_root):
+    base = f"{tmp_root}/stream_memory"
+    sheets = spark.createDataFrame([("new", dt.date(2023, 1, 1), dt.date(2023, 12, 31))], SHEETS_SCHEMA)
+    dated = line("1", "10001", 2, 1.5, 2, "new", customer=None)
+    undated = (*dated[:4], None, *dated[5:])
+    # the same two lines, then one of them alone, then both with a new one
+    for rows in ([dated, undated], [undated], [undated, dated, line("2", "10001", 1, 1.5, 1, "new")]):
+        spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        query = SS.start_line_stream(spark, f"{base}/in", sheets, f"{base}/out", f"{base}/ck")
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    found = [(r["factura"], r["fecha_hora"] is None) for r in SS.staging_view(spark, f"{base}/out").collect()]
+    assert sorted(found) == [("1", False), ("1", True), ("2", False)]
