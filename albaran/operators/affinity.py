@@ -29,7 +29,7 @@ CHUNK_ROWS = 65536
 #: Pairs that a task holds before it sends them on.
 HELD_PAIRS = 4_000_000
 #: Links of each product that are looked at for every customer who bought it.
-FIRST_LINKS = 10
+FIRST_LINKS = 5
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
