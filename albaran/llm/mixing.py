@@ -141,9 +141,11 @@ def mix(
         F.coalesce(F.expr("cast(round(target) as bigint) div nullif(source_size, 0)"), F.lit(0)).alias("passes"),
         F.coalesce(F.expr("cast(round(target) as bigint) % nullif(source_size, 0)"), F.lit(0)).alias("rest"),
     ))
-    keyed = rows.join(
-        sources.select(F.col("source").alias("s"), "rank", "blocks"), F.col("source").eqNullSafe(F.col("s"))
-    ).select("row", "id", "size", "rank", F.expr(f"pmod(xxhash64({seed}, id), blocks)").alias("block"))
+    # a row per source goes to every task, so that whole documents stay where they are
+    numbered = F.broadcast(sources.select(F.col("source").alias("s"), "rank", "blocks"))
+    keyed = rows.join(numbered, F.col("source").eqNullSafe(F.col("s"))).select(
+        "row", "id", "size", "rank", F.expr(f"pmod(xxhash64({seed}, id), blocks)").alias("block")
+    )
 
     permuted = Window.partitionBy("rank").orderBy(F.xxhash64(F.lit(seed), "rank", "block"), "block")
     running = permuted.rowsBetween(Window.unboundedPreceding, -1)
