@@ -14,6 +14,8 @@ replayed, so a retry never doubles anything):
 
 * ``lines/batch=<id>``: the new distinct lines, labelled (without the name);
 * ``name_counts/batch=<id>``: counts of candidate product names in them;
+* ``invoice_sums/batch=<id>``: its revenue lines summed by month and invoice, from
+  which the two tables below are derived without going through the lines again;
 * ``invoice_pairs/inicio_mes=<m>/batch=<id>``: the (month, invoice) sale pairs
   of this batch, so later batches count an invoice only once;
 * ``monthly/batch=<id>``: the monthly revenue snapshot after this batch
@@ -75,22 +77,28 @@ def _earlier(df: DataFrame | None, batch_id: int) -> DataFrame | None:
     return df.where(F.col(BATCH) < batch_id)
 
 
-def _monthly_increment(lines: DataFrame, seen_pairs: DataFrame | None) -> DataFrame:
-    """Per month: sales and returns of the batch's revenue-carrying lines and
-    the number of (month, invoice) sale pairs not counted before."""
-    fact = star.line_fact(lines)
-    base = fact.where(
-        F.col("tipo_linea").isin("producto", "envio") & F.col("precio_valido") & F.col("fecha").isNotNull()
-    ).withColumn("inicio_mes", C.month_start(F.col("fecha")))
+def _invoice_sums(fact: DataFrame) -> DataFrame:
+    """Sales and returns of the revenue-carrying lines per month and invoice."""
     sale = F.col("naturaleza") == "venta"
     ret = F.col("naturaleza") == "devolucion"
-    sums = base.groupBy("inicio_mes").agg(
-        F.sum(F.when(sale, F.col("importe"))).alias("facturacion"),
-        F.count(F.when(sale, F.lit(1))).alias("lineas_venta"),
-        F.sum(F.when(ret, F.col("importe"))).alias("devoluciones"),
-        F.count(F.when(ret, F.lit(1))).alias("lineas_devolucion"),
+    return (
+        fact.where(F.col("computa_ingreso") & F.col("fecha").isNotNull())
+        .groupBy(C.month_start(F.col("fecha")).alias("inicio_mes"), "factura")
+        .agg(
+            F.sum(F.when(sale, F.col("importe"))).alias("facturacion"),
+            F.count(F.when(sale, F.lit(1))).alias("lineas_venta"),
+            F.sum(F.when(ret, F.col("importe"))).alias("devoluciones"),
+            F.count(F.when(ret, F.lit(1))).alias("lineas_devolucion"),
+        )
+    )
+
+
+def _monthly_increment(invoices: DataFrame, pairs: DataFrame, seen_pairs: DataFrame | None) -> DataFrame:
+    """Per month: sales and returns of the batch's invoices and the number of
+    (month, invoice) sale pairs not counted before."""
+    sums = invoices.groupBy("inicio_mes").agg(
+        *[F.sum(c).alias(c) for c in ("facturacion", "lineas_venta", "devoluciones", "lineas_devolucion")]
     )
-    pairs = base.where(sale).select("inicio_mes", "factura").distinct()
     if seen_pairs is not None:
         pairs = pairs.join(seen_pairs.select("inicio_mes", "factura"), ["inicio_mes", "factura"], "left_anti")
     new_invoices = pairs.groupBy("inicio_mes").agg(F.count(F.lit(1)).alias("facturas"))
@@ -147,38 +155,18 @@ def _process_batch(root: str):
         spark = batch.sparkSession
         earlier = _earlier(_read_or_none(spark, f"{root}/lines"), batch_id)
         lines = _write_batch(_new_lines(batch, earlier), root, "lines", batch_id).drop(BATCH)
-        counts = (
-            lines.where(C.is_name_candidate(F.col("Description")))
-            .groupBy("StockCode", C.normalised_description(F.col("Description")).alias("descripcion"))
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        _write_batch(counts, root, "name_counts", batch_id)
+        _write_batch(S.name_counts(lines).withColumnRenamed("count", "n"), root, "name_counts", batch_id)
 
-        labelled = S.labelled_lines(lines)
-        fact = star.line_fact(labelled)
+        fact = star.line_fact(S.labelled_lines(lines))
+        invoices = _write_batch(_invoice_sums(fact), root, "invoice_sums", batch_id).drop(BATCH)
+        pairs = invoices.where("lineas_venta > 0").select("inicio_mes", "factura")
         # Invoice pairs are stored by month, so only the months this batch
         # touches (a handful: lines arrive roughly in date order) are read.
-        months = [
-            r["m"]
-            for r in fact.where(F.col("fecha").isNotNull())
-            .select(C.month_start(F.col("fecha")).alias("m"))
-            .distinct()
-            .collect()
-        ]
+        months = [r["inicio_mes"] for r in pairs.select("inicio_mes").distinct().collect()]
         earlier_pairs = _earlier(_read_or_none(spark, f"{root}/invoice_pairs"), batch_id)
         if earlier_pairs is not None:
             earlier_pairs = earlier_pairs.where(F.col("inicio_mes").isin(months))
-        increment = _monthly_increment(labelled, earlier_pairs)
-        pairs = (
-            fact.where(
-                F.col("tipo_linea").isin("producto", "envio")
-                & F.col("precio_valido")
-                & F.col("fecha").isNotNull()
-                & (F.col("naturaleza") == "venta")
-            )
-            .select(C.month_start(F.col("fecha")).alias("inicio_mes"), "factura")
-            .distinct()
-        )
+        increment = _monthly_increment(invoices, pairs, earlier_pairs)
         # Overwrites only the (month, batch) folders written here, so a replayed
         # batch replaces its own pairs and nothing else.
         pairs.withColumn(BATCH, F.lit(batch_id)).hint("rebalance", F.col("inicio_mes")).write.mode("overwrite").option(

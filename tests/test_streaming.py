@@ -42,6 +42,11 @@ def test_stream_waves_and_restart(spark, tmp_root):
     assert month["inicio_mes"] == dt.date(2023, 1, 1)
     assert month["facturacion"] == Decimal("9.00") and month["devoluciones"] == Decimal("1.50")
     assert month["facturas"] == 2
+    # each wave's lines are summed by invoice once, and the months from these sums
+    sums = spark.read.parquet(f"{base}/out/invoice_sums").collect()
+    assert sorted((r["batch"], r["factura"], r["lineas_venta"], r["lineas_devolucion"]) for r in sums) == [
+        (0, "1", 1, 0), (0, "C9", 0, 1), (1, "1", 1, 0), (1, "3", 1, 0),
+    ]
 
 
 def test_streamed_lines_equal_the_batch_ones(spark, data_root):
