@@ -152,6 +152,15 @@ def unpack_numbers(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
 
 
+def pack_counts(values: np.ndarray) -> bytes:
+    """Numbers that are mostly small, such as counts, in less than a byte each."""
+    return zstandard.compress(pack_numbers(values), 1)
+
+
+def unpack_counts(data: bytes, kind: type) -> np.ndarray:
+    return unpack_numbers(zstandard.decompress(data), kind)
+
+
 Keys = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 
 
@@ -162,16 +171,17 @@ def summed(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def corpus_totals(
     blocks: DataFrame, keys: Keys, ranges: int, kind: type = np.uint32,
-    combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = summed,
+    combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = summed, bits: int = 64,
 ) -> DataFrame:
     """For each block and hash range the corpus-wide totals of the block's keys.
 
     ``keys(block)`` gives sorted distinct 64-bit keys and their counts; the
     totals of a block, ranges in order, line up with its keys. Instead of counts
     they may be values of another ``kind`` with a ``combine`` of their own, which
-    gets all blocks' values sorted by key and the first place of each key.
+    gets all blocks' values sorted by key and the first place of each key. Keys
+    whose lower bits are all zero travel in fewer bytes with their upper ``bits`` alone.
     """
-    bounds = range_bounds(ranges)
+    bounds, low = range_bounds(ranges), np.uint64(64 - bits)
 
     def send(batches):
         for batch in batches:
@@ -182,16 +192,16 @@ def corpus_totals(
                 yield pa.RecordBatch.from_pydict({
                     "range": pa.array(full, pa.int32()),
                     "block": pa.array([block.number] * len(full), pa.int64()),
-                    "keys": pa.array([pack_numbers(np.diff(key[cuts[i] : cuts[i + 1]], prepend=np.uint64(0))) for i in full], pa.binary()),
-                    "counts": pa.array([pack_numbers(count[cuts[i] : cuts[i + 1]].astype(kind)) for i in full], pa.binary()),
+                    "keys": pa.array([pack_numbers(np.diff(key[cuts[i] : cuts[i + 1]] >> low, prepend=np.uint64(0))) for i in full], pa.binary()),
+                    "counts": pa.array([pack_counts(count[cuts[i] : cuts[i + 1]].astype(kind)) for i in full], pa.binary()),
                 })
 
     def add(table: pa.Table) -> pa.Table:
-        parts = [np.cumsum(unpack_numbers(x.as_py(), np.uint64), dtype=np.uint64) for x in table.column("keys")]
+        parts = [np.cumsum(unpack_numbers(x.as_py(), np.uint64), dtype=np.uint64) << low for x in table.column("keys")]
         key = np.concatenate(parts)
         order = np.argsort(key)
         key = key[order]
-        count = np.concatenate([unpack_numbers(x.as_py(), kind) for x in table.column("counts")])[order]
+        count = np.concatenate([unpack_counts(x.as_py(), kind) for x in table.column("counts")])[order]
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         total = combine(count, first).astype(np.uint32)
         every = np.empty(len(key), np.uint32)
@@ -200,7 +210,7 @@ def corpus_totals(
         return pa.table({
             "range": table.column("range"),
             "block": table.column("block"),
-            "totals": pa.array([pack_numbers(x) for x in np.split(every, cuts)], pa.binary()),
+            "totals": pa.array([pack_counts(x) for x in np.split(every, cuts)], pa.binary()),
         })
 
     sent = blocks.mapInArrow(send, "range int, block long, keys binary, counts binary")
@@ -212,7 +222,7 @@ def answered(blocks: DataFrame, totals: DataFrame, work: Callable[[Block, np.nda
 
     def join(left: pa.Table, right: pa.Table) -> pa.Table:
         parts = right.sort_by("range").column("totals")
-        total = np.concatenate([np.empty(0, np.uint32), *(unpack_numbers(x.as_py(), np.uint32) for x in parts)])
+        total = np.concatenate([np.empty(0, np.uint32), *(unpack_counts(x.as_py(), np.uint32) for x in parts)])
         return pa.concat_tables([work(block, total) for block in Block.rows(left)])
 
     return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(join, schema)

@@ -19,12 +19,23 @@ ORDER = 3
 BACKOFF = 0.4
 #: Longer n-grams count from so many occurrences in the corpus.
 SEEN = 2
+#: Bits of an n-gram's key beyond those that number all n-grams of the corpus:
+#: fewer than one in a million n-grams shares its count with another.
+SPARE_BITS = 20
 
 
-def ngram_keys(block: Block, order: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-    """(hash, first word) of the n-grams of each length, and each word's document."""
+def key_bits(ngrams: int) -> int:
+    """Bits of the keys in a corpus of so many n-grams; each one is a bit to send for every key of a block."""
+    return min(64, max(48, ngrams.bit_length() + SPARE_BITS))
+
+
+def ngram_keys(block: Block, order: int, bits: int = 64) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """(hash, first word) of the n-grams of each length, and each word's document.
+    Hashes keep their upper ``bits``."""
     words, doc = word_hashes(block)
-    return [runs(words, doc, n) for n in range(1, order + 1)], doc
+    found = [runs(words, doc, n) for n in range(1, order + 1)]
+    low = np.uint64(64 - bits)
+    return [(h >> low << low, at) for h, at in found], doc
 
 
 def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF) -> DataFrame:
@@ -44,13 +55,14 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
         "n long",
     )
     corpus_words = max(1, words.groupBy().sum("n").head()[0] or 0)
+    bits = key_bits(order * corpus_words)
 
     def keys(block: Block):
-        grams, _ = ngram_keys(block, order)
+        grams, _ = ngram_keys(block, order, bits)
         return np.unique(np.concatenate([h for h, _ in grams]), return_counts=True)
 
     def work(block: Block, total: np.ndarray) -> pa.Table:
-        grams, doc = ngram_keys(block, order)
+        grams, doc = ngram_keys(block, order, bits)
         key = np.unique(np.concatenate([h for h, _ in grams]))
         counts = [total[np.searchsorted(key, h)].astype(float) for h, _ in grams]
         log = np.log(np.maximum(1, counts[0]) / corpus_words)
@@ -72,7 +84,7 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
             "mean_log_score": pa.array(score / np.maximum(1, size), pa.float64(), mask=size == 0),
         })
 
-    totals = corpus_totals(blocks, keys, key_ranges(blocks, order))
+    totals = corpus_totals(blocks, keys, key_ranges(blocks, order), bits=bits)
     return answered(blocks, totals, work, "doc_id long, n_words long, log_score double, mean_log_score double")
 
 

@@ -11,6 +11,7 @@ from random import Random
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -18,6 +19,7 @@ from albaran.llm import (
     byte_bpe, components, exact_dedup, language_id, lm_scoring, mixing, near_dedup, quality_rules, sharding,
     suffix_dedup, toxicity,
 )
+from albaran.llm.blocks import Block, pack_numbers
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, size string, row int"
@@ -70,6 +72,19 @@ def test_backoff_scores(docs, texts, nothing):
     assert lm_scoring.score_documents(nothing).count() == 0
 
 
+def test_ngram_keys_are_as_long_as_the_corpus_needs():
+    words = prose(Random(3), 60_000).split()
+    text = " ".join(words).encode()
+    block = Block(0, [1], np.array([len(text)]), zstandard.compress(text + b"\n"))
+    bits = lm_scoring.key_bits(3 * len(words))
+    assert lm_scoring.key_bits(2**40) - 40 > lm_scoring.SPARE_BITS and lm_scoring.key_bits(2**60) == 64
+    grams, _ = lm_scoring.ngram_keys(block, 3, bits)
+    assert [len(np.unique(h)) for h, _ in grams] == [len(set(zip(*(words[i:] for i in range(n))))) for n in (1, 2, 3)]
+    key = np.unique(np.concatenate([h for h, _ in grams]))
+    sent = pack_numbers(np.diff(key >> np.uint64(64 - bits), prepend=np.uint64(0)))
+    assert len(zstandard.compress(sent)) < 5 * len(key)
+
+
 @pytest.mark.parametrize("digest", [lambda t: F.sha2(t, 256), lambda t: F.length(t).cast("string")])
 def test_exact_copies_even_when_digests_clash(docs, texts, nothing, digest):
     groups: dict[str, list[int]] = {}
