@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,6 +131,16 @@ def _groups(texts: list[str]) -> Iterator[list[str]]:
         yield group
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs with about ``GROUP_CHARS`` bytes of text, so
+    that a worker holds the texts and ids of few rows at a time."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+    part = ends // GROUP_CHARS
+    cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
+    for a, b in zip(cuts, cuts[1:]):
+        yield batch.slice(a, b - a)
+
+
 def rank_file(path: str | None = None) -> bytes:
     """A vocabulary, about a megabyte, to travel with the tasks. Without a path:
     the multilingual one in the folder that TOKENIZER_DIR names."""
@@ -145,10 +156,9 @@ def encode_checked(docs: DataFrame, vocabulary: bytes) -> DataFrame:
 
     def run(batches):
         own = codec(vocabulary)
-        for batch in batches:
-            texts, ids = [x or "" for x in batch.column("text").to_pylist()], []
-            for group in _groups(texts):
-                ids += own.ids(group)
+        for batch in (part for whole in batches for part in _slices(whole)):
+            texts = [x or "" for x in batch.column("text").to_pylist()]
+            ids = list(own.ids(texts))
             for text, found in zip(texts, ids):
                 if own.decode(found) != text.encode():
                     raise ValueError("a text did not survive encoding: " + text[:80])

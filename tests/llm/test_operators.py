@@ -10,6 +10,7 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -85,6 +86,14 @@ def test_ngram_keys_are_as_long_as_the_corpus_needs():
     assert len(zstandard.compress(sent)) < 5 * len(key)
 
 
+def test_encoder_takes_few_rows_at_a_time():
+    rows = pa.RecordBatch.from_pydict({"n": range(60), "text": [None, "", *["é" * 50_000] * 57, "é" * 900_000]})
+    parts = list(byte_bpe._slices(rows))
+    assert pa.Table.from_batches(parts).to_pylist() == rows.to_pylist()
+    assert max(part.num_rows for part in parts) <= 7
+    assert [part.num_rows for part in byte_bpe._slices(rows.slice(0, 0))] == [0]
+
+
 @pytest.mark.parametrize("digest", [lambda t: F.sha2(t, 256), lambda t: F.length(t).cast("string")])
 def test_exact_copies_even_when_digests_clash(docs, texts, nothing, digest):
     groups: dict[str, list[int]] = {}
